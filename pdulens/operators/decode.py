@@ -136,3 +136,26 @@ def packet_lookup(packets: DataFrame, capture_file: str, packet_number: int) ->
     return packets.filter(
         (F.col("capture_file") == capture_file) & (F.col("packet_number") == packet_number)
     ).dropDuplicates(["capture_file", "packet_number"])
+
+
+def retransmitted_packets(packets: DataFrame, max_gap_us: int = 1_000_000) -> DataFrame:
+    """TCP packets repeating an earlier packet's payload on the same connection within a second.
+
+    Rows are partitioned by (connection, payload bytes), so only packets that
+    could be copies of each other meet; `lag` then finds the nearest earlier
+    copy.  Identical repeated rows (same capture_file and packet_number) count
+    once.
+    """
+    from pyspark.sql import Window
+    conn = ["source_ip", "source_port", "dest_ip", "dest_port", "payload"]
+    tcp = (packets.filter((F.col("ip_protocol") == 6) & (F.length("payload") > 0))
+           .select("capture_file", "packet_number", "event_time", *conn)
+           .dropDuplicates(["capture_file", "packet_number"]))
+    w = Window.partitionBy(*conn).orderBy("event_time", "capture_file", "packet_number")
+    prev = F.lag("event_time").over(w)
+    return (
+        tcp.withColumn("original_time", prev)
+        .filter(F.col("original_time").isNotNull()
+                & (F.unix_micros("event_time") - F.unix_micros("original_time") <= max_gap_us))
+        .select("capture_file", "packet_number", "event_time", "original_time")
+    )

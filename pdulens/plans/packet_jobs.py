@@ -123,3 +123,7 @@ def correlate_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.sequence_span(decode.decode_headers(_packets(spark, data_dir)))
+
+
+def retransmitted_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.retransmitted_packets(_packets(spark, data_dir))

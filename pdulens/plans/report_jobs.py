@@ -66,3 +66,13 @@ def latest_alerts(spark, data_dir):
 def alert_counts_by_day(spark, data_dir):
     apply_settings(spark)
     return R.alert_counts_by_day(tables.alert_rows(spark, data_dir))
+
+
+def burst_alerts(spark, data_dir):
+    from pdulens.operators.alerts import burst_alerts as run
+    return run(_tx(spark, data_dir))
+
+
+def burst_alerts_by_gateway(spark, data_dir):
+    from pdulens.operators.alerts import burst_alerts as run
+    return run(_tx(spark, data_dir), by_gateway=True)
