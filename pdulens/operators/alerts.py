@@ -168,3 +168,49 @@ def burst_alerts(tx: DataFrame, threshold: float = SLOW_MS, by_gateway: bool = F
     if by_gateway:
         cols.append(F.col("gateway"))
     return fired.select(*cols)
+
+
+# --- SQL statements of the same results (DuckDB dialect), for cross-checking ---------------
+
+# The burst rule stated recursively: each alert is the first candidate at least
+# five slow records after the previous alert.
+BURST_ALERTS_SQL = """
+WITH RECURSIVE _slow AS (
+  SELECT row_id, sequence_number, latency_ms, submit_resp_time,
+         row_number() OVER _w AS rn, lag(submit_resp_time, 4) OVER _w AS first_t
+  FROM transaction_rows WHERE latency_ms > 500 AND submit_resp_time IS NOT NULL
+  WINDOW _w AS (ORDER BY submit_resp_time, sequence_number ASC NULLS LAST, row_id)
+), _cand AS (
+  SELECT * FROM _slow WHERE epoch_us(submit_resp_time) - epoch_us(first_t) < 60000000
+), _fired(rn) AS (
+  SELECT min(rn) FROM _cand
+  UNION ALL
+  SELECT (SELECT min(c.rn) FROM _cand c WHERE c.rn >= f.rn + 5) FROM _fired f WHERE f.rn IS NOT NULL
+)
+SELECT row_id, submit_resp_time AS alert_time, sequence_number, latency_ms, 5 AS record_count
+FROM _cand JOIN _fired USING (rn)
+"""
+
+BURST_ALERTS_BY_GATEWAY_SQL = """
+WITH RECURSIVE _slow AS (
+  SELECT row_id, sequence_number, latency_ms, submit_resp_time,
+         CASE WHEN message_type = 'Submit_SM' THEN dest_ip
+              WHEN message_type = 'Deliver_SM' THEN source_ip END AS gateway
+  FROM transaction_rows WHERE latency_ms > 500 AND submit_resp_time IS NOT NULL
+), _num AS (
+  SELECT *, row_number() OVER _w AS rn, lag(submit_resp_time, 4) OVER _w AS first_t
+  FROM _slow
+  WINDOW _w AS (PARTITION BY gateway ORDER BY submit_resp_time, sequence_number ASC NULLS LAST, row_id)
+), _cand AS (
+  SELECT * FROM _num WHERE epoch_us(submit_resp_time) - epoch_us(first_t) < 60000000
+), _fired(gateway, rn) AS (
+  SELECT gateway, min(rn) FROM _cand GROUP BY gateway
+  UNION ALL
+  SELECT f.gateway, (SELECT min(c.rn) FROM _cand c
+                     WHERE c.gateway IS NOT DISTINCT FROM f.gateway AND c.rn >= f.rn + 5)
+  FROM _fired f WHERE f.rn IS NOT NULL
+)
+SELECT c.row_id, c.submit_resp_time AS alert_time, c.sequence_number, c.latency_ms, 5 AS record_count,
+       c.gateway
+FROM _cand c JOIN _fired f ON c.gateway IS NOT DISTINCT FROM f.gateway AND c.rn = f.rn
+"""

@@ -159,3 +159,93 @@ def retransmitted_packets(packets: DataFrame, max_gap_us: int = 1_000_000) -> Da
                 & (F.unix_micros("event_time") - F.unix_micros("original_time") <= max_gap_us))
         .select("capture_file", "packet_number", "event_time", "original_time")
     )
+
+
+# --- SQL statements of the same results (DuckDB dialect), for cross-checking ---------------
+
+# Decoded PDUs: header words read from the hex text of the payload.
+DECODED_PDUS_SQL = """
+WITH _p AS (
+  SELECT *, hex(payload) AS _hx FROM packets
+  WHERE ip_version = 4 AND ip_protocol = 6 AND octet_length(payload) >= 16
+), _w AS (
+  SELECT capture_file, packet_number, event_time, source_ip, source_port, dest_ip, dest_port,
+         CAST(CAST('0x' || substring(_hx, 9, 8) AS UBIGINT) AS BIGINT) AS command_id,
+         CAST(CAST('0x' || substring(_hx, 17, 8) AS UBIGINT) AS BIGINT) AS _status,
+         CAST(CAST('0x' || substring(_hx, 25, 8) AS UBIGINT) AS BIGINT) AS sequence_number
+  FROM _p
+)
+SELECT capture_file, packet_number, event_time, source_ip, source_port, dest_ip, dest_port,
+       command_id,
+       CASE WHEN command_id IN (4, 5) THEN NULL ELSE _status END AS command_status,
+       sequence_number,
+       CASE command_id WHEN 4 THEN 'Submit_SM' WHEN 2147483652 THEN 'Submit_SM_RESP'
+                       WHEN 5 THEN 'Deliver_SM' ELSE 'Deliver_SM_RESP' END AS message_type
+FROM _w WHERE command_id IN (4, 2147483652, 5, 2147483653)
+"""
+
+DECODE_HEADERS_SQL = DECODED_PDUS_SQL
+SUBMIT_REQUESTS_SQL = f"SELECT * FROM ({DECODED_PDUS_SQL}) WHERE message_type = 'Submit_SM'"
+SUBMIT_RESPONSES_SQL = f"SELECT * FROM ({DECODED_PDUS_SQL}) WHERE message_type = 'Submit_SM_RESP'"
+DELIVER_REQUESTS_SQL = f"SELECT * FROM ({DECODED_PDUS_SQL}) WHERE message_type = 'Deliver_SM'"
+DELIVER_RESPONSES_SQL = f"SELECT * FROM ({DECODED_PDUS_SQL}) WHERE message_type = 'Deliver_SM_RESP'"
+
+TCP_PAYLOAD_FILTER_SQL = """
+SELECT * FROM packets WHERE ip_version = 4 AND ip_protocol = 6 AND octet_length(payload) > 0
+"""
+
+PORT_FILTER_SQL = """
+SELECT * FROM packets WHERE source_port = 2775 OR dest_port = 2775
+"""
+
+VALID_PDU_FILTER_SQL = """
+SELECT * FROM packets
+WHERE ip_version = 4 AND ip_protocol = 6 AND octet_length(payload) >= 16
+  AND CAST('0x' || substring(hex(payload), 9, 8) AS UBIGINT) IN (4, 2147483652, 5, 2147483653)
+"""
+
+TRAFFIC_MIX_SQL = """
+SELECT ip_version, ip_protocol,
+       CASE WHEN source_port IS NOT NULL AND dest_port IS NOT NULL
+            THEN least(source_port, dest_port) END AS port,
+       count(*) AS packet_count,
+       count(*) FILTER (WHERE octet_length(payload) = 0) AS empty_payload_count,
+       coalesce(sum(octet_length(payload)), 0) AS payload_bytes
+FROM packets GROUP BY ALL
+"""
+
+PACKET_LOOKUP_SQL = """
+SELECT DISTINCT ON (capture_file, packet_number) *
+FROM packets
+WHERE capture_file = (SELECT min(capture_file) FROM packets) AND packet_number = 1
+"""
+
+PACKED_PAYLOADS_SQL = """
+WITH _p AS (
+  SELECT capture_file, packet_number, hex(payload) AS _hx, octet_length(payload) AS payload_length
+  FROM packets WHERE ip_version = 4 AND ip_protocol = 6 AND octet_length(payload) >= 16
+), _w AS (
+  SELECT capture_file, packet_number,
+         CAST(CAST('0x' || substring(_hx, 9, 8) AS UBIGINT) AS BIGINT) AS command_id,
+         CAST(CAST('0x' || substring(_hx, 1, 8) AS UBIGINT) AS BIGINT) AS length_word,
+         CAST(payload_length AS BIGINT) AS payload_length
+  FROM _p
+)
+SELECT *, CASE WHEN length_word < payload_length THEN 'extra_bytes' ELSE 'short_payload' END AS kind
+FROM _w WHERE length_word <> payload_length
+"""
+
+RETRANSMITTED_PACKETS_SQL = """
+WITH _t AS (
+  SELECT DISTINCT ON (capture_file, packet_number)
+         capture_file, packet_number, event_time, source_ip, source_port, dest_ip, dest_port, payload
+  FROM packets WHERE ip_protocol = 6 AND octet_length(payload) > 0
+), _l AS (
+  SELECT *, lag(event_time) OVER (
+           PARTITION BY source_ip, source_port, dest_ip, dest_port, payload
+           ORDER BY event_time, capture_file, packet_number) AS original_time
+  FROM _t
+)
+SELECT capture_file, packet_number, event_time, original_time FROM _l
+WHERE original_time IS NOT NULL AND epoch_us(event_time) - epoch_us(original_time) <= 1000000
+"""

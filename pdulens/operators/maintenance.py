@@ -251,3 +251,56 @@ def apply_retention(spark: SparkSession, path: str, as_of=None, days: int = 30)
             day_dir = jvm.org.apache.hadoop.fs.Path(path + f"/day={cutoff_day.isoformat()}")
             if fs.exists(day_dir):
                 fs.delete(day_dir, True)
+
+
+# --- SQL statements of the same results (DuckDB dialect), for cross-checking ---------------
+
+UPSERT_TRANSACTIONS_SQL = """
+WITH _r AS (
+  SELECT row_id, sequence_number, message_type, source_ip, source_port, dest_ip, dest_port,
+         source_addr, destination_addr, submit_time, submit_resp_time, latency_ms, command_status,
+         0 AS _src, row_id AS _ord
+  FROM transaction_rows
+  UNION ALL
+  SELECT NULL, sequence_number, NULL, NULL, NULL, NULL, NULL, source_addr, destination_addr,
+         submit_time, submit_resp_time, (epoch_us(submit_resp_time) - epoch_us(submit_time)) / 1000.0,
+         command_status, 1, write_id
+  FROM transaction_writes WHERE op = 'upsert'
+), _g AS (
+  SELECT sequence_number,
+         arg_min({'row_id': row_id, 'message_type': message_type, 'source_ip': source_ip,
+                  'source_port': source_port, 'dest_ip': dest_ip, 'dest_port': dest_port,
+                  'source_addr': source_addr, 'destination_addr': destination_addr,
+                  'submit_time': submit_time, 'submit_resp_time': submit_resp_time,
+                  'latency_ms': latency_ms, 'command_status': command_status}, (_src, _ord)) AS f,
+         arg_max({'submit_resp_time': submit_resp_time, 'latency_ms': latency_ms,
+                  'command_status': command_status}, (_src, _ord)) FILTER (WHERE _src = 1) AS l
+  FROM _r WHERE sequence_number IS NOT NULL GROUP BY 1
+)
+SELECT f.row_id, sequence_number, f.message_type, f.source_ip, f.source_port, f.dest_ip, f.dest_port,
+       f.source_addr, f.destination_addr, f.submit_time,
+       CASE WHEN l IS NULL THEN f.submit_resp_time ELSE l.submit_resp_time END AS submit_resp_time,
+       CASE WHEN l IS NULL THEN f.latency_ms ELSE l.latency_ms END AS latency_ms,
+       CASE WHEN l IS NULL THEN f.command_status ELSE l.command_status END AS command_status
+FROM _g
+UNION ALL
+SELECT row_id, sequence_number, message_type, source_ip, source_port, dest_ip, dest_port, source_addr,
+       destination_addr, submit_time, submit_resp_time, latency_ms, command_status
+FROM _r WHERE sequence_number IS NULL
+"""
+
+UPDATE_STATUS_SQL = """
+WITH _u AS (
+  SELECT sequence_number, arg_max({'s': command_status}, write_id) AS u
+  FROM transaction_writes WHERE op = 'status' AND sequence_number IS NOT NULL GROUP BY 1
+)
+SELECT t.row_id, t.sequence_number, t.message_type, t.source_ip, t.source_port, t.dest_ip, t.dest_port,
+       t.source_addr, t.destination_addr, t.submit_time, t.submit_resp_time, t.latency_ms,
+       CASE WHEN _u.u IS NULL THEN t.command_status ELSE _u.u.s END AS command_status
+FROM transaction_rows t LEFT JOIN _u USING (sequence_number)
+"""
+
+RETENTION_SQL = """
+SELECT * FROM transaction_rows
+WHERE submit_time >= TIMESTAMPTZ '2026-03-14 12:00:00+00' - INTERVAL 30 DAY OR submit_time IS NULL
+"""

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from pdulens import schemas as S
 from pdulens.functions.timefuncs import micros, ms_between
+from pdulens.operators.decode import DECODED_PDUS_SQL
 
 KEY = ["source_ip", "source_port", "dest_ip", "dest_port", "message_type", "sequence_number"]
 REPEAT_WINDOW_US = 60_000_000
@@ -216,3 +217,121 @@ def sequence_span(pdus: DataFrame) -> DataFrame:
         .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
         .withColumn("span_ms", ms_between(F.col("last_time"), F.col("first_time")))
     )
+
+
+# --- SQL statements of the same results (DuckDB dialect), for cross-checking ---------------
+
+# Requests and responses under the request key, marked with the start of the
+# latest request at or before them (repeats within 60 s collapse).
+PAIRING_EVENTS_SQL = f"""
+WITH _d AS ({DECODED_PDUS_SQL}),
+_e AS (
+  SELECT *,
+         message_type IN ('Submit_SM', 'Deliver_SM') AS is_req,
+         CASE WHEN message_type IN ('Submit_SM', 'Deliver_SM') THEN source_ip ELSE dest_ip END AS k_source_ip,
+         CASE WHEN message_type IN ('Submit_SM', 'Deliver_SM') THEN source_port ELSE dest_port END AS k_source_port,
+         CASE WHEN message_type IN ('Submit_SM', 'Deliver_SM') THEN dest_ip ELSE source_ip END AS k_dest_ip,
+         CASE WHEN message_type IN ('Submit_SM', 'Deliver_SM') THEN dest_port ELSE source_port END AS k_dest_port,
+         CASE WHEN message_type IN ('Submit_SM', 'Submit_SM_RESP') THEN 'Submit_SM' ELSE 'Deliver_SM' END AS k_message_type
+  FROM _d
+),
+_o AS (
+  SELECT *,
+         last_value(CASE WHEN is_req THEN epoch_us(event_time) END IGNORE NULLS) OVER (
+           PARTITION BY k_source_ip, k_source_port, k_dest_ip, k_dest_port, k_message_type, sequence_number
+           ORDER BY event_time, CASE WHEN is_req THEN 0 ELSE 1 END, capture_file, packet_number
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _prev_req
+  FROM _e
+),
+_n AS (
+  SELECT *, is_req AND (_prev_req IS NULL OR epoch_us(event_time) - _prev_req >= 60000000) AS new_req
+  FROM _o
+)
+SELECT *,
+       last_value(CASE WHEN new_req THEN event_time END IGNORE NULLS) OVER (
+         PARTITION BY k_source_ip, k_source_port, k_dest_ip, k_dest_port, k_message_type, sequence_number
+         ORDER BY event_time, CASE WHEN is_req THEN 0 ELSE 1 END, capture_file, packet_number
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS req_start
+FROM _n
+"""
+
+# Transactions without the body-derived addresses.
+PACKET_TRANSACTION_TIMES_SQL = f"""
+WITH _ev AS ({PAIRING_EVENTS_SQL})
+SELECT sequence_number, k_message_type AS message_type, k_source_ip AS source_ip,
+       k_source_port AS source_port, k_dest_ip AS dest_ip, k_dest_port AS dest_port,
+       req_start AS submit_time,
+       arg_max(CASE WHEN NOT is_req THEN event_time END, CASE WHEN NOT is_req THEN (event_time, command_status) END) AS submit_resp_time,
+       arg_max(CASE WHEN NOT is_req THEN command_status END, CASE WHEN NOT is_req THEN (event_time, command_status) END) AS command_status
+FROM _ev WHERE req_start IS NOT NULL
+GROUP BY ALL
+"""
+
+PACKET_LATENCY_PER_MINUTE_SQL = f"""
+WITH _t AS ({PACKET_TRANSACTION_TIMES_SQL})
+SELECT date_trunc('minute', submit_time) AS minute,
+       avg((epoch_us(submit_resp_time) - epoch_us(submit_time)) / 1000.0) AS avg_latency
+FROM _t WHERE submit_resp_time IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+UNANSWERED_REQUESTS_SQL = f"""
+WITH _t AS ({PACKET_TRANSACTION_TIMES_SQL})
+SELECT source_ip, source_port, dest_ip, dest_port, message_type, sequence_number, submit_time
+FROM _t
+WHERE submit_resp_time IS NULL
+  AND epoch_us(submit_time) <= (SELECT epoch_us(max(event_time)) FROM packets) - 60000000
+"""
+
+ORPHAN_RESPONSES_SQL = f"""
+WITH _ev AS ({PAIRING_EVENTS_SQL})
+SELECT capture_file, packet_number, event_time, source_ip, source_port, dest_ip, dest_port,
+       command_id, command_status, sequence_number, message_type
+FROM _ev WHERE NOT is_req AND req_start IS NULL
+"""
+
+DUPLICATE_RESPONSES_SQL = f"""
+WITH _ev AS ({PAIRING_EVENTS_SQL})
+SELECT k_source_ip AS source_ip, k_source_port AS source_port, k_dest_ip AS dest_ip,
+       k_dest_port AS dest_port, k_message_type AS message_type, sequence_number,
+       req_start AS submit_time,
+       count(DISTINCT (capture_file, packet_number)) AS response_count,
+       arg_min(command_status, (event_time, command_status)) AS first_status,
+       arg_max(command_status, (event_time, command_status)) AS last_status
+FROM _ev WHERE NOT is_req AND req_start IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT (capture_file, packet_number)) >= 2
+"""
+
+SEQUENCE_REUSE_SQL = f"""
+WITH _ev AS ({PAIRING_EVENTS_SQL})
+SELECT k_source_ip AS source_ip, k_source_port AS source_port, k_dest_ip AS dest_ip,
+       k_dest_port AS dest_port, k_message_type AS message_type, sequence_number,
+       count(*) AS uses, min(event_time) AS first_time, max(event_time) AS last_time
+FROM _ev WHERE new_req
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+CORRELATE_BY_SEQUENCE_SQL = f"""
+WITH _d AS ({DECODED_PDUS_SQL}),
+_r AS (
+  SELECT sequence_number,
+         CASE WHEN message_type = 'Submit_SM_RESP' THEN 'Submit_SM' ELSE 'Deliver_SM' END AS message_type,
+         arg_max(event_time, (event_time, command_status)) AS rt,
+         arg_max(command_status, (event_time, command_status)) AS st
+  FROM _d WHERE message_type IN ('Submit_SM_RESP', 'Deliver_SM_RESP')
+  GROUP BY 1, 2
+)
+SELECT q.sequence_number, q.message_type, q.source_ip, q.source_port, q.dest_ip, q.dest_port,
+       q.event_time AS submit_time, r.rt AS submit_resp_time,
+       (epoch_us(r.rt) - epoch_us(q.event_time)) / 1000.0 AS latency_ms, r.st AS command_status
+FROM _d q LEFT JOIN _r r USING (sequence_number, message_type)
+WHERE q.message_type IN ('Submit_SM', 'Deliver_SM')
+"""
+
+SEQUENCE_SPAN_SQL = f"""
+WITH _d AS ({DECODED_PDUS_SQL})
+SELECT sequence_number, min(event_time) AS first_time, max(event_time) AS last_time,
+       (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1000.0 AS span_ms
+FROM _d GROUP BY 1
+"""

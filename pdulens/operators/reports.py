@@ -361,3 +361,250 @@ def latest_alerts(alerts: DataFrame, limit: int = 10) -> DataFrame:
 
 def alert_counts_by_day(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy(utc_day("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("alert_count"))
+
+
+# --- SQL statements of the same results (DuckDB dialect), for cross-checking ---------------
+
+REPORT_AS_OF_SQL = "TIMESTAMPTZ '2026-03-14 12:00:00+00'"
+
+LATENCY_SUMMARY_SQL = """
+SELECT min(latency_ms) AS min_latency, max(latency_ms) AS max_latency, avg(latency_ms) AS avg_latency
+FROM transaction_rows WHERE latency_ms IS NOT NULL
+"""
+
+COUNT_ABOVE_MEAN_SQL = """
+SELECT count(*) AS high_latency_count FROM transaction_rows
+WHERE latency_ms > (SELECT avg(latency_ms) FROM transaction_rows)
+"""
+
+COUNT_BELOW_MEAN_SQL = """
+SELECT count(*) AS low_latency_count FROM transaction_rows
+WHERE latency_ms < (SELECT avg(latency_ms) FROM transaction_rows)
+"""
+
+LATENCY_PERCENTILES_SQL = """
+SELECT quantile_cont(latency_ms, 0.5) AS median_latency, quantile_cont(latency_ms, 0.95) AS p95_latency,
+       quantile_cont(latency_ms, 0.99) AS p99_latency
+FROM transaction_rows WHERE latency_ms IS NOT NULL
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+SELECT CAST(floor(latency_ms / 50) * 50 AS DOUBLE) AS bucket_start, count(*) AS latency_count,
+       min(latency_ms) AS min_latency, max(latency_ms) AS max_latency, sum(latency_ms) AS sum_latency
+FROM transaction_rows WHERE latency_ms IS NOT NULL GROUP BY 1
+"""
+
+LATENCY_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', submit_time) AS minute, avg(latency_ms) AS avg_latency
+FROM transaction_rows WHERE latency_ms IS NOT NULL AND submit_time IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+COUNT_LAST_HOUR_SQL = f"""
+SELECT count(*) AS request_count FROM transaction_rows
+WHERE latency_ms IS NOT NULL AND submit_time > {REPORT_AS_OF_SQL} - INTERVAL 1 HOUR
+"""
+
+MAX_LATENCY_LAST_HOUR_SQL = f"""
+SELECT max(latency_ms) AS max_latency FROM transaction_rows
+WHERE latency_ms IS NOT NULL AND submit_time > {REPORT_AS_OF_SQL} - INTERVAL 1 HOUR
+"""
+
+MESSAGE_RATE_SQL = """
+SELECT date_trunc('minute', submit_time) AS minute, count(*) AS message_count
+FROM transaction_rows WHERE message_type = 'Submit_SM' AND submit_time IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+MAX_LATENCY_RULE_SQL = """
+SELECT date_trunc('minute', submit_time) AS minute, max(latency_ms) AS max_latency
+FROM transaction_rows WHERE latency_ms IS NOT NULL AND submit_time IS NOT NULL
+GROUP BY 1 HAVING max(latency_ms) > 500
+"""
+
+ERROR_RATE_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', submit_time) AS minute, count(*) AS answered_count,
+       count(*) FILTER (WHERE command_status <> 0) AS error_count,
+       count(*) FILTER (WHERE command_status <> 0) / count(*) AS error_rate
+FROM transaction_rows WHERE command_status IS NOT NULL AND submit_time IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+_LISTING_SQL = ("row_id, sequence_number, submit_time, submit_resp_time, latency_ms, source_addr, "
+                "destination_addr, command_status")
+_TEN_SQL = ("sequence_number, source_ip, source_port, dest_ip, dest_port, message_type, command_status, "
+            "submit_time, submit_resp_time, latency_ms")
+
+SLOWEST_SQL = f"""
+SELECT {_LISTING_SQL} FROM transaction_rows WHERE latency_ms > 500
+ORDER BY latency_ms DESC, sequence_number ASC NULLS LAST, row_id LIMIT 100
+"""
+
+FASTEST_SQL = f"""
+SELECT {_LISTING_SQL} FROM transaction_rows WHERE latency_ms < 100
+ORDER BY latency_ms ASC, sequence_number ASC NULLS LAST, row_id LIMIT 100
+"""
+
+FAILED_MESSAGES_SQL = f"""
+SELECT {_LISTING_SQL} FROM transaction_rows WHERE command_status > 0
+ORDER BY command_status DESC, sequence_number ASC NULLS LAST, row_id LIMIT 100
+"""
+
+LATEST_TRANSACTIONS_SQL = f"""
+SELECT {_LISTING_SQL} FROM transaction_rows
+ORDER BY submit_time DESC NULLS FIRST, sequence_number ASC NULLS LAST, row_id LIMIT 100
+"""
+
+LIST_TRANSACTIONS_SQL = f"""
+SELECT {_TEN_SQL} FROM transaction_rows WHERE sequence_number IS NOT NULL
+ORDER BY sequence_number, row_id LIMIT 100
+"""
+
+LATENCY_LOOKUP_SQL = """
+SELECT sequence_number, submit_time, submit_resp_time, latency_ms FROM transaction_rows
+WHERE sequence_number = (SELECT min(sequence_number) FROM transaction_rows)
+"""
+
+TRANSACTION_LOOKUP_SQL = f"""
+SELECT {_TEN_SQL} FROM transaction_rows
+WHERE sequence_number = (SELECT min(sequence_number) FROM transaction_rows)
+"""
+
+LATENCY_WITH_TRANSACTION_SQL = """
+SELECT t.row_id, t.sequence_number, t.message_type, t.command_status, l.latency_ms,
+       l.submit_time AS latency_submit_time
+FROM transaction_rows t
+LEFT JOIN (SELECT sequence_number, latency_ms, submit_time FROM transaction_rows
+           WHERE sequence_number IS NOT NULL AND latency_ms IS NOT NULL) l USING (sequence_number)
+WHERE t.sequence_number IS NOT NULL
+"""
+
+ERROR_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE command_status <> 0) AS error_count FROM transaction_rows
+"""
+
+COUNT_BY_SOURCE_SQL = """
+SELECT source_addr, count(*) AS message_count FROM transaction_rows
+WHERE message_type = 'Submit_SM' GROUP BY 1
+"""
+
+STATUS_CODE_BREAKDOWN_SQL = """
+SELECT command_status, count(*) AS row_count,
+       count(*) / (SELECT count(*) FROM transaction_rows) AS share
+FROM transaction_rows GROUP BY 1
+"""
+
+TRANSACTION_VALIDATION_SQL = """
+WITH _c AS (
+  SELECT
+    count(*) FILTER (WHERE sequence_number IS NULL) AS null_sequence_number,
+    count(*) FILTER (WHERE submit_time IS NULL) AS null_submit_time,
+    count(*) FILTER (WHERE latency_ms < 0) AS negative_latency,
+    count(*) FILTER (WHERE abs(latency_ms - (epoch_us(submit_resp_time) - epoch_us(submit_time)) / 1000.0)
+                     > 0.001) AS latency_mismatch,
+    count(*) FILTER (WHERE (CAST(submit_resp_time IS NULL AS INT) + CAST(latency_ms IS NULL AS INT)
+                            + CAST(command_status IS NULL AS INT)) BETWEEN 1 AND 2) AS partial_response,
+    count(*) FILTER (WHERE message_type IS NULL OR message_type NOT IN ('Submit_SM', 'Deliver_SM'))
+      AS unknown_type,
+    count(*) FILTER (WHERE coalesce(trim(source_addr), '') = '') AS blank_source_addr
+  FROM transaction_rows
+)
+UNPIVOT _c ON COLUMNS(*) INTO NAME rule VALUE violation_count
+"""
+
+LATENCY_BY_CONNECTION_SQL = """
+SELECT source_ip, source_port, dest_ip, dest_port, count(*) AS request_count,
+       count(latency_ms) AS answered_count,
+       count(*) FILTER (WHERE command_status <> 0) AS error_count,
+       avg(latency_ms) AS avg_latency, quantile_cont(latency_ms, 0.95) AS p95_latency,
+       max(latency_ms) AS max_latency
+FROM transaction_rows WHERE message_type = 'Submit_SM' GROUP BY ALL
+"""
+
+_GATEWAY_SQL = ("CASE WHEN message_type = 'Submit_SM' THEN dest_ip "
+                "WHEN message_type = 'Deliver_SM' THEN source_ip END")
+
+DAILY_TRAFFIC_REPORT_SQL = f"""
+SELECT CAST(submit_time AS DATE) AS day, {_GATEWAY_SQL} AS gateway,
+       count(*) FILTER (WHERE message_type = 'Submit_SM') AS submit_count,
+       count(*) FILTER (WHERE message_type = 'Deliver_SM') AS deliver_count,
+       count(*) FILTER (WHERE latency_ms IS NULL) AS unanswered_count,
+       count(*) FILTER (WHERE command_status <> 0) AS error_count,
+       avg(latency_ms) AS avg_latency, quantile_cont(latency_ms, 0.95) AS p95_latency
+FROM transaction_rows WHERE submit_time IS NOT NULL GROUP BY 1, 2
+"""
+
+GATEWAY_HOURLY_PERCENTILES_SQL = f"""
+SELECT {_GATEWAY_SQL} AS gateway, date_trunc('hour', submit_time) AS hour, count(*) AS answered_count,
+       quantile_cont(latency_ms, 0.5) AS p50_latency, quantile_cont(latency_ms, 0.95) AS p95_latency,
+       quantile_cont(latency_ms, 0.99) AS p99_latency
+FROM transaction_rows WHERE latency_ms IS NOT NULL AND submit_time IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_SENDERS_SQL = """
+WITH _c AS (
+  SELECT CAST(submit_time AS DATE) AS day, source_addr, count(*) AS message_count
+  FROM transaction_rows
+  WHERE message_type = 'Submit_SM' AND submit_time IS NOT NULL AND source_addr IS NOT NULL
+  GROUP BY 1, 2
+), _r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY message_count DESC,
+                                    source_addr) AS INT) AS rank
+  FROM _c
+)
+SELECT day, rank, source_addr, message_count FROM _r WHERE rank <= 10
+"""
+
+CONNECTION_PEAK_RATE_SQL = """
+WITH _s AS (
+  SELECT source_ip, source_port, date_trunc('second', submit_time) AS second, count(*) AS n
+  FROM transaction_rows WHERE message_type = 'Submit_SM' AND submit_time IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT source_ip, source_port, sum(n) AS total_count,
+       arg_max(second, (n, -epoch_us(second))) AS peak_second, max(n) AS peak_count
+FROM _s GROUP BY 1, 2
+"""
+
+CONNECTION_SESSIONS_SQL = """
+WITH _s AS (
+  SELECT source_ip, source_port, submit_time, latency_ms, row_id,
+         lag(submit_time) OVER (PARTITION BY source_ip, source_port ORDER BY submit_time, row_id) AS _prev
+  FROM transaction_rows WHERE message_type = 'Submit_SM' AND submit_time IS NOT NULL
+), _g AS (
+  SELECT *, max(CASE WHEN _prev IS NULL OR epoch_us(submit_time) - epoch_us(_prev) > 300000000
+                     THEN submit_time END)
+              OVER (PARTITION BY source_ip, source_port ORDER BY submit_time, row_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_start
+  FROM _s
+)
+SELECT source_ip, source_port, session_start, max(submit_time) AS session_end, count(*) AS request_count,
+       avg(latency_ms) AS avg_latency
+FROM _g GROUP BY 1, 2, 3
+"""
+
+LATENCY_BASELINE_ANOMALIES_SQL = f"""
+WITH _m AS (
+  SELECT {_GATEWAY_SQL} AS gateway, date_trunc('minute', submit_time) AS minute,
+         avg(latency_ms) AS avg_latency
+  FROM transaction_rows WHERE latency_ms IS NOT NULL AND submit_time IS NOT NULL GROUP BY 1, 2
+), _b AS (
+  SELECT a.gateway, a.minute, a.avg_latency, avg(b.avg_latency) AS baseline_mean,
+         stddev_pop(b.avg_latency) AS baseline_std, count(b.avg_latency) AS baseline_minutes
+  FROM _m a JOIN _m b
+    ON a.gateway IS NOT DISTINCT FROM b.gateway
+   AND b.minute >= a.minute - INTERVAL 60 MINUTE AND b.minute < a.minute
+  GROUP BY 1, 2, 3
+)
+SELECT * FROM _b
+WHERE baseline_minutes >= 10 AND avg_latency > baseline_mean + 3 * baseline_std
+"""
+
+LATEST_ALERTS_SQL = """
+SELECT alert_id, timestamp, alert_message AS message FROM alert_rows
+ORDER BY timestamp DESC, alert_id LIMIT 10
+"""
+
+ALERT_COUNTS_BY_DAY_SQL = """
+SELECT CAST(timestamp AS DATE) AS day, count(*) AS alert_count FROM alert_rows GROUP BY 1
+"""
