@@ -16,6 +16,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pdulens import schemas as S
 from pdulens.functions.timefuncs import ms_between, utc_day
@@ -123,8 +124,17 @@ def create_table(spark: SparkSession, path: str) -> None:
     empty.write.mode("append").partitionBy("day").parquet(path)
 
 
+def _has_partitions(spark: SparkSession, path: str) -> bool:
+    _, fs, p = _jvm_fs(spark, path)
+    return fs.exists(p) and any(st.getPath().getName().startswith("day=") for st in fs.listStatus(p))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(S.TRANSACTIONS.add("day", "date")).parquet(path).select(*COLUMNS)
+    """The stored table (empty when it has no partitions yet)."""
+    if not _has_partitions(spark, path):
+        return spark.createDataFrame([], S.TRANSACTIONS)
+    schema = T.StructType(S.TRANSACTIONS.fields + [T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(path).select(*COLUMNS)
 
 
 @contextmanager
@@ -164,15 +174,19 @@ def _set_applied_mark(spark: SparkSession, path: str, value: int) -> None:
         out.close()
 
 
-def _rewrite_days(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Replaces exactly the day partitions present in `rows` (staged first)."""
+def _rewrite_days(spark: SparkSession, path: str, rows: DataFrame) -> bool:
+    """Replaces exactly the day partitions present in `rows` (staged first); False if `rows` is empty."""
     stage = work_dir(spark, "stage")
     rows.withColumn("day", utc_day("submit_time")).write.mode("overwrite").partitionBy("day").parquet(stage)
-    staged = spark.read.parquet(stage)
-    (staged.select(*COLUMNS, "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    wrote = _has_partitions(spark, stage)
+    if wrote:
+        schema = T.StructType(S.TRANSACTIONS.fields + [T.StructField("day", T.DateType())])
+        staged = spark.read.schema(schema).parquet(stage)
+        (staged.select(*COLUMNS, "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     jvm, fs, p = _jvm_fs(spark, stage)
     fs.delete(p, True)
+    return wrote
 
 
 def _in_days(rows: DataFrame, days: DataFrame) -> DataFrame:
@@ -245,9 +259,8 @@ def apply_retention(spark: SparkSession, path: str, as_of=None, days: int = 30)
                     fs.delete(st.getPath(), True)
         boundary = read_table(spark, path).filter(utc_day("submit_time") == F.lit(cutoff_day))
         kept = boundary.filter(F.col("submit_time") >= F.lit(cutoff))
-        _rewrite_days(spark, path, kept)
         # A boundary day left empty is removed rather than rewritten.
-        if kept.limit(1).count() == 0:
+        if not _rewrite_days(spark, path, kept):
             day_dir = jvm.org.apache.hadoop.fs.Path(path + f"/day={cutoff_day.isoformat()}")
             if fs.exists(day_dir):
                 fs.delete(day_dir, True)
