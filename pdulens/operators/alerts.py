@@ -10,7 +10,8 @@ without gathering a key's history in one task:
 1. Slow rows are cut into fixed time chunks (six hours by default).  Each
    chunk also receives, as context, the rows of the previous chunk from the last
    60 s before its start — the only earlier rows a record can be compared with.
-2. Per chunk (`applyInPandas`), every record gets its candidate flag, and the
+2. Per chunk (one `mapInPandas` pass over rows hash-partitioned by chunk and
+   sorted by time), every record gets its candidate flag, and the
    fires are simulated once for each of the five possible entry states (how
    many of the chunk's first records are still blocked by an earlier alert).
    The result is a bit mask per record and the exit state per entry state.
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pdulens.functions.timefuncs import micros
+from pdulens.session import work_dir
 
 BURST_COUNT = 5
 BURST_WINDOW_US = 60_000_000
@@ -46,38 +48,72 @@ def threshold_alerts(events: DataFrame, latency_col: str = "latency", threshold:
     )
 
 
-def _chunk_simulator(order_cols: list[str], nulls_last: list[bool], count: int, window_us: int):
-    states = list(range(count))
+def _simulate_chunk(t: np.ndarray, ctx: np.ndarray, count: int, window_us: int):
+    """Masks (bit s: fires under entry state s) and exit states for one sorted chunk."""
+    cand = np.zeros(len(t), dtype=bool)
+    back = count - 1
+    if len(t) > back:
+        cand[back:] = (t[back:] - t[:-back]) < window_us
+    own_idx = np.nonzero(~ctx)[0]
+    own_cand = cand[own_idx]
+    n = len(own_idx)
+    mask = np.zeros(n, dtype=np.int32)
+    exits = []
+    cand_pos = np.nonzero(own_cand)[0]
+    for s in range(count):
+        blocked_until = s
+        for j in cand_pos:
+            if j >= blocked_until:
+                mask[j] |= 1 << s
+                blocked_until = j + count
+        exits.append(max(0, blocked_until - n))
+    return own_idx, mask, exits
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", *order_cols], ascending=True,
-                              na_position="last", kind="mergesort").reset_index(drop=True)
-        t = pdf["_t"].to_numpy(dtype=np.int64)
-        n_all = len(t)
-        cand = np.zeros(n_all, dtype=bool)
-        back = count - 1
-        if n_all > back:
-            cand[back:] = (t[back:] - t[:-back]) < window_us
-        own = ~pdf["_ctx"].to_numpy(dtype=bool)
-        own_idx = np.nonzero(own)[0]
-        own_cand = cand[own_idx]
-        n = len(own_idx)
-        mask = np.zeros(n, dtype=np.int32)
-        exits = []
-        cand_pos = np.nonzero(own_cand)[0]
-        for s in states:
-            blocked_until = s
-            for j in cand_pos:
-                if j >= blocked_until:
-                    mask[j] |= 1 << s
-                    blocked_until = j + count
-            exits.append(max(0, blocked_until - n))
-        out = pdf.loc[own_idx].drop(columns=["_ctx"]).reset_index(drop=True)
-        out["_mask"] = mask
-        for s_, x in enumerate(exits):
-            out[f"_x{s_}"] = np.int32(x)
+
+def _partition_simulator(group_cols: list[str], count: int, window_us: int):
+    """mapInPandas body over rows sorted by (keys, chunk, time, tie-breakers).
+
+    Chunks are contiguous, so each Arrow batch is cut at chunk boundaries and the
+    last, possibly unfinished chunk is carried into the next batch.
+    """
+
+    def process(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = pdf[group_cols].astype("string").fillna("\u0000null").agg("\u0001".join, axis=1).to_numpy()
+        starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
+        ends = np.r_[starts[1:], len(pdf)]
+        t_all = pdf["_t"].to_numpy(dtype=np.int64)
+        ctx_all = pdf["_ctx"].to_numpy(dtype=bool)
+        keep, masks, exit_cols = [], [], [[] for _ in range(count)]
+        for a, b in zip(starts, ends):
+            own_idx, mask, exits = _simulate_chunk(t_all[a:b], ctx_all[a:b], count, window_us)
+            keep.append(own_idx + a)
+            masks.append(mask)
+            for s_ in range(count):
+                exit_cols[s_].append(np.full(len(own_idx), exits[s_], dtype=np.int32))
+        idx = np.concatenate(keep) if keep else np.array([], dtype=np.int64)
+        out = pdf.iloc[idx].drop(columns=["_ctx"]).reset_index(drop=True)
+        out["_mask"] = np.concatenate(masks) if masks else np.array([], dtype=np.int32)
+        for s_ in range(count):
+            out[f"_x{s_}"] = np.concatenate(exit_cols[s_]) if exit_cols[s_] else np.array([], dtype=np.int32)
         return out
 
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            g = pdf[group_cols].astype("string").fillna("\u0000null").agg("\u0001".join, axis=1)
+            last = g.iloc[-1]
+            tail = (g == last).to_numpy()
+            first_tail = int(np.argmax(tail))
+            done, carry = pdf.iloc[:first_tail], pdf.iloc[first_tail:].reset_index(drop=True)
+            if len(done):
+                yield process(done.reset_index(drop=True))
+        if carry is not None and len(carry):
+            yield process(carry)
+
     return run
 
 
@@ -129,8 +165,17 @@ def burst_fires(slow: DataFrame, time_col: str, order_cols: list[str], keys: lis
     out_fields = [f for f in in_schema.fields if f.name != "_ctx"]
     out_schema = T.StructType(out_fields + [T.StructField("_mask", T.IntegerType())] + [
         T.StructField(f"_x{s}", T.IntegerType()) for s in range(count)])
-    sim = ex.groupBy(*keys, "_chunk").applyInPandas(
-        _chunk_simulator(order_cols, [True] * len(order_cols), count, window_us), out_schema)
+    ordered = ex.repartition(*keys, "_chunk").sortWithinPartitions(
+        *keys, "_chunk", "_t", *[F.asc_nulls_last(c) for c in order_cols])
+    sim = ordered.mapInPandas(_partition_simulator([*keys, "_chunk"], count, window_us), out_schema)
+    # The per-record masks feed both the chunk chaining and the final selection;
+    # writing them once to a fresh folder under the shared checkpoint root runs
+    # the Python step once and cuts the lineage (a task lost later re-reads the
+    # files instead of re-running the simulation).
+    spark = slow.sparkSession
+    staged = work_dir(spark, "burst_masks")
+    sim.write.parquet(staged)
+    sim = spark.read.schema(out_schema).parquet(staged)
 
     summary = sim.groupBy(*keys, "_chunk").agg(*[F.first(f"_x{s}").alias(f"_x{s}") for s in range(count)])
     key_fields = [f for f in sim.schema.fields if f.name in keys]

@@ -18,44 +18,36 @@ from pdulens.functions.binary import latin1, utf8_lenient
 
 
 
-def _nul_from(pos: str) -> Column:
-    """1-based position of the next NUL byte at or after `pos` (0 if none)."""
-    return F.expr(f"locate(char(0), _l1, {pos})")
+# The fixed part of a Submit_SM / Deliver_SM body over the ISO-8859-1 view of the
+# payload: after the 16 header bytes, service_type NUL, 2 bytes, source_addr NUL,
+# 2 bytes, destination_addr NUL, esm_class, protocol_id, priority,
+# schedule_delivery_time NUL, validity_period NUL, registered_delivery,
+# replace_if_present, data_coding, sm_default_msg_id, sm_length.  Every field
+# is anchored, so matching is linear in the payload length.
+BODY_PATTERN = (r"(?s)^.{16}([^\x00]*)\x00..([^\x00]*)\x00..([^\x00]*)\x00(.)..([^\x00]*)\x00"
+                r"([^\x00]*)\x00..(.).(.)")
+_G_PREFIX, _G_SERVICE, _G_SOURCE, _G_DEST, _G_ESM, _G_CODING, _G_LENGTH = 0, 1, 2, 3, 4, 7, 8
+
+
+def _group(i: int) -> Column:
+    return F.regexp_extract(F.col("_l1"), BODY_PATTERN, i)
+
+
+def _text_of(group: Column) -> Column:
+    """A latin-1 group back to its bytes, decoded as lenient UTF-8."""
+    return utf8_lenient(F.encode(group, "ISO-8859-1"))
 
 
 def _positions(df: DataFrame) -> DataFrame:
-    """Adds 1-based positions of every body field (0 when a NUL is missing)."""
-    s = F.col("_l1")
-    n = F.col("_len")
-    df = df.withColumn("_l1", latin1(F.col("payload"))).withColumn("_len", F.length("payload"))
-    df = df.withColumn("_n1", _nul_from("17"))                      # end of service_type
-    df = df.withColumn("_p2", F.col("_n1") + 3)
-    df = df.withColumn("_n2", F.when(F.col("_n1") > 0, _nul_from("_p2")).otherwise(0))
-    df = df.withColumn("_p3", F.col("_n2") + 3)
-    df = df.withColumn("_n3", F.when(F.col("_n2") > 0, _nul_from("_p3")).otherwise(0))
-    # esm_class, protocol_id, priority follow the destination address.
-    df = df.withColumn("_p4", F.col("_n3") + 4)                          # schedule_delivery_time
-    df = df.withColumn("_n4", F.when(F.col("_n3") > 0, _nul_from("_p4")).otherwise(0))
-    df = df.withColumn("_p5", F.col("_n4") + 1)                          # validity_period
-    df = df.withColumn("_n5", F.when(F.col("_n4") > 0, _nul_from("_p5")).otherwise(0))
-    # registered_delivery, replace_if_present, data_coding, sm_default_msg_id, sm_length
-    df = df.withColumn("_p6", F.col("_n5") + 1)
-    df = df.withColumn(
-        "_sm_length",
-        F.when((F.col("_n5") > 0) & (F.col("_p6") + 4 <= n), F.ascii(s.substr(F.col("_p6") + 4, F.lit(1)))),
-    )
-    df = df.withColumn("_text_pos", F.col("_p6") + 5)
-    df = df.withColumn(
+    """Adds `_l1` (one char per byte), the fixed-part length and sm_length, and `_ok`."""
+    df = df.withColumn("_l1", latin1(F.col("payload")))
+    df = df.withColumn("_prefix_len", F.length(_group(_G_PREFIX)))
+    df = df.withColumn("_sm_length", F.ascii(_group(_G_LENGTH)))
+    return df.withColumn(
         "_ok",
-        F.col("_sm_length").isNotNull()
-        & (F.col("_text_pos") + F.col("_sm_length") - 1 <= n)
-        & (F.col("_n3") + 3 <= n),
+        (F.col("_prefix_len") > 0)
+        & (F.col("_prefix_len") + F.col("_sm_length") <= F.length(F.col("payload"))),
     )
-    return df
-
-
-def _cut(start: Column, end_exclusive: Column) -> Column:
-    return utf8_lenient(F.col("payload").substr(start, end_exclusive - start))
 
 
 def with_bodies(pdus: DataFrame) -> DataFrame:
@@ -67,16 +59,15 @@ def with_bodies(pdus: DataFrame) -> DataFrame:
     """
     df = _positions(pdus.filter(F.col("message_type").isin(*S.REQUEST_TYPES)))
     df = df.filter(F.col("_ok"))
-    s = F.col("_l1")
     return df.select(
         *[c for c in pdus.columns],
-        _cut(F.lit(17), F.col("_n1")).alias("service_type"),
-        _cut(F.col("_p2"), F.col("_n2")).alias("source_addr"),
-        _cut(F.col("_p3"), F.col("_n3")).alias("destination_addr"),
-        F.ascii(s.substr(F.col("_n3") + 1, F.lit(1))).alias("esm_class"),
-        F.ascii(s.substr(F.col("_p6") + 2, F.lit(1))).alias("data_coding"),
-        F.col("payload").substr(F.col("_text_pos"), F.col("_sm_length")).alias("_text"),
-        (F.col("_text_pos") + F.col("_sm_length")).alias("_opt_pos"),
+        _text_of(_group(_G_SERVICE)).alias("service_type"),
+        _text_of(_group(_G_SOURCE)).alias("source_addr"),
+        _text_of(_group(_G_DEST)).alias("destination_addr"),
+        F.ascii(_group(_G_ESM)).alias("esm_class"),
+        F.ascii(_group(_G_CODING)).alias("data_coding"),
+        F.col("payload").substr(F.col("_prefix_len") + 1, F.col("_sm_length")).alias("_text"),
+        (F.col("_prefix_len") + 1 + F.col("_sm_length")).alias("_opt_pos"),
     ).withColumn("short_message", utf8_lenient(F.col("_text")))
 
 
@@ -99,24 +90,20 @@ def submit_log(pdus_with_payload: DataFrame) -> DataFrame:
 
 
 def request_addresses(pdus_with_payload: DataFrame) -> DataFrame:
-    """Request PDUs (with payload) plus source_addr / destination_addr, NULL when the body does not decode."""
+    """Decoded PDUs without payload, plus source_addr / destination_addr of requests
+    (NULL when the body does not decode, and for responses)."""
     df = _positions(pdus_with_payload)
     ok = F.col("_ok") & F.col("message_type").isin(*S.REQUEST_TYPES)
     return df.select(
         *[c for c in pdus_with_payload.columns if c != "payload"],
-        F.when(ok, _cut(F.col("_p2"), F.col("_n2"))).alias("source_addr"),
-        F.when(ok, _cut(F.col("_p3"), F.col("_n3"))).alias("destination_addr"),
+        F.when(ok, _text_of(_group(_G_SOURCE))).alias("source_addr"),
+        F.when(ok, _text_of(_group(_G_DEST))).alias("destination_addr"),
     )
 
 
 # --- options -----------------------------------------------------------------
 
-_TLV_WALK = """
-aggregate(
-  sequence(0, greatest(0, (length(payload) - _opt_pos + 1) div 4)),
-  named_struct('pos', _opt_pos, 'done', false,
-               'items', cast(array() as array<struct<tag:string, value:binary>>)),
-  (acc, i) -> CASE
+_TLV_STEP = """(acc, i) -> CASE
     WHEN acc.done OR acc.pos + 3 > length(payload) THEN
       named_struct('pos', acc.pos, 'done', true, 'items', acc.items)
     WHEN acc.pos + 3 + cast(conv(hex(substring(payload, acc.pos + 2, 2)), 16, 10) as int) > length(payload) THEN
@@ -128,14 +115,30 @@ aggregate(
           'tag', upper(hex(substring(payload, acc.pos, 2))),
           'value', substring(payload, acc.pos + 4,
                              cast(conv(hex(substring(payload, acc.pos + 2, 2)), 16, 10) as int)))))
-  END,
+  END"""
+
+# Options are walked with a carried offset.  A first pass of a few steps finishes
+# almost every message; only messages with more options continue, with enough
+# steps for any number of options the remaining bytes can hold.
+_TLV_START = ("named_struct('pos', _opt_pos, 'done', false, "
+              "'items', cast(array() as array<struct<tag:string, value:binary>>))")
+_TLV_FIRST_STEPS = 8
+_TLV_FIRST = f"aggregate(sequence(1, {_TLV_FIRST_STEPS}), {_TLV_START}, {_TLV_STEP})"
+_TLV_REST = f"""
+aggregate(
+  CASE WHEN _tlv_first.done THEN array()
+       ELSE sequence(1, greatest(1, (length(payload) - _tlv_first.pos + 1) div 4)) END,
+  _tlv_first,
+  {_TLV_STEP},
   acc -> acc.items)
 """
 
 
-def tlv_items(df: DataFrame) -> Column:
-    """Array of (tag as 4 upper-case hex digits, raw value) in wire order, stopping at a cut-short option."""
-    return F.expr(_TLV_WALK)
+def with_tlv_items(df: DataFrame, name: str = "_items") -> DataFrame:
+    """Adds `name`: (tag as 4 upper-case hex digits, raw value) pairs in wire order,
+    stopping at the first option cut short.  Needs `payload` and `_opt_pos`."""
+    return df.withColumn("_tlv_first", F.expr(_TLV_FIRST)).withColumn(name, F.expr(_TLV_REST)).drop(
+        "_tlv_first")
 
 
 def _tlv_name(tag: Column, names: dict) -> Column:
@@ -165,10 +168,10 @@ def tlv_map(items: Column, names: dict | None = None) -> Column:
 
 
 def message_options(pdus_with_payload: DataFrame, names: dict | None = None) -> DataFrame:
-    b = with_bodies(pdus_with_payload)
+    b = with_tlv_items(with_bodies(pdus_with_payload))
     return b.select(
         "capture_file", "packet_number", "sequence_number",
-        tlv_map(tlv_items(b), names).alias("tlv_parameters"),
+        tlv_map(F.col("_items"), names).alias("tlv_parameters"),
     )
 
 
@@ -186,8 +189,7 @@ def multipart_reassembly(pdus_with_payload: DataFrame) -> DataFrame:
     destination_addr, reference) and are small (at most 255 segments), so the
     per-group byte concatenation runs on one bounded array per group.
     """
-    b = with_bodies(pdus_with_payload.filter(F.col("message_type") == "Submit_SM"))
-    b = b.withColumn("_items", tlv_items(b))
+    b = with_tlv_items(with_bodies(pdus_with_payload.filter(F.col("message_type") == "Submit_SM")))
     ref_v = _last_tag_value(F.col("_items"), "020C")
     tot_v = _last_tag_value(F.col("_items"), "020E")
     seg_v = _last_tag_value(F.col("_items"), "020F")

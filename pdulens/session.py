@@ -46,6 +46,18 @@ def apply_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder, registered with the context for `DataFrame.checkpoint`."""
+    root = _shared_root(spark)
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
