@@ -131,11 +131,19 @@ def traffic_mix(packets: DataFrame) -> DataFrame:
     )
 
 
-def packet_lookup(packets: DataFrame, capture_file: str, packet_number: int) -> DataFrame:
-    """One raw packet by file and number; identical repeated rows collapse to one."""
-    return packets.filter(
-        (F.col("capture_file") == capture_file) & (F.col("packet_number") == packet_number)
-    ).dropDuplicates(["capture_file", "packet_number"])
+def packet_lookup(packets: DataFrame, capture_file: str | None, packet_number: int) -> DataFrame:
+    """One raw packet by file and number; identical repeated rows collapse to one.
+
+    With no file name, the first file by name is used; it is found by a one-row
+    aggregate joined back as a broadcast, so the lookup stays one lazy plan.
+    """
+    hit = packets.filter(F.col("packet_number") == packet_number)
+    if capture_file is None:
+        first = packets.agg(F.min("capture_file").alias("_target"))
+        hit = hit.join(F.broadcast(first), F.col("capture_file") == F.col("_target")).drop("_target")
+    else:
+        hit = hit.filter(F.col("capture_file") == capture_file)
+    return hit.dropDuplicates(["capture_file", "packet_number"])
 
 
 def retransmitted_packets(packets: DataFrame, max_gap_us: int = 1_000_000) -> DataFrame:

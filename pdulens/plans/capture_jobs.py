@@ -43,3 +43,8 @@ def ingest_capture_files(files: DataFrame, pdu_path: str, rejected_path: str) ->
 def publish_records(records: DataFrame, fmt: str = "kafka", **options) -> None:
     """Publishes (topic, value) records unkeyed; with the kafka format each row goes to its topic."""
     records.write.format(fmt).options(**options).save()
+
+
+def rejected_capture_files(spark, data_dir):
+    """Capture files the ingest cannot fully use: not classic pcap, or cut short mid-record."""
+    return C.rejected_files(C.capture_summary(_files(spark, data_dir)))

@@ -34,11 +34,7 @@ def traffic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packet_lookup(spark: SparkSession, data_dir: str, capture_file: str | None = None,
                   packet_number: int = 1) -> DataFrame:
-    pk = _packets(spark, data_dir)
-    if capture_file is None:
-        # Default target: the first capture file by name (one small aggregate).
-        capture_file = pk.agg(F.min("capture_file")).first()[0]
-    return decode.packet_lookup(pk, capture_file, packet_number)
+    return decode.packet_lookup(_packets(spark, data_dir), capture_file, packet_number)
 
 
 def decode_headers(spark: SparkSession, data_dir: str) -> DataFrame:
