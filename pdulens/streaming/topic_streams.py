@@ -9,6 +9,7 @@ the broker append time so the dedup state stays bounded.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,40 +153,62 @@ def split_groups(times, gap_ms: float):
     return groups
 
 
+def _bucket_groups(seqs: np.ndarray, times: np.ndarray, gap_ms: float):
+    """Gap groups of many sequence numbers at once: (seq, first, last) arrays, and each
+    row's group last time (rows sorted by sequence number, then time)."""
+    order = np.lexsort((times, seqs))
+    seqs, times = seqs[order], times[order]
+    new = np.ones(len(seqs), dtype=bool)
+    if len(seqs) > 1:
+        new[1:] = (seqs[1:] != seqs[:-1]) | (times[1:] - times[:-1] > gap_ms)
+    gid = np.cumsum(new) - 1
+    starts = np.flatnonzero(new)
+    ends = np.r_[starts[1:], len(seqs)] - 1
+    return seqs, times, gid, seqs[starts], times[starts], times[ends]
+
+
 def _group_state_fn(gap_ms: float, horizon_ms: float):
+    """State per hash bucket of sequence numbers: the recent (sequence, time) events.
+
+    Each call handles every sequence number of one bucket that got events in the
+    micro-batch, vectorised, and emits all current groups of those sequence
+    numbers.  Events of groups that ended more than `horizon_ms` before the
+    newest event are dropped from state; their groups were already emitted.
+    """
     import pandas as pd
 
     def fn(key, pdfs, state):
         if state.hasTimedOut:
             state.remove()
             return
-        times = list(state.get[0]) if state.exists else []
-        for pdf in pdfs:
-            times.extend(float(x) for x in pdf["ms"])
-        times.sort()
-        groups = split_groups(times, gap_ms)
-        # Times far behind the newest one can no longer merge with anything new;
-        # their groups were already emitted, so only recent groups stay in state.
-        keep_from = times[-1] - horizon_ms
-        kept = [t for g in groups if g[1] >= keep_from for t in times if g[0] <= t <= g[1]]
-        state.update((kept,))
-        state.setTimeoutTimestamp(max(int(times[-1] + horizon_ms), state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"sequence_number": [key[0]] * len(groups),
-                            "first_ms": [g[0] for g in groups],
-                            "last_ms": [g[1] for g in groups]})
+        batch = pd.concat([p[["sequence_number", "ms"]] for p in pdfs], ignore_index=True)
+        old_s, old_t = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+        seqs = np.array(old_s + batch["sequence_number"].tolist(), dtype=object)
+        times = np.array(old_t + batch["ms"].astype(float).tolist(), dtype=np.float64)
+        seqs, times, gid, g_seq, g_first, g_last = _bucket_groups(seqs, times, gap_ms)
+        touched = np.isin(g_seq, batch["sequence_number"].unique())
+        newest = float(times.max())
+        keep = g_last[gid] >= newest - horizon_ms
+        state.update((seqs[keep].tolist(), times[keep].tolist()))
+        state.setTimeoutTimestamp(max(int(newest + horizon_ms), state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame({"sequence_number": g_seq[touched], "first_ms": g_first[touched],
+                            "last_ms": g_last[touched]})
 
     return fn
 
 
 def sequence_groups(events: DataFrame, gap_ms: float = 60_000.0,
-                    horizon_ms: float = 6 * 3_600_000.0) -> DataFrame:
+                    horizon_ms: float = 6 * 3_600_000.0, buckets: int = 256) -> DataFrame:
     """Per sequence-number text, groups of events separated by more than `gap_ms` (stateful).
 
-    State timeouts follow the broker-time watermark set by the offset dedup.
+    State is kept per hash bucket of the sequence number (`buckets` of them, so
+    each state row stays small); timeouts follow the broker-time watermark set by
+    the offset dedup.
     """
     out_schema = "sequence_number string, first_ms double, last_ms double"
-    state_schema = "times array<double>"
-    return events.groupBy("sequence_number").applyInPandasWithState(
+    state_schema = "seqs array<string>, times array<double>"
+    keyed = events.withColumn("_bucket", F.pmod(F.xxhash64("sequence_number"), F.lit(buckets)))
+    return keyed.groupBy("_bucket").applyInPandasWithState(
         _group_state_fn(gap_ms, horizon_ms), out_schema, state_schema, "update", "EventTimeTimeout")
 
 
