@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pdulens.functions.timefuncs import (as_of_column, hour_of, micros, minute_of, ms_between,
                                          second_of, utc_day)
+from pdulens.operators.percentiles import exact_percentiles_by, join_by_keys
 from pdulens.operators.sessions import sessionize
 
 LISTING = ["row_id", "sequence_number", "submit_time", "submit_resp_time", "latency_ms",
@@ -247,40 +248,40 @@ def transaction_validation(tx: DataFrame) -> DataFrame:
 
 def latency_by_connection(tx: DataFrame) -> DataFrame:
     conn = ["source_ip", "source_port", "dest_ip", "dest_port"]
-    return (
-        tx.filter(F.col("message_type") == "Submit_SM").groupBy(*conn)
-        .agg(F.count(F.lit(1)).alias("request_count"),
-             F.count("latency_ms").alias("answered_count"),
-             F.count(F.when(F.col("command_status") != 0, 1)).alias("error_count"),
-             F.avg("latency_ms").alias("avg_latency"),
-             F.percentile("latency_ms", 0.95).alias("p95_latency"),
-             F.max("latency_ms").alias("max_latency"))
-    )
+    sub = tx.filter(F.col("message_type") == "Submit_SM")
+    agg = sub.groupBy(*conn).agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.count("latency_ms").alias("answered_count"),
+        F.count(F.when(F.col("command_status") != 0, 1)).alias("error_count"),
+        F.avg("latency_ms").alias("avg_latency"),
+        F.max("latency_ms").alias("max_latency"))
+    p95 = exact_percentiles_by(sub, "latency_ms", (0.95,), ["p95_latency"], conn)
+    return join_by_keys(agg, p95, conn).select(
+        *conn, "request_count", "answered_count", "error_count", "avg_latency", "p95_latency", "max_latency")
 
 
 def daily_traffic_report(tx: DataFrame) -> DataFrame:
-    return (
-        tx.filter(F.col("submit_time").isNotNull())
-        .groupBy(utc_day("submit_time").alias("day"), gateway_col().alias("gateway"))
-        .agg(F.count(F.when(F.col("message_type") == "Submit_SM", 1)).alias("submit_count"),
-             F.count(F.when(F.col("message_type") == "Deliver_SM", 1)).alias("deliver_count"),
-             F.count(F.when(F.col("latency_ms").isNull(), 1)).alias("unanswered_count"),
-             F.count(F.when(F.col("command_status") != 0, 1)).alias("error_count"),
-             F.avg("latency_ms").alias("avg_latency"),
-             F.percentile("latency_ms", 0.95).alias("p95_latency"))
-    )
+    by = ["day", "gateway"]
+    base = (tx.filter(F.col("submit_time").isNotNull())
+            .withColumn("day", utc_day("submit_time")).withColumn("gateway", gateway_col()))
+    agg = base.groupBy(*by).agg(
+        F.count(F.when(F.col("message_type") == "Submit_SM", 1)).alias("submit_count"),
+        F.count(F.when(F.col("message_type") == "Deliver_SM", 1)).alias("deliver_count"),
+        F.count(F.when(F.col("latency_ms").isNull(), 1)).alias("unanswered_count"),
+        F.count(F.when(F.col("command_status") != 0, 1)).alias("error_count"),
+        F.avg("latency_ms").alias("avg_latency"))
+    p95 = exact_percentiles_by(base, "latency_ms", (0.95,), ["p95_latency"], by)
+    return join_by_keys(agg, p95, by).select(
+        *by, "submit_count", "deliver_count", "unanswered_count", "error_count", "avg_latency", "p95_latency")
 
 
 def gateway_hourly_percentiles(tx: DataFrame, ps=DEFAULT_PERCENTILES) -> DataFrame:
-    a = answered(tx).filter(F.col("submit_time").isNotNull())
-    q = F.percentile("latency_ms", F.array(*[F.lit(p) for p in ps]))
-    return (
-        a.groupBy(gateway_col().alias("gateway"), hour_of("submit_time").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("answered_count"), q.alias("_q"))
-        .select("gateway", "hour", "answered_count",
-                F.col("_q")[0].alias("p50_latency"), F.col("_q")[1].alias("p95_latency"),
-                F.col("_q")[2].alias("p99_latency"))
-    )
+    by = ["gateway", "hour"]
+    base = (answered(tx).filter(F.col("submit_time").isNotNull())
+            .withColumn("gateway", gateway_col()).withColumn("hour", hour_of("submit_time")))
+    agg = base.groupBy(*by).agg(F.count(F.lit(1)).alias("answered_count"))
+    q = exact_percentiles_by(base, "latency_ms", ps, ["p50_latency", "p95_latency", "p99_latency"], by)
+    return join_by_keys(agg, q, by).select(*by, "answered_count", "p50_latency", "p95_latency", "p99_latency")
 
 
 def top_senders(tx: DataFrame, k: int = 10) -> DataFrame:

@@ -123,3 +123,15 @@ def sequence_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retransmitted_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.retransmitted_packets(_packets(spark, data_dir))
+
+
+def store_packet_transactions(spark: SparkSession, data_dir: str, table_path: str) -> None:
+    """Writes the transactions built from captured packets, partitioned by UTC day of submit_time.
+
+    Day partitions present in the result are replaced whole, so rerunning on the
+    same packets leaves the table unchanged.
+    """
+    from pdulens.functions.timefuncs import utc_day
+    (packet_transactions(spark, data_dir).withColumn("day", utc_day("submit_time"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table_path))
