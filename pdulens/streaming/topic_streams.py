@@ -102,16 +102,30 @@ def stats_from_histogram(hist: DataFrame) -> DataFrame:
     return totals.crossJoin(counts)
 
 
-def run_transaction_stats(records: DataFrame, stats_path: str, checkpoint: str):
-    """Appends one statistics row per micro-batch (skipping a replayed batch id)."""
+def run_transaction_stats(records: DataFrame, stats_path: str, checkpoint: str,
+                          sink_format: str = "parquet", sink_options: dict | None = None):
+    """Appends one statistics row per micro-batch (skipping a replayed batch id).
+
+    The statistics table is a Parquet folder by default; with
+    ``sink_format="jdbc"`` and connection options the rows go to a relational
+    table instead (the batch-id check then reads that table).
+    """
     spark = records.sparkSession
+    sink_options = sink_options or {}
+
+    def existing():
+        if sink_format == "parquet":
+            return read_parquet_or_empty(spark, stats_path, STATS_SCHEMA)
+        return spark.read.format(sink_format).options(**sink_options).load()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        done = read_parquet_or_empty(spark, stats_path, STATS_SCHEMA).filter(F.col("batch_id") == batch_id)
-        if done.limit(1).count():
+        if existing().filter(F.col("batch_id") == batch_id).limit(1).count():
             return
         row = stats_from_histogram(batch).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
-        row.write.mode("append").parquet(stats_path)
+        if sink_format == "parquet":
+            row.write.mode("append").parquet(stats_path)
+        else:
+            row.write.format(sink_format).options(**sink_options).mode("append").save()
 
     w = transaction_latency_histogram(records).writeStream.outputMode("complete").foreachBatch(write)
     return run_until_caught_up(w, checkpoint)

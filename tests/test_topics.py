@@ -75,3 +75,12 @@ def test_late_records(spark):
     ])
     got = {r.topic: r.delay_ms for r in topics.late_records(df).collect()}
     assert got == {"smpp-submit": 20000.0, "smpp_packets": 20000.0}
+
+
+def test_topic_source_reads_a_record_folder(spark, scratch):
+    from pdulens.sources.topics import topic_records
+    df = _records(spark, [("smpp-submit", '{"sequence_number": 1}', None),
+                          ("smpp-response", '{"sequence_number": 1}', None)])
+    df.write.parquet(f"{scratch}/topics")
+    got = topic_records(spark, ["smpp-submit"], path=f"{scratch}/topics")
+    assert got.count() == 1 and got.columns == [f.name for f in S.TOPIC_MESSAGES.fields]
