@@ -140,66 +140,90 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
-def burst_fires(slow: DataFrame, time_col: str, order_cols: list[str], keys: list[str] | None = None,
-                count: int = BURST_COUNT, window_us: int = BURST_WINDOW_US,
-                chunk_us: int = CHUNK_US) -> DataFrame:
-    """The slow rows that fire under the burst rule (all input columns kept).
-
-    `slow` holds only slow records; `time_col` is a timestamp; `order_cols`
-    break ties after it (NULLs last).  With `keys` the rule runs separately per
-    key (for example per gateway).
-    """
-    keys = keys or []
-    if chunk_us < window_us:
-        raise ValueError("chunks must be at least as wide as the burst window")
+def with_chunks(slow: DataFrame, time_col: str, chunk_us: int = CHUNK_US) -> DataFrame:
+    """Adds `_t` (microseconds of `time_col`) and `_chunk` (its time chunk); drops NULL times."""
     base = slow.filter(F.col(time_col).isNotNull()).withColumn("_t", micros(time_col))
-    base = base.withColumn("_chunk", F.floor(F.col("_t") / chunk_us).cast("long"))
-    # Rows in the last `window_us` of a chunk are also context of the next chunk.
+    return base.withColumn("_chunk", F.floor(F.col("_t") / chunk_us).cast("long"))
+
+
+def with_context(chunked: DataFrame, chunk_us: int = CHUNK_US, window_us: int = BURST_WINDOW_US) -> DataFrame:
+    """Adds `_ctx`: rows in the last `window_us` of a chunk also appear, as context, in the next."""
     next_start = (F.col("_chunk") + 1) * chunk_us
     copies = F.when(F.col("_t") >= next_start - window_us, F.array(F.lit(False), F.lit(True))).otherwise(
         F.array(F.lit(False)))
-    ex = base.withColumn("_ctx", F.explode(copies)).withColumn(
+    return chunked.withColumn("_ctx", F.explode(copies)).withColumn(
         "_chunk", F.when(F.col("_ctx"), F.col("_chunk") + 1).otherwise(F.col("_chunk")))
 
-    in_schema = ex.schema
-    out_fields = [f for f in in_schema.fields if f.name != "_ctx"]
+
+def simulate_chunks(ex: DataFrame, order_cols: list[str], keys: list[str] | None = None,
+                    count: int = BURST_COUNT, window_us: int = BURST_WINDOW_US) -> DataFrame:
+    """Own rows of each chunk with `_mask` (fires per entry state) and exit states `_x0`.."""
+    keys = keys or []
+    out_fields = [f for f in ex.schema.fields if f.name != "_ctx"]
     out_schema = T.StructType(out_fields + [T.StructField("_mask", T.IntegerType())] + [
         T.StructField(f"_x{s}", T.IntegerType()) for s in range(count)])
     ordered = ex.repartition(*keys, "_chunk").sortWithinPartitions(
         *keys, "_chunk", "_t", *[F.asc_nulls_last(c) for c in order_cols])
-    sim = ordered.mapInPandas(_partition_simulator([*keys, "_chunk"], count, window_us), out_schema)
-    # The per-record masks feed both the chunk chaining and the final selection;
-    # writing them once to a fresh folder under the shared checkpoint root runs
-    # the Python step once and cuts the lineage (a task lost later re-reads the
-    # files instead of re-running the simulation).
-    spark = slow.sparkSession
-    staged = work_dir(spark, "burst_masks")
-    sim.write.parquet(staged)
-    sim = spark.read.schema(out_schema).parquet(staged)
+    return ordered.mapInPandas(_partition_simulator([*keys, "_chunk"], count, window_us), out_schema)
+
+
+def chunk_summaries(sim: DataFrame, keys: list[str] | None = None, count: int = BURST_COUNT) -> DataFrame:
+    """One row per (key, chunk) with its exit states."""
+    keys = keys or []
+    return sim.groupBy(*keys, "_chunk").agg(*[F.first(f"_x{s}").alias(f"_x{s}") for s in range(count)])
 
-    summary = sim.groupBy(*keys, "_chunk").agg(*[F.first(f"_x{s}").alias(f"_x{s}") for s in range(count)])
-    key_fields = [f for f in sim.schema.fields if f.name in keys]
+
+def chunk_entries(summary: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Entry state of every chunk, chaining the chunks of each key in time order."""
+    keys = keys or []
+    key_fields = [f for f in summary.schema.fields if f.name in keys]
     chain_schema = T.StructType(key_fields + [T.StructField("_chunk", T.LongType()),
                                               T.StructField("_entry", T.IntegerType())])
-    grouped = summary.groupBy(*keys) if keys else summary.groupBy(F.lit(0).alias("_all"))
-    if not keys:
-        summary = summary.withColumn("_all", F.lit(0))
-        grouped = summary.groupBy("_all")
-        entries = grouped.applyInPandas(
-            lambda pdf: _chain([])(pdf.drop(columns=["_all"])), chain_schema)
-    else:
-        entries = grouped.applyInPandas(_chain(keys), chain_schema)
+    if keys:
+        return summary.groupBy(*keys).applyInPandas(_chain(keys), chain_schema)
+    one = summary.withColumn("_all", F.lit(0))
+    return one.groupBy("_all").applyInPandas(lambda pdf: _chain([])(pdf.drop(columns=["_all"])), chain_schema)
 
+
+def select_fires(sim: DataFrame, entries: DataFrame, keys: list[str] | None = None,
+                 count: int = BURST_COUNT) -> DataFrame:
+    """Rows whose mask has the bit of their chunk's entry state (helper columns dropped)."""
+    keys = keys or []
     e = entries.select(*[F.col(k).alias("_e_" + k) for k in keys], F.col("_chunk").alias("_e_chunk"), "_entry")
     cond = sim["_chunk"] == e["_e_chunk"]
     for k in keys:
         cond = cond & sim[k].eqNullSafe(e["_e_" + k])
-    j = sim.join(e, cond)
-    fired = j.filter(F.expr("shiftright(_mask, _entry) & 1") == 1)
+    fired = sim.join(e, cond).filter(F.expr("shiftright(_mask, _entry) & 1") == 1)
     return fired.drop("_mask", *[f"_x{s}" for s in range(count)], "_entry", "_e_chunk", "_t", "_chunk",
                       *["_e_" + k for k in keys])
 
 
+def burst_fires(slow: DataFrame, time_col: str, order_cols: list[str], keys: list[str] | None = None,
+                count: int = BURST_COUNT, window_us: int = BURST_WINDOW_US,
+                chunk_us: int = CHUNK_US) -> DataFrame:
+    """The slow rows that fire under the burst rule (all input columns kept).
+
+    `slow` holds only slow records; `time_col` is a timestamp; `order_cols`
+    break ties after it (NULLs last).  With `keys` the rule runs separately per
+    key (for example per gateway).
+    """
+    keys = keys or []
+    if chunk_us < window_us:
+        raise ValueError("chunks must be at least as wide as the burst window")
+    ex = with_context(with_chunks(slow, time_col, chunk_us), chunk_us, window_us)
+    sim = simulate_chunks(ex, order_cols, keys, count, window_us)
+    # The per-record masks feed both the chunk chaining and the final selection;
+    # writing them once to a fresh folder under the shared checkpoint root runs
+    # the Python step once and cuts the lineage (a task lost later re-reads the
+    # files instead of re-running the simulation).
+    spark = slow.sparkSession
+    staged = work_dir(spark, "burst_masks")
+    schema = sim.schema
+    sim.write.parquet(staged)
+    sim = spark.read.schema(schema).parquet(staged)
+    return select_fires(sim, chunk_entries(chunk_summaries(sim, keys, count), keys), keys, count)
+
+
 def burst_alerts(tx: DataFrame, threshold: float = SLOW_MS, by_gateway: bool = False) -> DataFrame:
     """Burst alerts over stored transactions, ordered by response time, sequence number, row_id."""
     from pdulens.operators.reports import gateway_col

@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from pdulens import schemas as S
 from pdulens.functions.jsonfields import parse_json_value, value_text
 from pdulens.functions.timefuncs import from_epoch_ms
-from pdulens.operators.alerts import SLOW_MS, burst_fires, threshold_alerts
+from pdulens.operators.alerts import (CHUNK_US, SLOW_MS, burst_fires, chunk_entries, chunk_summaries,
+                                      select_fires, simulate_chunks, threshold_alerts, with_chunks,
+                                      with_context)
 from pdulens.operators.topics import OFFSET_KEY
 from pdulens.streaming.common import read_parquet_or_empty, run_until_caught_up
 
@@ -286,8 +288,17 @@ def slow_transaction_records(records: DataFrame, threshold: float = SLOW_MS) ->
 
 
 def burst_alert_rows(slow: DataFrame) -> DataFrame:
-    """The burst rule over slow records ordered by response time, sequence, partition, offset."""
-    fired = burst_fires(slow, "alert_time", ["sequence_number", "partition", "offset"])
+    """The burst rule over slow records ordered by response time, sequence, partition, offset (batch)."""
+    return _alert_columns(burst_fires(slow, "alert_time", ["sequence_number", "partition", "offset"]))
+
+
+def alert_topic_records(alerts: DataFrame) -> DataFrame:
+    """Alerts as `smpp_alerts` broker records: JSON with an epoch-ms timestamp and the message."""
+    value = F.to_json(F.struct(F.unix_millis("alert_time").alias("timestamp"), "alert_message"))
+    return alerts.select(F.lit(S.ALERT_TOPIC).alias("topic"), value.alias("value"))
+
+
+def _alert_columns(fired: DataFrame) -> DataFrame:
     return fired.select(
         "partition", "offset", "alert_time", "sequence_number", "latency_ms",
         F.lit(5).alias("record_count"),
@@ -296,40 +307,73 @@ def burst_alert_rows(slow: DataFrame) -> DataFrame:
         .alias("alert_message"))
 
 
-def alert_topic_records(alerts: DataFrame) -> DataFrame:
-    """Alerts as `smpp_alerts` broker records: JSON with an epoch-ms timestamp and the message."""
-    value = F.to_json(F.struct(F.unix_millis("alert_time").alias("timestamp"), "alert_message"))
-    return alerts.select(F.lit(S.ALERT_TOPIC).alias("topic"), value.alias("value"))
+BURST_ORDER = ["sequence_number", "partition", "offset"]
+_CHUNK_IDS = T.StructType([T.StructField("_chunk", T.LongType())])
 
 
 def run_burst_alerts(records: DataFrame, work: str, checkpoint: str, settle: str = "3 hours",
                      publish_format: str = "parquet", publish_options: dict | None = None):
-    """Keeps slow records, emits each alert once when its time is `settle` behind the newest record.
-
-    Slow records are logged per batch id (idempotent).  Each batch re-runs the
-    chunked burst rule over the logged slow records — only records above the
-    threshold, a small share of the traffic — and appends alerts not yet
-    emitted whose time has settled.  `flush_burst_alerts` emits the rest when a
-    finite stream ends.
+    """Burst alerts over the transaction topic, emitted once each when their chunk has settled.
+
+    Each micro-batch logs its slow records by time chunk (and batch id, so a
+    replay overwrites itself), re-simulates only the chunks it touched and the
+    chunks right after them, keeps one summary row per chunk, and re-chains the
+    summaries (one row per chunk, bounded by the time span).  Alerts are
+    emitted from chunks that ended `settle` before the newest slow record;
+    `flush_burst_alerts` emits the rest when a finite stream ends.
     """
     spark = records.sparkSession
     publish_options = publish_options or {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/slow/batch_id={batch_id}")
-        _emit(spark, work, settle, publish_format, publish_options)
+        path = f"{work}/slow/batch_id={batch_id}"
+        with_chunks(batch, "alert_time").drop("_t").write.mode("overwrite").partitionBy("_chunk").parquet(path)
+        written = spark.read.schema(T.StructType(SLOW_SCHEMA.fields + _CHUNK_IDS.fields)).parquet(path)
+        touched = [r[0] for r in written.select("_chunk").distinct().collect()]
+        _advance(spark, work, touched, settle, publish_format, publish_options)
 
     w = slow_transaction_records(records).writeStream.foreachBatch(write)
     return run_until_caught_up(w, checkpoint)
 
 
-def _emit(spark, work, settle, publish_format, publish_options, final: bool = False):
-    slow = read_parquet_or_empty(spark, f"{work}/slow", SLOW_SCHEMA).select(*SLOW_SCHEMA.fieldNames())
-    alerts = burst_alert_rows(slow)
-    if not final:
-        newest = slow.agg(F.max("alert_time").alias("_newest"))
-        alerts = alerts.crossJoin(F.broadcast(newest)).filter(
-            F.col("alert_time") <= F.col("_newest") - F.expr(f"INTERVAL {settle}")).drop("_newest")
+def _advance(spark, work, touched, settle, publish_format, publish_options, final: bool = False):
+    slow_schema = T.StructType(SLOW_SCHEMA.fields + [T.StructField("batch_id", T.LongType())] + _CHUNK_IDS.fields)
+    slow_all = read_parquet_or_empty(spark, f"{work}/slow", slow_schema)
+    redo = sorted(set(touched) | {c + 1 for c in touched})
+    if redo:
+        need = sorted(set(redo) | {c - 1 for c in redo})
+        rows = slow_all.filter(F.col("_chunk").isin(need)).select(*SLOW_SCHEMA.fieldNames())
+        ex = with_context(with_chunks(rows, "alert_time")).filter(F.col("_chunk").isin(redo))
+        sim = simulate_chunks(ex, BURST_ORDER)
+        (sim.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_chunk").parquet(f"{work}/sim"))
+    sim_schema = T.StructType(
+        [f for f in SLOW_SCHEMA.fields] + [T.StructField("_t", T.LongType()), T.StructField("_mask", T.IntegerType())]
+        + [T.StructField(f"_x{i}", T.IntegerType()) for i in range(5)] + _CHUNK_IDS.fields)
+    sim_all = read_parquet_or_empty(spark, f"{work}/sim", sim_schema)
+    if redo:
+        summary = chunk_summaries(sim_all.filter(F.col("_chunk").isin(redo)))
+        (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_chunk").parquet(f"{work}/summary"))
+    summary_schema = T.StructType([T.StructField(f"_x{i}", T.IntegerType()) for i in range(5)] + _CHUNK_IDS.fields)
+    summaries = read_parquet_or_empty(spark, f"{work}/summary", summary_schema)
+
+    # Chunks whose end lies `settle` before the newest slow record are final.
+    newest = slow_all.agg(F.max("alert_time")).first()[0]
+    if newest is None:
+        return
+    newest_us, settle_us = spark.range(1).select(
+        F.unix_micros(F.lit(newest)),
+        F.expr(f"unix_micros(TIMESTAMP '1970-01-01 00:00:00' + INTERVAL {settle})")).first()
+    last_settled = (newest_us - settle_us) // CHUNK_US - 1
+    done = [r[0] for r in read_parquet_or_empty(spark, f"{work}/final", _CHUNK_IDS).collect()]
+    chunks = [r[0] for r in summaries.select("_chunk").collect()]
+    settled = [c for c in chunks if final or c <= last_settled]
+    candidates = sorted(c for c in settled if c not in done or c in redo)
+    if not candidates:
+        return
+    fired = select_fires(sim_all.filter(F.col("_chunk").isin(candidates)), chunk_entries(summaries))
+    alerts = _alert_columns(fired)
     emitted = read_parquet_or_empty(spark, f"{work}/alerts", ALERT_SCHEMA)
     new = alerts.join(emitted.select("partition", "offset"), ["partition", "offset"], "left_anti")
     stage = f"{work}/_new"
@@ -340,8 +384,12 @@ def _emit(spark, work, settle, publish_format, publish_options, final: bool = Fa
         alert_topic_records(staged).write.format("kafka").options(**publish_options).save()
     else:
         alert_topic_records(staged).write.mode("append").parquet(f"{work}/published")
+    fresh = [c for c in candidates if c not in done]
+    if fresh:
+        spark.createDataFrame([(c,) for c in fresh], _CHUNK_IDS).write.mode("append").parquet(f"{work}/final")
 
 
 def flush_burst_alerts(spark: SparkSession, work: str, publish_format: str = "parquet",
                        publish_options: dict | None = None) -> None:
-    _emit(spark, work, "0 seconds", publish_format, publish_options or {}, final=True)
+    """Emits the alerts of every chunk not yet emitted (end of a finite stream)."""
+    _advance(spark, work, [], "0 seconds", publish_format, publish_options or {}, final=True)
