@@ -12,6 +12,7 @@ nothing.
 
 from __future__ import annotations
 
+import hashlib
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -241,29 +242,55 @@ def apply_status_updates(spark: SparkSession, path: str, writes: DataFrame) -> i
         return n
 
 
+def _ddl() -> str:
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.TRANSACTIONS.fields)
+    return f"{cols}, `day` date"
+
+
+@contextmanager
+def catalog_table(spark: SparkSession, path: str):
+    """The table folder registered as a session catalog table for partition statements.
+
+    The entry is external (its LOCATION is the folder) and is dropped afterwards,
+    which leaves the data in place.
+    """
+    name = "pdulens_transactions_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl()}) USING parquet PARTITIONED BY (day) "
+              f"LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def apply_retention(spark: SparkSession, path: str, as_of=None, days: int = 30) -> None:
     """Deletes rows submitted before as_of minus `days`.
 
-    Whole day partitions before the cutoff's day are removed as folders; only
-    the day holding the cutoff is rewritten.
+    Day partitions wholly before the cutoff are overwritten with no rows, which
+    removes them; only the day holding the cutoff is rewritten with its kept
+    rows.  Rows without a submit time live in the NULL-day partition and stay.
     """
     with writer_lock(spark, path):
-        cutoff_row = spark.range(1).select(retention_cutoff(as_of, days).alias("c")).first()
-        cutoff = cutoff_row["c"]
-        cutoff_day = cutoff.date()
-        jvm, fs, p = _jvm_fs(spark, path)
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("day=") and name != "day=__HIVE_DEFAULT_PARTITION__":
-                if name[4:] < cutoff_day.isoformat():
-                    fs.delete(st.getPath(), True)
-        boundary = read_table(spark, path).filter(utc_day("submit_time") == F.lit(cutoff_day))
-        kept = boundary.filter(F.col("submit_time") >= F.lit(cutoff))
-        # A boundary day left empty is removed rather than rewritten.
-        if not _rewrite_days(spark, path, kept):
-            day_dir = jvm.org.apache.hadoop.fs.Path(path + f"/day={cutoff_day.isoformat()}")
-            if fs.exists(day_dir):
-                fs.delete(day_dir, True)
+        cutoff = spark.range(1).select(retention_cutoff(as_of, days).alias("c")).first()["c"]
+        cutoff_day = cutoff.date().isoformat()
+        cols = ", ".join(f"`{c}`" for c in COLUMNS)
+        stage = work_dir(spark, "retention")
+        kept = read_table(spark, path).filter(
+            (utc_day("submit_time") == F.lit(cutoff_day).cast("date")) & (F.col("submit_time") >= F.lit(cutoff)))
+        kept.write.mode("overwrite").parquet(stage)
+        spark.read.schema(S.TRANSACTIONS).parquet(stage).createOrReplaceTempView("pdulens_retention_kept")
+        spark.createDataFrame([], S.TRANSACTIONS).createOrReplaceTempView("pdulens_retention_none")
+        with catalog_table(spark, path) as table:
+            for (part,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+                day = part.split("=", 1)[1]
+                if day != "__HIVE_DEFAULT_PARTITION__" and day < cutoff_day:
+                    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{day}') "
+                              f"SELECT {cols} FROM pdulens_retention_none")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{cutoff_day}') "
+                      f"SELECT {cols} FROM pdulens_retention_kept")
+        _, fs, p = _jvm_fs(spark, stage)
+        fs.delete(p, True)
 
 
 # --- SQL statements of the same results (DuckDB dialect), for cross-checking ---------------
