@@ -64,8 +64,9 @@ def pairing_events(pdus: DataFrame, repeat_window_us: int = REPEAT_WINDOW_US) ->
     )
     kcols = ["k_" + c for c in KEY]
     # Requests sort before responses at the same instant: "at or before" matches.
-    order = [F.col("t"), F.when(F.col("is_req"), 0).otherwise(1),
-             F.col("capture_file"), F.col("packet_number")]
+    # The order columns are plain columns, so both window passes share one sort.
+    ev = ev.withColumn("_kind", F.when(F.col("is_req"), 0).otherwise(1))
+    order = [F.col("t"), F.col("_kind"), F.col("capture_file"), F.col("packet_number")]
     w = Window.partitionBy(*kcols).orderBy(*order)
     prev_req = F.last(F.when(F.col("is_req"), micros("t")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1))
@@ -80,7 +81,7 @@ def pairing_events(pdus: DataFrame, repeat_window_us: int = REPEAT_WINDOW_US) ->
         F.last(F.when(F.col("new_req"), F.col("t")), ignorenulls=True).over(
             w.rowsBetween(Window.unboundedPreceding, 0)),
     )
-    return ev.drop("_prev_req_us")
+    return ev.drop("_prev_req_us", "_kind")
 
 
 def _request_groups(ev: DataFrame) -> DataFrame:
