@@ -84,3 +84,9 @@ def test_topic_source_reads_a_record_folder(spark, scratch):
     df.write.parquet(f"{scratch}/topics")
     got = topic_records(spark, ["smpp-submit"], path=f"{scratch}/topics")
     assert got.count() == 1 and got.columns == [f.name for f in S.TOPIC_MESSAGES.fields]
+
+
+def test_number_fields_reject_strings(spark):
+    df = _records(spark, [("smpp-submit", '{"timestamp_ms": "NaN", "packet_number": "7"}', None)])
+    r = topics.packet_events(df).collect()[0]
+    assert r.timestamp_ms is None and r.packet_number is None
