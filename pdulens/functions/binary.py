@@ -51,3 +51,17 @@ def hex_lower(binary) -> Column:
 def word_hex(value) -> Column:
     """8 hex digits of an unsigned 32-bit value (for building payloads)."""
     return F.lpad(F.hex(_col(value)), 8, "0")
+
+
+# One UTF-16 code unit per 4 hex digits: a surrogate pair, a non-surrogate unit
+# (kept), or a lone surrogate (matched without the group, so it is dropped).
+_UTF16_UNITS = ("((?:D[89AB][0-9A-F]{2}D[C-F][0-9A-F]{2})|(?:[0-9A-C][0-9A-F]{3}|D[0-7][0-9A-F]{2}|"
+                "[E-F][0-9A-F]{3}))|(?:D[89A-F][0-9A-F]{2})")
+
+
+def utf16be_lenient(binary) -> Column:
+    """UTF-16 big-endian text that skips lone surrogates and an odd trailing byte."""
+    b = _col(binary)
+    even = b.substr(F.lit(1), F.length(b) - F.length(b) % 2)
+    cleaned = F.regexp_replace(F.upper(F.hex(even)), _UTF16_UNITS, "$1")
+    return F.decode(F.unhex(cleaned), "UTF-16BE")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pdulens import schemas as S
-from pdulens.functions.binary import latin1, utf8_lenient
+from pdulens.functions.binary import latin1, utf16be_lenient, utf8_lenient
 
 
 
@@ -232,7 +232,7 @@ def multipart_reassembly(pdus_with_payload: DataFrame) -> DataFrame:
     raw = F.aggregate(ordered, F.lit(b"").cast("binary"), lambda acc, x: F.concat(acc, x["_first"]["_text"]))
     coding = F.element_at(ordered, 1)["_first"]["data_coding"]
     text = (
-        F.when(coding == 8, _utf16be(raw))
+        F.when(coding == 8, utf16be_lenient(raw))
         .when(coding == 3, F.decode(raw, "ISO-8859-1"))
         .otherwise(utf8_lenient(raw))
     )
@@ -240,9 +240,3 @@ def multipart_reassembly(pdus_with_payload: DataFrame) -> DataFrame:
         *keys, total.cast("int").alias("total_segments"), "segments_seen", "first_time", "last_time",
         "complete", F.when(F.col("complete"), text).alias("text"),
     )
-
-
-def _utf16be(raw: Column) -> Column:
-    """UTF-16 big-endian text; an odd trailing byte is ignored."""
-    even = raw.substr(F.lit(1), F.length(raw) - F.length(raw) % 2)
-    return F.decode(even, "UTF-16BE")

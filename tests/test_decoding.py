@@ -106,3 +106,16 @@ def test_multipart_utf16(spark):
     payloads = [_segment(5, 1, 1, "00680069", coding="08")]
     r = bodies.multipart_reassembly(_pdus(spark, payloads)).collect()[0]
     assert r.complete and r.text == "hi"
+
+
+def test_multipart_utf16_with_lone_surrogate(spark):
+    # A lone high surrogate (D800) between "h" and "i" is skipped, not fatal.
+    payloads = [_segment(6, 1, 1, "0068D8000069", coding="08")]
+    r = bodies.multipart_reassembly(_pdus(spark, payloads)).collect()[0]
+    assert r.complete and r.text == "hi"
+
+
+def test_multipart_utf16_surrogate_pair(spark):
+    payloads = [_segment(8, 1, 1, "D83DDE00", coding="08")]
+    r = bodies.multipart_reassembly(_pdus(spark, payloads)).collect()[0]
+    assert r.text == "\U0001F600"
