@@ -41,9 +41,17 @@ def epoch_ms_truncated(ts) -> Column:
     return F.unix_millis(_col(ts))
 
 
+# Epoch milliseconds Spark timestamps can hold (years 0001 to 9999), rounded inwards.
+MAX_EPOCH_MS = 2.5e14
+
+
 def from_epoch_ms(ms) -> Column:
-    """A double or integer epoch-millisecond value as a timestamp (microsecond precision)."""
-    return F.timestamp_micros((_col(ms) * 1000).cast("long"))
+    """A double or integer epoch-millisecond value as a timestamp (microsecond precision).
+
+    Values outside the timestamp range, and NaN, give NULL instead of failing.
+    """
+    m = _col(ms).cast("double")
+    return F.when(F.abs(m) < MAX_EPOCH_MS, F.timestamp_micros((m * 1000).cast("long")))
 
 
 def as_of_column(as_of) -> Column:

@@ -90,3 +90,17 @@ def test_number_fields_reject_strings(spark):
     df = _records(spark, [("smpp-submit", '{"timestamp_ms": "NaN", "packet_number": "7"}', None)])
     r = topics.packet_events(df).collect()[0]
     assert r.timestamp_ms is None and r.packet_number is None
+
+
+def test_out_of_range_times_do_not_fail(spark):
+    df = _records(spark, [
+        ("smpp-submit", '{"timestamp_ms": 1e300, "sequence_number": "1"}', None),
+        ("smpp-submit", '{"submit_time_ms": -9.9e18}', None),
+        ("smpp-submit", '{"sequence_number": "99999999999999999999999"}', None),
+    ])
+    late = topics.late_records(df).collect()
+    assert [(r.offset, r.event_time) for r in late] == [(1, None)]
+    assert {r.offset: r.reason for r in topics.quarantine(df).collect()} == {1: "bad_sequence_number",
+                                                                             2: "bad_sequence_number"}
+    from pdulens.streaming.topic_streams import sequence_events
+    assert sequence_events(df).filter("ts IS NULL").count() == 1
