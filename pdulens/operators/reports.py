@@ -609,3 +609,76 @@ ORDER BY timestamp DESC, alert_id LIMIT 10
 ALERT_COUNTS_BY_DAY_SQL = """
 SELECT CAST(timestamp AS DATE) AS day, count(*) AS alert_count FROM alert_rows GROUP BY 1
 """
+
+
+def gateway_status_breakdown(tx: DataFrame) -> DataFrame:
+    """Per gateway and UTC day: answered transactions per command_status and its share of the day."""
+    base = (tx.filter(F.col("command_status").isNotNull() & F.col("submit_time").isNotNull())
+            .withColumn("day", utc_day("submit_time")).withColumn("gateway", gateway_col()))
+    counts = base.groupBy("day", "gateway", "command_status").agg(F.count(F.lit(1)).alias("row_count"))
+    # The window runs over the per-status counts of one gateway-day (a handful of rows).
+    total = F.sum("row_count").over(Window.partitionBy("day", "gateway"))
+    return counts.select("day", "gateway", "command_status", "row_count",
+                         (F.col("row_count") / total).alias("share"))
+
+
+def connection_window_occupancy(tx: DataFrame, unanswered_ms: int = 60_000,
+                                bucket_us: int = 3_600_000_000) -> DataFrame:
+    """Per ESME connection, the peak number of submits awaiting a response at once.
+
+    A submit is outstanding from its submit_time until its response (or for
+    `unanswered_ms` when it has none).  At one instant responses count before new
+    submits.  The running count is built per (connection, hour): each hour's
+    net change is summed over earlier hours (one row per hour) and carried in, so
+    a busy connection never sorts its whole history in one task.
+    """
+    conn = ["source_ip", "source_port"]
+    sub = tx.filter((F.col("message_type") == "Submit_SM") & F.col("submit_time").isNotNull())
+    start = micros("submit_time")
+    end = F.coalesce(micros("submit_resp_time"), start + unanswered_ms * 1000)
+    ev = sub.select(*conn, F.explode(F.array(
+        F.struct(start.alias("_us"), F.lit(1).alias("_kind"), F.lit(1).alias("_d")),
+        F.struct(F.greatest(end, start).alias("_us"), F.lit(0).alias("_kind"), F.lit(-1).alias("_d")),
+    )).alias("_e")).select(*conn, "_e.*")
+    ev = ev.withColumn("_bucket", F.floor(F.col("_us") / bucket_us))
+    per_bucket = ev.groupBy(*conn, "_bucket").agg(F.sum("_d").alias("_net"))
+    wk = Window.partitionBy(*conn).orderBy("_bucket")
+    carry = per_bucket.withColumn(
+        "_carry", F.coalesce(F.sum("_net").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ev = ev.join(carry.select(*conn, "_bucket", "_carry"), [*conn, "_bucket"])
+    wb = Window.partitionBy(*conn, "_bucket").orderBy("_us", "_kind")
+    ev = ev.withColumn("_open", F.col("_carry") + F.sum("_d").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+    return ev.groupBy(*conn).agg(
+        F.max("_open").cast("long").alias("peak_outstanding"),
+        F.timestamp_micros(F.min_by("_us", F.struct(-F.col("_open"), F.col("_us")))).alias("peak_time"),
+    )
+
+GATEWAY_STATUS_BREAKDOWN_SQL = f"""
+WITH _c AS (
+  SELECT CAST(submit_time AS DATE) AS day, {_GATEWAY_SQL} AS gateway, command_status, count(*) AS row_count
+  FROM transaction_rows WHERE command_status IS NOT NULL AND submit_time IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT day, gateway, command_status, row_count,
+       row_count / sum(row_count) OVER (PARTITION BY day, gateway) AS share
+FROM _c
+"""
+
+CONNECTION_WINDOW_OCCUPANCY_SQL = """
+WITH _s AS (
+  SELECT source_ip, source_port, epoch_us(submit_time) AS s,
+         greatest(coalesce(epoch_us(submit_resp_time), epoch_us(submit_time) + 60000000),
+                  epoch_us(submit_time)) AS e
+  FROM transaction_rows WHERE message_type = 'Submit_SM' AND submit_time IS NOT NULL
+), _ev AS (
+  SELECT source_ip, source_port, s AS us, 1 AS kind, 1 AS d FROM _s
+  UNION ALL
+  SELECT source_ip, source_port, e AS us, 0 AS kind, -1 AS d FROM _s
+), _o AS (
+  SELECT *, sum(d) OVER (PARTITION BY source_ip, source_port ORDER BY us, kind
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open
+  FROM _ev
+)
+SELECT source_ip, source_port, max(open) AS peak_outstanding,
+       make_timestamp(arg_min(us, (-open, us))) AS peak_time
+FROM _o GROUP BY 1, 2
+"""

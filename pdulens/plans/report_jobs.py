@@ -76,3 +76,11 @@ def burst_alerts(spark, data_dir):
 def burst_alerts_by_gateway(spark, data_dir):
     from pdulens.operators.alerts import burst_alerts as run
     return run(_tx(spark, data_dir), by_gateway=True)
+
+
+def gateway_status_breakdown(spark, data_dir):
+    return R.gateway_status_breakdown(_tx(spark, data_dir))
+
+
+def connection_window_occupancy(spark, data_dir):
+    return R.connection_window_occupancy(_tx(spark, data_dir))

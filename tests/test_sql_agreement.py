@@ -58,6 +58,9 @@ CASES = {
     "connection_peak_rate": (report_jobs.connection_peak_rate, reports.CONNECTION_PEAK_RATE_SQL),
     "connection_sessions": (report_jobs.connection_sessions, reports.CONNECTION_SESSIONS_SQL),
     "latency_baseline_anomalies": (report_jobs.latency_baseline_anomalies, reports.LATENCY_BASELINE_ANOMALIES_SQL),
+    "gateway_status_breakdown": (report_jobs.gateway_status_breakdown, reports.GATEWAY_STATUS_BREAKDOWN_SQL),
+    "connection_window_occupancy": (report_jobs.connection_window_occupancy,
+                                    reports.CONNECTION_WINDOW_OCCUPANCY_SQL),
     "latest_alerts": (report_jobs.latest_alerts, reports.LATEST_ALERTS_SQL),
     "alert_counts_by_day": (report_jobs.alert_counts_by_day, reports.ALERT_COUNTS_BY_DAY_SQL),
     "upsert_transactions": (table_jobs.upsert_transactions, maintenance.UPSERT_TRANSACTIONS_SQL),
