@@ -257,3 +257,36 @@ WITH _t AS (
 SELECT capture_file, packet_number, event_time, original_time FROM _l
 WHERE original_time IS NOT NULL AND epoch_us(event_time) - epoch_us(original_time) <= 1000000
 """
+
+
+def capture_gaps(packets: DataFrame, min_gap_s: float = 60.0) -> DataFrame:
+    """Silences longer than `min_gap_s` between consecutive packets of a capture file.
+
+    Packets are ordered by event_time (then packet number) within their file; a
+    rotated capture file is bounded in size, so each window partition is too.
+    Repeated copies of a packet row count once.
+    """
+    from pyspark.sql import Window
+    p = packets.select("capture_file", "packet_number", "event_time").dropDuplicates(
+        ["capture_file", "packet_number"])
+    w = Window.partitionBy("capture_file").orderBy("event_time", "packet_number")
+    return (
+        p.withColumn("gap_start", F.lag("event_time").over(w))
+        .withColumn("gap_seconds", (F.unix_micros("event_time") - F.unix_micros("gap_start")) / 1e6)
+        .filter(F.col("gap_seconds") > min_gap_s)
+        .select("capture_file", "gap_start", F.col("event_time").alias("gap_end"),
+                F.col("packet_number").alias("resume_packet_number"), "gap_seconds")
+    )
+
+
+CAPTURE_GAPS_SQL = """
+WITH _p AS (
+  SELECT DISTINCT ON (capture_file, packet_number) capture_file, packet_number, event_time FROM packets
+), _l AS (
+  SELECT *, lag(event_time) OVER (PARTITION BY capture_file ORDER BY event_time, packet_number) AS gap_start
+  FROM _p
+)
+SELECT capture_file, gap_start, event_time AS gap_end, packet_number AS resume_packet_number,
+       (epoch_us(event_time) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM _l WHERE (epoch_us(event_time) - epoch_us(gap_start)) / 1e6 > 60
+"""

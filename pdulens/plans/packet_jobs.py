@@ -135,3 +135,8 @@ def store_packet_transactions(spark: SparkSession, data_dir: str, table_path: st
     (packet_transactions(spark, data_dir).withColumn("day", utc_day("submit_time"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_path))
+
+
+def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture outages: silences over a minute between consecutive packets of a file."""
+    return decode.capture_gaps(_packets(spark, data_dir))

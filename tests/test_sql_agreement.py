@@ -21,6 +21,7 @@ CASES = {
     "packet_lookup": (packet_jobs.packet_lookup, decode.PACKET_LOOKUP_SQL),
     "packed_payloads": (packet_jobs.packed_payloads, decode.PACKED_PAYLOADS_SQL),
     "retransmitted_packets": (packet_jobs.retransmitted_packets, decode.RETRANSMITTED_PACKETS_SQL),
+    "capture_gaps": (packet_jobs.capture_gaps, decode.CAPTURE_GAPS_SQL),
     "packet_latency_per_minute": (packet_jobs.packet_latency_per_minute, pairing.PACKET_LATENCY_PER_MINUTE_SQL),
     "unanswered_requests": (packet_jobs.unanswered_requests, pairing.UNANSWERED_REQUESTS_SQL),
     "orphan_responses": (packet_jobs.orphan_responses, pairing.ORPHAN_RESPONSES_SQL),
