@@ -28,11 +28,6 @@ def uint_be(payload, offset, width) -> Column:
     return F.conv(F.hex(byte_slice(payload, offset, width)), 16, 10).cast("long")
 
 
-def uint_be_bytes(value) -> Column:
-    """A whole binary value read as one big-endian unsigned integer (NULL if empty)."""
-    v = _col(value)
-    return F.when(F.length(v) > 0, F.conv(F.hex(v), 16, 10).cast("long"))
-
 
 def latin1(payload) -> Column:
     """One character per byte, so character positions equal byte positions."""
@@ -44,13 +39,6 @@ def utf8_lenient(binary) -> Column:
     return F.regexp_replace(F.make_valid_utf8(_col(binary).cast("string")), "\ufffd", "")
 
 
-def hex_lower(binary) -> Column:
-    return F.lower(F.hex(_col(binary)))
-
-
-def word_hex(value) -> Column:
-    """8 hex digits of an unsigned 32-bit value (for building payloads)."""
-    return F.lpad(F.hex(_col(value)), 8, "0")
 
 
 # One UTF-16 code unit per 4 hex digits: a surrogate pair, a non-surrogate unit

@@ -20,6 +20,7 @@ import ipaddress
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 
 PCAP_MAGICS = {
@@ -121,42 +122,133 @@ def _frame_ip(frame: bytes):
     return version, proto, src, sport, dst, dport, bytes(payload)
 
 
-def frame_file(path: str, content: bytes) -> list[tuple]:
-    """Packet rows of one capture file (empty for non-pcap files)."""
-    if file_format(content) != "pcap":
-        return []
+def _record_index(content: bytes):
+    """Arrays (record number, microseconds, frame start, frame length) of complete records."""
+    order, unit = PCAP_MAGICS[bytes(content[:4])]
+    e = "<" if order == "little" else ">"
+    hdr = struct.Struct(e + "IIII")
+    pos, n = 24, len(content)
+    us, starts, lens = [], [], []
+    unpack = hdr.unpack_from
+    while pos + 16 <= n:
+        sec, frac, incl, _orig = unpack(content, pos)
+        end = pos + 16 + incl
+        if end > n:
+            break
+        us.append(sec * 1_000_000 + (frac // 1000 if unit == "ns" else frac))
+        starts.append(pos + 16)
+        lens.append(incl)
+        pos = end
+    return (np.arange(1, len(us) + 1, dtype=np.int64), np.array(us, dtype=np.int64),
+            np.array(starts, dtype=np.int64), np.array(lens, dtype=np.int64))
+
+
+def _u8(buf: np.ndarray, idx: np.ndarray) -> np.ndarray:
+    return buf[idx].astype(np.int64)
+
+
+def _u16(buf: np.ndarray, idx: np.ndarray) -> np.ndarray:
+    return (buf[idx].astype(np.int64) << 8) | buf[idx + 1].astype(np.int64)
+
+
+def _ipv4_text(buf: np.ndarray, at: np.ndarray) -> list[str]:
+    octets = np.stack([buf[at + i] for i in range(4)], axis=1)
+    return [f"{a}.{b}.{c}.{d}" for a, b, c, d in octets.tolist()]
+
+
+def frame_columns(path: str, content: bytes) -> dict | None:
+    """Packet columns of one capture file (None for non-pcap files or no IP packets).
+
+    Record headers are walked in order (records have no sync marker); the
+    Ethernet, VLAN, IP and TCP/UDP fields of all frames are then read with
+    array operations, and each payload is cut by its IP length.
+    """
+    if file_format(content) != "pcap" or len(content) < 24:
+        return None
     link = struct.unpack_from("<I" if PCAP_MAGICS[bytes(content[:4])][0] == "little" else ">I", content, 20)[0]
     if link != LINKTYPE_ETHERNET:
-        return []
-    rows = []
-    for idx, us, frame in _records(content):
-        if idx is None:
-            break
-        ip = _frame_ip(frame)
-        if ip is None:
-            continue
-        version, proto, src, sport, dst, dport, payload = ip
-        rows.append((path, idx, us, version, proto, src, sport, dst, dport, payload))
-    return rows
+        return None
+    num, us, fs, fl = _record_index(content)
+    if len(num) == 0:
+        return None
+    buf = np.frombuffer(content, dtype=np.uint8)
+    # Guard every read with the frame length; a short frame is not an IP packet.
+    ok = fl >= 14
+    etype = np.where(ok, _u16(buf, np.where(ok, fs + 12, 0)), -1)
+    vlan = ok & (etype == ETH_VLAN) & (fl >= 18)
+    etype = np.where(vlan, _u16(buf, np.where(vlan, fs + 16, 0)), np.where(etype == ETH_VLAN, -1, etype))
+    off = np.where(vlan, 18, 14)
+    v4 = (etype == ETH_IPV4) & (fl >= off + 20)
+    v6 = (etype == ETH_IPV6) & (fl >= off + 40)
+    ip = fs + off
+    ip_end_frame = fs + fl
+    safe4 = np.where(v4, ip, 0)
+    safe6 = np.where(v6, ip, 0)
+    ihl = (_u8(buf, safe4) & 0x0F) * 4
+    total4 = _u16(buf, safe4 + 2)
+    proto = np.where(v4, _u8(buf, safe4 + 9), np.where(v6, _u8(buf, safe6 + 6), -1))
+    plen6 = _u16(buf, safe6 + 4)
+    body = np.where(v4, ip + ihl, ip + 40)
+    ip_end = np.where(v4, np.minimum(ip + total4, ip_end_frame), np.minimum(ip + 40 + plen6, ip_end_frame))
+    blen = ip_end - body
+    tcp = (v4 | v6) & (proto == 6) & (blen >= 20)
+    udp = (v4 | v6) & (proto == 17) & (blen >= 8)
+    ports_at = np.where(tcp | udp, body, 0)
+    sport = _u16(buf, ports_at)
+    dport = _u16(buf, ports_at + 2)
+    doff = (_u8(buf, np.where(tcp, body + 12, 0)) >> 4) * 4
+    pay = np.where(tcp, body + doff, np.where(udp, body + 8, body))
+    pay = np.minimum(pay, np.maximum(ip_end, body))
 
+    keep = np.flatnonzero(v4 | v6)
+    if len(keep) == 0:
+        return None
+    k4 = v4[keep]
+    src = np.array(_ipv4_text(buf, safe4[keep] + 12), dtype=object)
+    dst = np.array(_ipv4_text(buf, safe4[keep] + 16), dtype=object)
+    for j in np.flatnonzero(~k4).tolist():
+        a = int(ip[keep[j]])
+        src[j] = str(ipaddress.IPv6Address(content[a + 8:a + 24]))
+        dst[j] = str(ipaddress.IPv6Address(content[a + 24:a + 40]))
+    has_ports = (tcp | udp)[keep]
+    starts, stops = pay[keep].tolist(), ip_end[keep].tolist()
+    return {
+        "capture_file": [path] * len(keep),
+        "packet_number": num[keep],
+        "_us": us[keep],
+        "ip_version": np.where(k4, 4, 6).astype(np.int32),
+        "ip_protocol": proto[keep].astype(np.int32),
+        "source_ip": src,
+        "source_port": pd.arrays.IntegerArray(np.where(has_ports, sport[keep], 0).astype(np.int32), ~has_ports),
+        "dest_ip": dst,
+        "dest_port": pd.arrays.IntegerArray(np.where(has_ports, dport[keep], 0).astype(np.int32), ~has_ports),
+        "payload": [content[a:b] if b > a else b"" for a, b in zip(starts, stops)],
+    }
 
-_COLS = ["capture_file", "packet_number", "_us", "ip_version", "ip_protocol", "source_ip",
-         "source_port", "dest_ip", "dest_port", "payload"]
+
+def frame_file(path: str, content: bytes) -> list[tuple]:
+    """Packet rows of one capture file (empty for non-pcap files), as plain tuples."""
+    cols = frame_columns(path, content)
+    if cols is None:
+        return []
+    out = []
+    for i in range(len(cols["capture_file"])):
+        sp, dp = cols["source_port"][i], cols["dest_port"][i]
+        out.append((path, int(cols["packet_number"][i]), int(cols["_us"][i]), int(cols["ip_version"][i]),
+                    int(cols["ip_protocol"][i]), cols["source_ip"][i], None if sp is pd.NA else int(sp),
+                    cols["dest_ip"][i], None if dp is pd.NA else int(dp), cols["payload"][i]))
+    return out
 
 
 def frame_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """mapInPandas body: (path, content) rows to packet rows."""
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows = frame_file(path, bytes(content) if content is not None else b"")
-            if not rows:
+            cols = frame_columns(path, bytes(content) if content is not None else b"")
+            if cols is None:
                 continue
-            out = pd.DataFrame(rows, columns=_COLS)
+            out = pd.DataFrame(cols)
             out["event_time"] = pd.to_datetime(out["_us"], unit="us", utc=True)
-            for c in ("source_port", "dest_port"):
-                out[c] = out[c].astype("Int32")
-            out["ip_version"] = out["ip_version"].astype("int32")
-            out["ip_protocol"] = out["ip_protocol"].astype("int32")
             yield out[["capture_file", "packet_number", "event_time", "ip_version", "ip_protocol",
                        "source_ip", "source_port", "dest_ip", "dest_port", "payload"]]
 

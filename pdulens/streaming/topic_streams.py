@@ -189,7 +189,9 @@ def _group_state_fn(gap_ms: float, horizon_ms: float):
     Each call handles every sequence number of one bucket that got events in the
     micro-batch, vectorised, and emits all current groups of those sequence
     numbers.  Events of groups that ended more than `horizon_ms` before the
-    newest event are dropped from state; their groups were already emitted.
+    broker-time watermark are dropped from state (their groups were already
+    emitted); the watermark, unlike the newest event time, cannot be moved by one
+    record with a far-off timestamp.
     """
     import pandas as pd
 
@@ -203,10 +205,10 @@ def _group_state_fn(gap_ms: float, horizon_ms: float):
         times = np.array(old_t + batch["ms"].astype(float).tolist(), dtype=np.float64)
         seqs, times, gid, g_seq, g_first, g_last = _bucket_groups(seqs, times, gap_ms)
         touched = np.isin(g_seq, batch["sequence_number"].unique())
-        newest = float(times.max())
-        keep = g_last[gid] >= newest - horizon_ms
+        watermark = state.getCurrentWatermarkMs()
+        keep = g_last[gid] >= watermark - horizon_ms
         state.update((seqs[keep].tolist(), times[keep].tolist()))
-        state.setTimeoutTimestamp(max(int(newest + horizon_ms), state.getCurrentWatermarkMs() + 1))
+        state.setTimeoutTimestamp(watermark + int(horizon_ms) + 1)
         yield pd.DataFrame({"sequence_number": g_seq[touched], "first_ms": g_first[touched],
                             "last_ms": g_last[touched]})
 

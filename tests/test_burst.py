@@ -4,7 +4,6 @@ import datetime
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from pdulens.operators.alerts import burst_fires
 

@@ -2,7 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from pdulens import schemas as S
 from pdulens.operators import maintenance as M
