@@ -326,19 +326,29 @@ def run_burst_alerts(records: DataFrame, work: str, checkpoint: str, settle: str
     """
     spark = records.sparkSession
     publish_options = publish_options or {}
+    settle_us = _interval_us(spark, settle)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{work}/slow/batch_id={batch_id}"
-        with_chunks(batch, "alert_time").drop("_t").write.mode("overwrite").partitionBy("_chunk").parquet(path)
+        # Clustered by chunk first: one file per chunk and batch, not one per task and chunk.
+        (with_chunks(batch, "alert_time").drop("_t").repartition("_chunk")
+         .write.mode("overwrite").partitionBy("_chunk").parquet(path))
         written = spark.read.schema(T.StructType(SLOW_SCHEMA.fields + _CHUNK_IDS.fields)).parquet(path)
         touched = [r[0] for r in written.select("_chunk").distinct().collect()]
-        _advance(spark, work, touched, settle, publish_format, publish_options)
+        # With no new slow record nothing can change or newly settle.
+        if touched:
+            _advance(spark, work, touched, settle_us, publish_format, publish_options)
 
     w = slow_transaction_records(records).writeStream.foreachBatch(write)
     return run_until_caught_up(w, checkpoint)
 
 
-def _advance(spark, work, touched, settle, publish_format, publish_options, final: bool = False):
+def _interval_us(spark: SparkSession, interval: str) -> int:
+    return spark.range(1).select(
+        F.expr(f"unix_micros(TIMESTAMP '1970-01-01 00:00:00' + INTERVAL {interval})")).first()[0]
+
+
+def _advance(spark, work, touched, settle_us, publish_format, publish_options, final: bool = False):
     slow_schema = T.StructType(SLOW_SCHEMA.fields + [T.StructField("batch_id", T.LongType())] + _CHUNK_IDS.fields)
     slow_all = read_parquet_or_empty(spark, f"{work}/slow", slow_schema)
     redo = sorted(set(touched) | {c + 1 for c in touched})
@@ -354,27 +364,28 @@ def _advance(spark, work, touched, settle, publish_format, publish_options, fina
         + [T.StructField(f"_x{i}", T.IntegerType()) for i in range(5)] + _CHUNK_IDS.fields)
     sim_all = read_parquet_or_empty(spark, f"{work}/sim", sim_schema)
     if redo:
-        summary = chunk_summaries(sim_all.filter(F.col("_chunk").isin(redo)))
+        # One row per chunk: its exit states and its newest record time.
+        summary = sim_all.filter(F.col("_chunk").isin(redo)).groupBy("_chunk").agg(
+            *[F.first(f"_x{i}").alias(f"_x{i}") for i in range(5)], F.max("_t").alias("_tmax"))
         (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_chunk").parquet(f"{work}/summary"))
-    summary_schema = T.StructType([T.StructField(f"_x{i}", T.IntegerType()) for i in range(5)] + _CHUNK_IDS.fields)
+    summary_schema = T.StructType([T.StructField(f"_x{i}", T.IntegerType()) for i in range(5)]
+                                  + [T.StructField("_tmax", T.LongType())] + _CHUNK_IDS.fields)
     summaries = read_parquet_or_empty(spark, f"{work}/summary", summary_schema)
 
     # Chunks whose end lies `settle` before the newest slow record are final.
-    newest = slow_all.agg(F.max("alert_time")).first()[0]
-    if newest is None:
+    chunk_rows = summaries.select("_chunk", "_tmax").collect()
+    if not chunk_rows:
         return
-    newest_us, settle_us = spark.range(1).select(
-        F.unix_micros(F.lit(newest)),
-        F.expr(f"unix_micros(TIMESTAMP '1970-01-01 00:00:00' + INTERVAL {settle})")).first()
+    newest_us = max(r[1] for r in chunk_rows)
     last_settled = (newest_us - settle_us) // CHUNK_US - 1
     done = [r[0] for r in read_parquet_or_empty(spark, f"{work}/final", _CHUNK_IDS).collect()]
-    chunks = [r[0] for r in summaries.select("_chunk").collect()]
+    chunks = [r[0] for r in chunk_rows]
     settled = [c for c in chunks if final or c <= last_settled]
     candidates = sorted(c for c in settled if c not in done or c in redo)
     if not candidates:
         return
-    fired = select_fires(sim_all.filter(F.col("_chunk").isin(candidates)), chunk_entries(summaries))
+    fired = select_fires(sim_all.filter(F.col("_chunk").isin(candidates)), chunk_entries(summaries.drop("_tmax")))
     alerts = _alert_columns(fired)
     emitted = read_parquet_or_empty(spark, f"{work}/alerts", ALERT_SCHEMA)
     new = alerts.join(emitted.select("partition", "offset"), ["partition", "offset"], "left_anti")
@@ -394,4 +405,4 @@ def _advance(spark, work, touched, settle, publish_format, publish_options, fina
 def flush_burst_alerts(spark: SparkSession, work: str, publish_format: str = "parquet",
                        publish_options: dict | None = None) -> None:
     """Emits the alerts of every chunk not yet emitted (end of a finite stream)."""
-    _advance(spark, work, [], "0 seconds", publish_format, publish_options or {}, final=True)
+    _advance(spark, work, [], 0, publish_format, publish_options or {}, final=True)
