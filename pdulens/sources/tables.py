@@ -45,3 +45,22 @@ def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def binary_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Raw files of a folder as (path, modificationTime, length, content)."""
     return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+
+
+TABLES = ("packets", "capture_files", "topic_messages", "transaction_rows", "transaction_writes", "alert_rows")
+
+
+def register_views(spark: SparkSession, data_dir: str, names=TABLES) -> None:
+    """Registers each stored table as a temporary view under its own name."""
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, data_dir: str, text: str, args: dict | None = None) -> DataFrame:
+    """Runs SQL over the stored tables with named, bound parameters (``:name`` markers).
+
+    Parameters are bound by Spark, never spliced into the text, so values such as
+    addresses or thresholds cannot change the statement.
+    """
+    register_views(spark, data_dir)
+    return spark.sql(text, args=args or {})
