@@ -149,20 +149,28 @@ def packet_lookup(packets: DataFrame, capture_file: str | None, packet_number: i
 def retransmitted_packets(packets: DataFrame, max_gap_us: int = 1_000_000) -> DataFrame:
     """TCP packets repeating an earlier packet's payload on the same connection within a second.
 
-    Rows are partitioned by (connection, payload bytes), so only packets that
-    could be copies of each other meet; `lag` then finds the nearest earlier
-    copy.  Identical repeated rows (same capture_file and packet_number) count
-    once.
+    Rows are partitioned by (connection, payload bytes, time slot of `max_gap_us`),
+    so only packets that could be copies of each other meet and even a payload
+    repeated all day on one connection spreads over many tasks.  Within a slot
+    `lag` finds the nearest earlier copy; the first row of a slot looks at the last
+    row of the previous slot, the only other slot close enough, through a
+    per-slot summary.  Identical repeated rows (same capture_file and
+    packet_number) count once.
     """
     from pyspark.sql import Window
     conn = ["source_ip", "source_port", "dest_ip", "dest_port", "payload"]
     tcp = (packets.filter((F.col("ip_protocol") == 6) & (F.length("payload") > 0))
            .select("capture_file", "packet_number", "event_time", *conn)
-           .dropDuplicates(["capture_file", "packet_number"]))
-    w = Window.partitionBy(*conn).orderBy("event_time", "capture_file", "packet_number")
-    prev = F.lag("event_time").over(w)
+           .dropDuplicates(["capture_file", "packet_number"])
+           .withColumn("_slot", F.floor(F.unix_micros("event_time") / max_gap_us)))
+    w = Window.partitionBy(*conn, "_slot").orderBy("event_time", "capture_file", "packet_number")
+    tcp = tcp.withColumn("_prev", F.lag("event_time").over(w))
+    last = (tcp.groupBy(*conn, "_slot").agg(F.max("event_time").alias("_slot_last"))
+            .withColumn("_slot", F.col("_slot") + 1))
+    j = tcp.join(last, [*conn, "_slot"], "left")
+    original = F.coalesce(F.col("_prev"), F.col("_slot_last"))
     return (
-        tcp.withColumn("original_time", prev)
+        j.withColumn("original_time", original)
         .filter(F.col("original_time").isNotNull()
                 & (F.unix_micros("event_time") - F.unix_micros("original_time") <= max_gap_us))
         .select("capture_file", "packet_number", "event_time", "original_time")

@@ -41,8 +41,10 @@ def exact_percentiles(df: DataFrame, col: str, ps, names, bucket_width: float =
     need = need.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n")))
     ranks = need.select("_i", "_h", "_lo", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_r")).distinct()
 
+    # The bucket table is small in practice; adaptive execution broadcasts it
+    # when its measured size allows, and shuffles otherwise.
     located = ranks.join(
-        F.broadcast(buckets.select("_b", "_c", "_cum")),
+        buckets.select("_b", "_c", "_cum"),
         (F.col("_r") > F.col("_cum") - F.col("_c")) & (F.col("_r") <= F.col("_cum")),
     ).select("_i", "_h", "_lo", "_r", "_b", (F.col("_cum") - F.col("_c")).alias("_before"))
     # At most 2 * len(ps) buckets are needed: a fixed-size broadcast.
