@@ -34,15 +34,8 @@ REPEAT_WINDOW_US = 60_000_000
 
 
 
-def pairing_events(pdus: DataFrame, repeat_window_us: int = REPEAT_WINDOW_US) -> DataFrame:
-    """Requests and responses under the request key, each tagged with its request's start.
-
-    Input: decoded PDUs, optionally with source_addr / destination_addr on
-    request rows.  Output columns: the six key columns (request orientation),
-    `is_req`, `t` (event_time), `req_start` (NULL for a response that answers no
-    earlier request), `new_req`, plus the original PDU columns prefixed ``pdu_``
-    for responses, and the request addresses.
-    """
+def _keyed_events(pdus: DataFrame) -> DataFrame:
+    """Requests and responses under the request key (responses re-keyed), with sort helpers."""
     has_addr = "source_addr" in pdus.columns
     is_req = F.col("message_type").isin(*S.REQUEST_TYPES)
     addr_cols = [F.col("source_addr"), F.col("destination_addr")] if has_addr else [
@@ -62,12 +55,18 @@ def pairing_events(pdus: DataFrame, repeat_window_us: int = REPEAT_WINDOW_US) ->
         "capture_file", "packet_number", "event_time", "source_ip", "source_port", "dest_ip",
         "dest_port", "command_id", "command_status", "sequence_number", "message_type",
     )
-    kcols = ["k_" + c for c in KEY]
     # Requests sort before responses at the same instant: "at or before" matches.
     # The order columns are plain columns, so both window passes share one sort.
-    ev = ev.withColumn("_kind", F.when(F.col("is_req"), 0).otherwise(1))
-    order = [F.col("t"), F.col("_kind"), F.col("capture_file"), F.col("packet_number")]
-    w = Window.partitionBy(*kcols).orderBy(*order)
+    return ev.withColumn("_kind", F.when(F.col("is_req"), 0).otherwise(1))
+
+
+_ORDER = ["t", "_kind", "capture_file", "packet_number"]
+KCOLS = ["k_" + c for c in KEY]
+
+
+def _mark_by_key(ev: DataFrame, repeat_window_us: int) -> DataFrame:
+    """One window partition per key: the plan for ordinary keys (one shuffle)."""
+    w = Window.partitionBy(*KCOLS).orderBy(*_ORDER)
     prev_req = F.last(F.when(F.col("is_req"), micros("t")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1))
     ev = ev.withColumn("_prev_req_us", prev_req)
@@ -84,6 +83,95 @@ def pairing_events(pdus: DataFrame, repeat_window_us: int = REPEAT_WINDOW_US) ->
     return ev.drop("_prev_req_us", "_kind")
 
 
+def _mark_by_key_and_hour(ev: DataFrame, repeat_window_us: int, bucket_us: int) -> DataFrame:
+    """Window partitions per (key, time bucket), for keys too big for one task.
+
+    The two running values a bucket needs from earlier buckets — the last
+    request time and the last request start — come from per-(key, bucket)
+    summaries, carried forward with a window over the key's buckets (one row
+    per bucket).
+    """
+    kb = KCOLS + ["_bucket"]
+    ev = ev.withColumn("_tus", micros("t")).withColumn("_bucket", F.floor(F.col("_tus") / bucket_us))
+    wk = Window.partitionBy(*KCOLS).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    wb = Window.partitionBy(*kb).orderBy(*_ORDER)
+
+    last_req = ev.groupBy(*kb).agg(F.max(F.when(F.col("is_req"), F.col("_tus"))).alias("_b_req"))
+    last_req = last_req.withColumn("_carry_req", F.last("_b_req", ignorenulls=True).over(wk))
+    ev = ev.join(last_req.select(*kb, "_carry_req"), kb)
+    prev = F.coalesce(
+        F.last(F.when(F.col("is_req"), F.col("_tus")), ignorenulls=True).over(
+            wb.rowsBetween(Window.unboundedPreceding, -1)),
+        F.col("_carry_req"))
+    ev = ev.withColumn("new_req", F.col("is_req") & (prev.isNull() | (F.col("_tus") - prev >= repeat_window_us)))
+
+    starts = ev.groupBy(*kb).agg(F.max(F.when(F.col("new_req"), F.col("_tus"))).alias("_b_start"))
+    starts = starts.withColumn("_carry_start", F.last("_b_start", ignorenulls=True).over(wk))
+    ev = ev.join(starts.select(*kb, "_carry_start"), kb)
+    in_bucket = F.last(F.when(F.col("new_req"), F.col("_tus")), ignorenulls=True).over(
+        wb.rowsBetween(Window.unboundedPreceding, 0))
+    ev = ev.withColumn("req_start", F.timestamp_micros(F.coalesce(in_bucket, F.col("_carry_start"))))
+    return ev.drop("_tus", "_bucket", "_carry_req", "_carry_start", "_kind")
+
+
+def hot_keys(ev: DataFrame, sample_fraction: float = 0.001, min_sampled: int = 1000,
+             max_keys: int = 10_000) -> DataFrame:
+    """Keys holding a large share of the rows, found on a sample (at most `max_keys` of them).
+
+    The list only decides which plan a key takes; a missed hot key is still
+    paired correctly, just in one task.
+    """
+    counts = ev.sample(False, sample_fraction, seed=17).groupBy(*KCOLS).count()
+    return counts.filter(F.col("count") >= min_sampled).orderBy(F.desc("count")).limit(max_keys).select(*KCOLS)
+
+
+def pairing_parts(pdus: DataFrame, repeat_window_us: int = REPEAT_WINDOW_US,
+                  sample_fraction: float = 0.001, min_sampled: int = 1000,
+                  bucket_us: int = 3_600_000_000) -> list[DataFrame]:
+    """Paired events split by key into [ordinary keys, hot keys] (just [ordinary keys] when no key
+    is hot), each part holding complete keys.
+
+    Every row is tagged with `new_req` and `req_start` (the start of the latest
+    request at or before it; NULL for a response that answers no earlier
+    request).  Ordinary keys are hash-partitioned once and windowed per key;
+    hot keys are windowed per (key, hour).  Per-key results of the two parts are
+    simply unioned by the consumers.
+    """
+    ev = _keyed_events(pdus)
+    hot = hot_keys(ev, sample_fraction, min_sampled)
+    # The hot-key list has at most a fixed number of rows: it is read once while
+    # planning, and with no hot key the plan is the single-shuffle one.
+    found = hot.collect()
+    if not found:
+        return [_mark_by_key(ev, repeat_window_us)]
+    hot = ev.sparkSession.createDataFrame(found, hot.schema).withColumn("_hot", F.lit(True))
+    tagged = ev.join(F.broadcast(hot), KCOLS, "left")
+    ordinary = _mark_by_key(tagged.filter(F.col("_hot").isNull()).drop("_hot"), repeat_window_us)
+    busy = _mark_by_key_and_hour(tagged.filter(F.col("_hot").isNotNull()).drop("_hot"), repeat_window_us,
+                                 bucket_us)
+    return [ordinary, busy]
+
+
+def pairing_events(pdus: DataFrame, repeat_window_us: int = REPEAT_WINDOW_US, **kwargs) -> DataFrame:
+    """All paired events as one DataFrame (see `pairing_parts`)."""
+    parts = pairing_parts(pdus, repeat_window_us, **kwargs)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _per_part(fn, ev):
+    """Applies a per-key operator to each part of the paired events and unions the results."""
+    if isinstance(ev, (list, tuple)):
+        out = None
+        for part in ev:
+            r = fn(part)
+            out = r if out is None else out.unionByName(r)
+        return out
+    return fn(ev)
+
+
 def _request_groups(ev: DataFrame) -> DataFrame:
     """One row per collapsed request with its winning (latest) response."""
     kcols = ["k_" + c for c in KEY]
@@ -105,7 +193,12 @@ def _request_groups(ev: DataFrame) -> DataFrame:
     )
 
 
-def transactions_from_events(ev: DataFrame) -> DataFrame:
+def transactions_from_events(ev) -> DataFrame:
+    """One row per (collapsed) request with its winning response; `ev` may be a list of parts."""
+    return _per_part(_transactions_of, ev)
+
+
+def _transactions_of(ev: DataFrame) -> DataFrame:
     g = _request_groups(ev)
     return g.select(
         F.col("k_sequence_number").alias("sequence_number"),
@@ -125,7 +218,7 @@ def transactions_from_events(ev: DataFrame) -> DataFrame:
 
 def packet_transactions(pdus_with_addresses: DataFrame) -> DataFrame:
     """The transaction table built from decoded PDUs: one row per (collapsed) request."""
-    return transactions_from_events(pairing_events(pdus_with_addresses))
+    return transactions_from_events(pairing_parts(pdus_with_addresses))
 
 
 def unanswered_requests(transactions: DataFrame, packets: DataFrame, wait_ms: int = 60_000) -> DataFrame:
@@ -144,13 +237,17 @@ def unanswered_requests(transactions: DataFrame, packets: DataFrame, wait_ms: in
     )
 
 
-def orphan_responses(ev: DataFrame) -> DataFrame:
+def orphan_responses(ev) -> DataFrame:
     """Response rows with no request of their key at or before them."""
-    return ev.filter(~F.col("is_req") & F.col("req_start").isNull()).select(*S.PDU_COLUMNS)
+    return _per_part(lambda e: e.filter(~F.col("is_req") & F.col("req_start").isNull()).select(*S.PDU_COLUMNS), ev)
 
 
-def duplicate_responses(ev: DataFrame) -> DataFrame:
+def duplicate_responses(ev) -> DataFrame:
     """Requests answered by at least two distinct response packets."""
+    return _per_part(_duplicates_of, ev)
+
+
+def _duplicates_of(ev: DataFrame) -> DataFrame:
     kcols = ["k_" + c for c in KEY]
     resp = ev.filter(~F.col("is_req") & F.col("req_start").isNotNull())
     g = resp.groupBy(*kcols, "req_start").agg(
@@ -166,8 +263,12 @@ def duplicate_responses(ev: DataFrame) -> DataFrame:
     )
 
 
-def sequence_reuse(ev: DataFrame) -> DataFrame:
+def sequence_reuse(ev) -> DataFrame:
     """Connection/type/sequence numbers used for more than one (collapsed) request."""
+    return _per_part(_reuse_of, ev)
+
+
+def _reuse_of(ev: DataFrame) -> DataFrame:
     kcols = ["k_" + c for c in KEY]
     return (
         ev.filter(F.col("new_req"))

@@ -77,9 +77,9 @@ def multipart_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
     return bodies.multipart_reassembly(decode.decoded_pdus(_packets(spark, data_dir), keep_payload=True))
 
 
-def _pairing_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pairing_events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     pdus = decode.decoded_pdus(_packets(spark, data_dir), keep_payload=True)
-    return pairing.pairing_events(bodies.request_addresses(pdus))
+    return pairing.pairing_parts(bodies.request_addresses(pdus))
 
 
 def packet_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

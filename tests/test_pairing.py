@@ -97,3 +97,36 @@ def test_correlate_ignores_connections(spark):
 def test_sequence_span_single_event(spark):
     df = _capture(spark, [(SUB.format(seq=5), 1000, REQ_END)])
     assert pairing.sequence_span(decode.decoded_pdus(df)).collect()[0].span_ms == 0.0
+
+
+def _all_hot(pdus, bucket_us):
+    return pairing.pairing_parts(pdus, sample_fraction=1.0, min_sampled=1, bucket_us=bucket_us)
+
+
+def test_busy_key_plan_matches_on_boundaries(spark):
+    # 20 s buckets put the retransmission, the reuse and the response in different buckets.
+    df = _capture(spark, [(SUB.format(seq=1), 0, REQ_END),
+                          (SUB.format(seq=1), 30_000, REQ_END),
+                          (SUB_RESP.format(st=0, seq=1), 30_500, RESP_END),
+                          (SUB.format(seq=1), 200_000, REQ_END),
+                          (SUB_RESP.format(st=20, seq=1), 200_100, RESP_END),
+                          (SUB_RESP.format(st=8, seq=1), 250_000, RESP_END),
+                          (SUB_RESP.format(st=0, seq=2), 10, RESP_END)])
+    pdus = bodies.request_addresses(decode.decoded_pdus(df, keep_payload=True))
+    parts = _all_hot(pdus, 20_000_000)
+    assert len(parts) == 2 and parts[0].count() == 0
+    got = sorted(map(tuple, pairing.transactions_from_events(parts).collect()), key=repr)
+    want = sorted(map(tuple, pairing.packet_transactions(pdus).collect()), key=repr)
+    assert got == want
+    assert pairing.orphan_responses(parts).count() == 1
+
+
+def test_busy_key_plan_matches_on_sample_data(spark, sf001):
+    from pdulens.sources import tables
+    pdus = bodies.request_addresses(decode.decoded_pdus(tables.packets(spark, sf001), keep_payload=True))
+    parts = _all_hot(pdus, 600_000_000)
+    for fn in (pairing.transactions_from_events, pairing.orphan_responses, pairing.duplicate_responses,
+               pairing.sequence_reuse):
+        got = sorted(map(tuple, fn(parts).collect()), key=repr)
+        want = sorted(map(tuple, fn(pairing.pairing_parts(pdus)).collect()), key=repr)
+        assert got == want, fn.__name__
