@@ -201,9 +201,18 @@ def latency_view(tx: DataFrame) -> DataFrame:
 
 
 def latency_with_transaction(tx: DataFrame) -> DataFrame:
+    """Each transaction with its latency record; one output row per transaction row.
+
+    The latency side is first reduced to one record per sequence number (the
+    lowest row_id), so a repeated sequence number can never multiply rows.
+    """
     t = tx.filter(F.col("sequence_number").isNotNull()).select(
         "row_id", "sequence_number", "message_type", "command_status")
-    lv = latency_view(tx).withColumnRenamed("submit_time", "latency_submit_time")
+    lv = (tx.filter(F.col("sequence_number").isNotNull() & F.col("latency_ms").isNotNull())
+          .groupBy("sequence_number")
+          .agg(F.min_by(F.struct("latency_ms", F.col("submit_time").alias("latency_submit_time")),
+                        "row_id").alias("_l"))
+          .select("sequence_number", "_l.*"))
     return t.join(lv, "sequence_number", "left").select(
         "row_id", "sequence_number", "message_type", "command_status", "latency_ms",
         "latency_submit_time")
@@ -472,11 +481,12 @@ WHERE sequence_number = (SELECT min(sequence_number) FROM transaction_rows)
 """
 
 LATENCY_WITH_TRANSACTION_SQL = """
-SELECT t.row_id, t.sequence_number, t.message_type, t.command_status, l.latency_ms,
-       l.submit_time AS latency_submit_time
+SELECT t.row_id, t.sequence_number, t.message_type, t.command_status, l.v.latency_ms AS latency_ms,
+       l.v.submit_time AS latency_submit_time
 FROM transaction_rows t
-LEFT JOIN (SELECT sequence_number, latency_ms, submit_time FROM transaction_rows
-           WHERE sequence_number IS NOT NULL AND latency_ms IS NOT NULL) l USING (sequence_number)
+LEFT JOIN (SELECT sequence_number, arg_min({'latency_ms': latency_ms, 'submit_time': submit_time}, row_id) AS v
+           FROM transaction_rows WHERE sequence_number IS NOT NULL AND latency_ms IS NOT NULL
+           GROUP BY 1) l USING (sequence_number)
 WHERE t.sequence_number IS NOT NULL
 """
 
