@@ -9,6 +9,8 @@ the broker append time so the dedup state stays bounded.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,7 +232,8 @@ def sequence_groups(events: DataFrame, gap_ms: float = 60_000.0,
         _group_state_fn(gap_ms, horizon_ms), out_schema, state_schema, "update", "EventTimeTimeout")
 
 
-def run_sequence_latency(records: DataFrame, log_path: str, checkpoint: str, console: bool = False):
+def run_sequence_latency(records: DataFrame, log_path: str, checkpoint: str, console: bool = False,
+                         console_rows: int = 20):
     """Logs every updated group per batch id; `current_groups` reads the latest groups."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -238,7 +241,10 @@ def run_sequence_latency(records: DataFrame, log_path: str, checkpoint: str, con
                             "first_ms", "last_ms")
         rows.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
         if console:
-            batch.select("sequence_number", (F.col("last_ms") - F.col("first_ms")).alias("latency")).show()
+            # A short sample of the batch on the console (standard error), as an operator's tail.
+            sample = batch.select("sequence_number", (F.col("last_ms") - F.col("first_ms")).alias("latency"))
+            lines = [f"{r.sequence_number}\t{r.latency:.3f}" for r in sample.limit(console_rows).collect()]
+            print(f"batch {batch_id}: sequence_number\tlatency_ms\n" + "\n".join(lines), file=sys.stderr)
 
     w = sequence_groups(sequence_events(records)).writeStream.outputMode("update").foreachBatch(write)
     return run_until_caught_up(w, checkpoint)
