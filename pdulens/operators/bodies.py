@@ -240,3 +240,27 @@ def multipart_reassembly(pdus_with_payload: DataFrame) -> DataFrame:
         *keys, total.cast("int").alias("total_segments"), "segments_seen", "first_time", "last_time",
         "complete", F.when(F.col("complete"), text).alias("text"),
     )
+
+
+SEGMENT_TAGS = ("020C", "020E", "020F")
+UDH_INDICATOR = 0x40
+
+
+def message_text_stats(pdus_with_payload: DataFrame) -> DataFrame:
+    """Per UTC day and source address of submitted messages: count, segmented count, text sizes.
+
+    A message counts as segmented when it carries a segment option (tags 0x020C,
+    0x020E or 0x020F) or sets the user-data-header bit (0x40) of esm_class.
+    """
+    b = with_tlv_items(with_bodies(pdus_with_payload.filter(F.col("message_type") == "Submit_SM")))
+    segmented = F.exists("_items", lambda e: e["tag"].isin(*SEGMENT_TAGS)) | (
+        (F.col("esm_class").bitwiseAND(UDH_INDICATOR)) != 0)
+    return (
+        b.select(F.to_date("event_time").alias("day"), "source_addr", segmented.alias("_seg"),
+                 F.length("_text").alias("_len"))
+        .groupBy("day", "source_addr")
+        .agg(F.count(F.lit(1)).alias("message_count"),
+             F.count(F.when(F.col("_seg"), 1)).alias("segmented_count"),
+             F.avg("_len").alias("avg_text_bytes"),
+             F.max("_len").cast("int").alias("max_text_bytes"))
+    )

@@ -140,3 +140,8 @@ def store_packet_transactions(spark: SparkSession, data_dir: str, table_path: st
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture outages: silences over a minute between consecutive packets of a file."""
     return decode.capture_gaps(_packets(spark, data_dir))
+
+
+def message_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and sender: submitted messages, how many are segmented, and text sizes."""
+    return bodies.message_text_stats(decode.decoded_pdus(_packets(spark, data_dir), keep_payload=True))

@@ -119,3 +119,14 @@ def test_multipart_utf16_surrogate_pair(spark):
     payloads = [_segment(8, 1, 1, "D83DDE00", coding="08")]
     r = bodies.multipart_reassembly(_pdus(spark, payloads)).collect()[0]
     assert r.text == "\U0001F600"
+
+
+def test_message_text_stats(spark):
+    plain = BODY
+    udh = BODY.replace("000000000000000000 02 6869", "400000000000000000 02 6869")
+    payloads = [plain, udh, _segment(7, 2, 1, "6869"), BODY[:-4]]
+    rows = bodies.message_text_stats(_pdus(spark, payloads)).collect()
+    by_src = {r.source_addr: r for r in rows}
+    assert by_src["111"].message_count == 2 and by_src["111"].segmented_count == 1
+    assert by_src["AA"].message_count == 1 and by_src["AA"].segmented_count == 1
+    assert by_src["111"].avg_text_bytes == 2.0 and by_src["111"].max_text_bytes == 2
