@@ -40,9 +40,51 @@ def get_session(master: str | None = None, app_name: str = "pdulens", **conf) ->
 
 
 def apply_settings(spark: SparkSession) -> None:
-    """Pin the runtime settings every operator assumes (UTC, dynamic overwrite)."""
+    """Pin the runtime settings every operator assumes (UTC, dynamic overwrite) and make sure
+    the executors can import this package (its pandas steps are unpickled there)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    ensure_executor_imports(spark)
+
+
+_CHECKED_CONTEXTS: set = set()
+
+
+def ensure_executor_imports(spark: SparkSession) -> None:
+    """Ships the package to the executors with `addPyFile` when they cannot import it.
+
+    Where the package is installed on the executors (the usual deployment) this
+    costs one one-task check per Spark context and ships nothing.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _CHECKED_CONTEXTS:
+        return
+    _CHECKED_CONTEXTS.add(key)
+    # A lambda is shipped by value, so the check itself needs nothing from this package.
+    probe = sc.parallelize([0], 1).map(lambda _: __import__("importlib.util").util.find_spec("pdulens") is not None)
+    try:
+        if probe.first():
+            return
+    except Exception:
+        pass
+    import os
+    import zipfile
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    root = _shared_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root:
+        local_root = tempfile.gettempdir()
+    out_dir = os.path.join(local_root, "pdulens", "pyfiles", uuid.uuid4().hex)
+    os.makedirs(out_dir, exist_ok=True)
+    archive = os.path.join(out_dir, "pdulens.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
 
 
 def shared_root(spark: SparkSession) -> str:
