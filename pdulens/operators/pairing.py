@@ -135,9 +135,13 @@ def pairing_parts(pdus: DataFrame, repeat_window_us: int = REPEAT_WINDOW_US,
     request at or before it; NULL for a response that answers no earlier
     request).  Ordinary keys are hash-partitioned once and windowed per key;
     hot keys are windowed per (key, hour).  Per-key results of the two parts are
-    simply unioned by the consumers.
+    simply unioned by the consumers.  Detection reads the input once more (on a
+    sample); `sample_fraction=0` turns it off.
     """
     ev = _keyed_events(pdus)
+    if sample_fraction <= 0:
+        # Detection off (input known to have no hot key): always the single-shuffle plan.
+        return [_mark_by_key(ev, repeat_window_us)]
     hot = hot_keys(ev, sample_fraction, min_sampled)
     # The hot-key list has at most a fixed number of rows: it is read once while
     # planning, and with no hot key the plan is the single-shuffle one.
