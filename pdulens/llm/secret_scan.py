@@ -33,6 +33,8 @@ def _strings(item) -> set[str] | None:
     kind, value = item
     if kind is sre.LITERAL:
         return {chr(value).lower()}
+    if kind is sre.IN and len(value) <= 8 and all(k is sre.LITERAL for k, _ in value):
+        return {chr(v).lower() for _, v in value}
     if kind is sre.SUBPATTERN:
         return _joined(value[3])
     if kind is sre.BRANCH:
