@@ -7,6 +7,7 @@ cheapest sequence with room for it, so sequences cost about the same.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import re
 import zlib
@@ -47,15 +48,18 @@ class WordTokenizer:
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         """Adds words with these sorted new hashes."""
         model = self.tokenizer.model.tokenize
-        split = [PLAIN.fullmatch(w) for w in words]
-        others = iter(self.tokenizer.encode_batch_fast([w for w, m in zip(words, split, strict=True) if not m],
-                                                       add_special_tokens=False))
-        found = [[t.id for part in m.groups() if part for t in model(part.lower())] if m else next(others).ids for m in split]
-        size = np.fromiter(map(len, found), np.int64, len(found))
+        size, found = np.zeros(len(words), np.int64), []
+        for k in range(0, len(words), 10_000):
+            split = [PLAIN.fullmatch(w) for w in words[k:k + 10_000]]
+            others = iter(self.tokenizer.encode_batch_fast([w for w, m in zip(words[k:], split, strict=False) if not m],
+                                                           add_special_tokens=False))
+            ids = [[t.id for part in m.groups() if part for t in model(part.lower())] if m else next(others).ids for m in split]
+            size[k:k + len(ids)] = list(map(len, ids))
+            found.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
         at = np.searchsorted(self.index.keys, keys)
         self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(size) - size)
         self.size = np.insert(self.size, at, size)
-        self.ids = np.append(self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(size.sum())))
+        self.ids = np.concatenate([self.ids, *found])
         self.index = HashIndex(np.insert(self.index.keys, at, keys))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -78,6 +82,12 @@ class WordTokenizer:
         return np.split(ids, np.concatenate([[0], after])[words.bounds[1:-1]])
 
 
+@functools.lru_cache(1)
+def _encoder(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps the words it knows from task to task."""
+    return WordTokenizer(path)
+
+
 def place(sizes: np.ndarray, capacity: int, linear: float, quadratic: float) -> list[tuple[int, int, int, int, int]]:
     """Places documents of these sizes: (document, start, length, sequence, offset) of each piece.
 
@@ -116,7 +126,7 @@ def place(sizes: np.ndarray, capacity: int, linear: float, quadratic: float) ->
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048,
-                   linear: float = 1.0, quadratic: float = 1 / 2048, chunk_tokens: int = 4 << 20) -> DataFrame:
+                   linear: float = 1.0, quadratic: float = 1 / 2048, chunk_tokens: int = 2 << 20) -> DataFrame:
     """Packs (doc_id, text) into sequences of at most `capacity` tokens; one row per piece.
 
     A document's tokens are its ids by the tokenizer file and then end_id; a null text
@@ -146,12 +156,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
             int(sequence.max()) + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(SparkFiles.get(name))
+        encoder = _encoder(SparkFiles.get(name))
         end = np.array([end_id], np.uint32)
         base = TaskContext.get().partitionId() << 40
         ids, tokens, held = [], [], 0
         parts = ((b["doc_id"][first:last], data, offsets) for b in batches
-                 for first, last, data, offsets in text_groups(b["text"], 8 << 20))
+                 for first, last, data, offsets in text_groups(b["text"]))
         for part, data, offsets in parts:
             ids += part.to_pylist()
             new = [np.append(t, end) for t in encoder.encode(data, offsets)]
