@@ -14,7 +14,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pdulens.llm.tables import small_side
+from pdulens.llm.tables import small_side, stored
 
 #: kind: (expression, group whose length counts, its least length); the first three are always reported by count.
 RULES = {
@@ -81,8 +81,10 @@ def trigram_query(expression: str) -> list[list[set[str]]]:
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """(trigram, doc_id) for each of these trigrams that a text contains in any case."""
-    low = F.lower("text")
-    return docs.select("doc_id", F.explode(F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains(low, t))).alias("trigram"))
+    # The lower-case text is computed once, outside the function that every trigram is tried with.
+    found = F.transform(F.array(F.lower("text")),
+                        lambda low: F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains(low, t)))[0]
+    return docs.select("doc_id", F.explode(found).alias("trigram"))
 
 
 def candidates(docs: DataFrame, rules: dict = RULES) -> DataFrame:
@@ -142,7 +144,7 @@ def find_secrets(docs: DataFrame, rules: dict = RULES) -> DataFrame:
     Matches of one rule do not overlap; positions count code points.  A null text counts
     as empty.  Repeated ids are searched each for itself.
     """
-    found = small_side(candidates(docs, rules)).withColumnRenamed("doc_id", "_id")
+    found = small_side(stored(candidates(docs, rules), "secret_candidates")).withColumnRenamed("doc_id", "_id")
     text, parts = F.coalesce("text", F.lit("")), []
     for number, (kind, (expression, group, least)) in enumerate(rules.items()):
         spans = _spans(text, number, kind, expression, group, least)
