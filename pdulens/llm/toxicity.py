@@ -79,7 +79,8 @@ class ExampleIndex:
         return best, cosine
 
     def _calibrate(self, example, term, weight, order, silent: np.ndarray) -> None:
-        """The share of toxic examples by their own neighbours' vote, in ten steps that never fall."""
+        """The share of toxic examples by their own neighbours' vote, in ten steps,
+        of which neighbours are pooled where the share would fall."""
         by_example = np.argsort(example, kind="stable")
         ends = np.searchsorted(example[by_example], order, "right")
         starts = np.searchsorted(example[by_example], order)
@@ -89,7 +90,12 @@ class ExampleIndex:
             vote[i] = (cosine @ self.labels[best]) / cosine.sum() if len(best) else 0
         step = np.minimum((vote * 10).astype(int), 9)
         size, toxic = np.bincount(step, minlength=10), np.bincount(step, weights=self.labels, minlength=10)
-        self.steps = np.maximum.accumulate((toxic + np.arange(10) / 9) / (size + 1))
+        pools: list[list[float]] = []
+        for n, t in zip((size + 0.1).tolist(), (toxic + np.arange(10) / 90).tolist(), strict=True):
+            pools.append([n, t, 1])
+            while len(pools) > 1 and pools[-2][1] / pools[-2][0] >= pools[-1][1] / pools[-1][0]:
+                pools[-2:] = [[a + b for a, b in zip(*pools[-2:], strict=True)]]
+        self.steps = np.concatenate([[t / n] * k for n, t, k in pools])
         self.silent = float((silent.sum() + 0.05) / (len(silent) + 1))
 
     def score(self, h: np.ndarray) -> tuple[float, list]:
