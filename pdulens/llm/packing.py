@@ -35,7 +35,7 @@ class WordTokenizer:
     letters with signs after them go to its byte-pair model as they are.
     """
 
-    def __init__(self, path: str, max_words: int = 3_000_000):
+    def __init__(self, path: str, max_words: int = 700_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
@@ -126,7 +126,7 @@ def place(sizes: np.ndarray, capacity: int, linear: float, quadratic: float) ->
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048,
-                   linear: float = 1.0, quadratic: float = 1 / 2048, chunk_tokens: int = 2 << 20) -> DataFrame:
+                   linear: float = 1.0, quadratic: float = 1 / 2048, chunk_tokens: int = 1 << 20) -> DataFrame:
     """Packs (doc_id, text) into sequences of at most `capacity` tokens; one row per piece.
 
     A document's tokens are its ids by the tokenizer file and then end_id; a null text
