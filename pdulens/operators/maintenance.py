@@ -272,12 +272,14 @@ def apply_retention(spark: SparkSession, path: str, as_of=None, days: int = 30)
     rows.  Rows without a submit time live in the NULL-day partition and stay.
     """
     with writer_lock(spark, path):
-        cutoff = spark.range(1).select(retention_cutoff(as_of, days).alias("c")).first()["c"]
-        cutoff_day = cutoff.date().isoformat()
+        # Day and time come from Spark as text and a number: Python would shift a datetime to its own time zone.
+        cutoff = spark.range(1).select(retention_cutoff(as_of, days).alias("c")).select(
+            utc_day("c").cast("string").alias("day"), F.unix_micros("c").alias("us")).first()
+        cutoff_day = cutoff["day"]
         cols = ", ".join(f"`{c}`" for c in COLUMNS)
         stage = work_dir(spark, "retention")
         kept = read_table(spark, path).filter(
-            (utc_day("submit_time") == F.lit(cutoff_day).cast("date")) & (F.col("submit_time") >= F.lit(cutoff)))
+            (utc_day("submit_time") == F.lit(cutoff_day).cast("date")) & (F.unix_micros("submit_time") >= cutoff["us"]))
         kept.write.mode("overwrite").parquet(stage)
         spark.read.schema(S.TRANSACTIONS).parquet(stage).createOrReplaceTempView("pdulens_retention_kept")
         spark.createDataFrame([], S.TRANSACTIONS).createOrReplaceTempView("pdulens_retention_none")

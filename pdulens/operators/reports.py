@@ -247,7 +247,7 @@ def transaction_validation(tx: DataFrame) -> DataFrame:
         "latency_mismatch": F.abs(F.col("latency_ms") - ms_between("submit_resp_time", "submit_time")) > 0.001,
         "partial_response": resp_nulls.between(1, 2),
         "unknown_type": ~F.coalesce(F.col("message_type").isin("Submit_SM", "Deliver_SM"), F.lit(False)),
-        "blank_source_addr": F.coalesce(F.trim(F.col("source_addr")), F.lit("")) == "",
+        "blank_source_addr": F.coalesce(F.col("source_addr"), F.lit("")).rlike(r"\A[\s\p{Z}\x1c-\x1f\x85]*\z"),
     }
     counts = tx.agg(*[F.count(F.when(c, 1)).alias(n) for n, c in rules.items()])
     stack = "stack({}, {}) as (rule, violation_count)".format(
@@ -320,12 +320,17 @@ def connection_peak_rate(tx: DataFrame) -> DataFrame:
     )
 
 
-def distinct_destinations_approx(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_destinations_approx(tx: DataFrame) -> DataFrame:
+    """Distinct destinations per day and sender.
+
+    Distinct triples are counted in two steps, each summed before its shuffle; that is
+    exact, also for small counts, and needs no sketch per group.
+    """
     return (
         tx.filter((F.col("message_type") == "Submit_SM") & F.col("submit_time").isNotNull()
                   & F.col("source_addr").isNotNull() & F.col("destination_addr").isNotNull())
-        .groupBy(utc_day("submit_time").alias("day"), "source_addr")
-        .agg(F.approx_count_distinct("destination_addr", rsd).alias("destination_count"))
+        .select(utc_day("submit_time").alias("day"), "source_addr", "destination_addr").distinct()
+        .groupBy("day", "source_addr").agg(F.count(F.lit(1)).alias("destination_count"))
     )
 
 
@@ -358,7 +363,8 @@ def latency_baseline_anomalies(tx: DataFrame, lookback_minutes: int = 60, min_mi
          .withColumn("baseline_minutes", F.count("avg_latency").over(w)))
     return m.filter(
         (F.col("baseline_minutes") >= min_minutes)
-        & (F.col("avg_latency") > F.col("baseline_mean") + sigmas * F.col("baseline_std"))
+        & (F.col("avg_latency") > F.col("baseline_mean") + sigmas * F.col("baseline_std")
+           + 1e-9 * F.abs("baseline_mean"))  # equal means may differ by rounding
     ).select("gateway", "minute", "avg_latency", "baseline_mean", "baseline_std", "baseline_minutes")
 
 

@@ -44,6 +44,7 @@ def apply_settings(spark: SparkSession) -> None:
     the executors can import this package (its pandas steps are unpickled there)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ensure_executor_imports(spark)
 
 
@@ -107,7 +108,9 @@ def _shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        # Unset, as in unit tests: take a fresh private folder and register it.
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        # One machine, as in unit tests: take a fresh private folder and register it.
         root = tempfile.mkdtemp(prefix="pdulens-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

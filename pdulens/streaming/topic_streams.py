@@ -2,9 +2,9 @@
 
 Offline, a topic is a folder of (topic, partition, offset, timestamp, key,
 value) files; with a broker the same jobs take ``readStream.format("kafka")``
-records.  Records delivered twice are dropped with
-`dropDuplicatesWithinWatermark` on (topic, partition, offset), watermarked on
-the broker append time so the dedup state stays bounded.
+records.  Records delivered twice are dropped by (topic, partition, offset).
+No watermark applies, so a record counts however late it arrives; the state
+holds one key per record.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pdulens import schemas as S
-from pdulens.functions.jsonfields import parse_json_value, value_text
+from pdulens.functions.jsonfields import is_json_object, parse_json_value, value_text
 from pdulens.functions.timefuncs import from_epoch_ms
 from pdulens.operators.alerts import (CHUNK_US, SLOW_MS, burst_fires, chunk_entries, chunk_summaries,
                                       select_fires, simulate_chunks, threshold_alerts, with_chunks,
@@ -25,13 +25,9 @@ from pdulens.operators.alerts import (CHUNK_US, SLOW_MS, burst_fires, chunk_entr
 from pdulens.operators.topics import OFFSET_KEY
 from pdulens.streaming.common import read_parquet_or_empty, run_until_caught_up
 
-DEDUP_DELAY = "3 hours"
 
-
-def deduplicated(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def deduplicated(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset), for batch and streaming inputs alike."""
-    if records.isStreaming:
-        return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(OFFSET_KEY)
     return records.dropDuplicates(OFFSET_KEY)
 
 
@@ -61,7 +57,7 @@ ARCHIVE_TOPICS = ("smpp-submit", "smpp-deliver", S.LATENCY_TOPIC)
 def archive_documents(records: DataFrame) -> DataFrame:
     r = deduplicated(records.filter(F.col("topic").isin(*ARCHIVE_TOPICS)))
     text = value_text("value")
-    r = r.filter(F.json_object_keys(text).isNotNull())
+    r = r.filter(is_json_object(text))
     return r.select("topic", "partition", "offset", F.to_date("timestamp").alias("day"),
                     parse_json_value(ARCHIVE_FIELDS).alias("_j")).select(
         "topic", "partition", "offset", "day", "_j.*")
@@ -185,51 +181,40 @@ def _bucket_groups(seqs: np.ndarray, times: np.ndarray, gap_ms: float):
     return seqs, times, gid, seqs[starts], times[starts], times[ends]
 
 
-def _group_state_fn(gap_ms: float, horizon_ms: float):
-    """State per hash bucket of sequence numbers: the recent (sequence, time) events.
+def _group_state_fn(gap_ms: float):
+    """State per hash bucket of sequence numbers: their (sequence, time) events.
 
     Each call handles every sequence number of one bucket that got events in the
     micro-batch, vectorised, and emits all current groups of those sequence
-    numbers.  Events of groups that ended more than `horizon_ms` before the
-    broker-time watermark are dropped from state (their groups were already
-    emitted); the watermark, unlike the newest event time, cannot be moved by one
-    record with a far-off timestamp.
+    numbers.  No event leaves the state, so a late one still joins its group.
     """
     import pandas as pd
 
     def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         batch = pd.concat([p[["sequence_number", "ms"]] for p in pdfs], ignore_index=True)
         old_s, old_t = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
         seqs = np.array(old_s + batch["sequence_number"].tolist(), dtype=object)
         times = np.array(old_t + batch["ms"].astype(float).tolist(), dtype=np.float64)
         seqs, times, gid, g_seq, g_first, g_last = _bucket_groups(seqs, times, gap_ms)
         touched = np.isin(g_seq, batch["sequence_number"].unique())
-        watermark = state.getCurrentWatermarkMs()
-        keep = g_last[gid] >= watermark - horizon_ms
-        state.update((seqs[keep].tolist(), times[keep].tolist()))
-        state.setTimeoutTimestamp(watermark + int(horizon_ms) + 1)
+        state.update((seqs.tolist(), times.tolist()))
         yield pd.DataFrame({"sequence_number": g_seq[touched], "first_ms": g_first[touched],
                             "last_ms": g_last[touched]})
 
     return fn
 
 
-def sequence_groups(events: DataFrame, gap_ms: float = 60_000.0,
-                    horizon_ms: float = 6 * 3_600_000.0, buckets: int = 256) -> DataFrame:
+def sequence_groups(events: DataFrame, gap_ms: float = 60_000.0, buckets: int = 256) -> DataFrame:
     """Per sequence-number text, groups of events separated by more than `gap_ms` (stateful).
 
-    State is kept per hash bucket of the sequence number (`buckets` of them, so
-    each state row stays small); timeouts follow the broker-time watermark set by
-    the offset dedup.
+    State is kept per hash bucket of the sequence number; take more `buckets` for
+    more traffic.
     """
     out_schema = "sequence_number string, first_ms double, last_ms double"
     state_schema = "seqs array<string>, times array<double>"
     keyed = events.withColumn("_bucket", F.pmod(F.xxhash64("sequence_number"), F.lit(buckets)))
     return keyed.groupBy("_bucket").applyInPandasWithState(
-        _group_state_fn(gap_ms, horizon_ms), out_schema, state_schema, "update", "EventTimeTimeout")
+        _group_state_fn(gap_ms), out_schema, state_schema, "update", "NoTimeout")
 
 
 def run_sequence_latency(records: DataFrame, log_path: str, checkpoint: str, console: bool = False,
