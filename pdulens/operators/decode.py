@@ -167,10 +167,11 @@ def retransmitted_packets(packets: DataFrame, max_gap_us: int = 1_000_000) -> Da
     tcp = tcp.withColumn("_prev", F.lag("event_time").over(w))
     last = (tcp.groupBy(*conn, "_slot").agg(F.max("event_time").alias("_slot_last"))
             .withColumn("_slot", F.col("_slot") + 1))
-    same = F.lit(True)
+    last = last.withColumnsRenamed({c: f"_of_{c}" for c in [*conn, "_slot"]})
+    same = F.lit(True)  # absent ports are equal, as they are within a slot
     for c in [*conn, "_slot"]:
-        same &= tcp[c].eqNullSafe(last[c])
-    j = tcp.join(last, same, "left").select(*(tcp[c] for c in tcp.columns), "_slot_last")
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    j = tcp.join(last, same, "left")
     original = F.coalesce(F.col("_prev"), F.col("_slot_last"))
     return (
         j.withColumn("original_time", original)
