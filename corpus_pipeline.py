@@ -35,10 +35,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, once."""
+    """Keeps the document with the smallest id of each group of near duplicates; rows that repeat its id stay."""
     copies = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    kept = docs.join(small_side(stored(copies, "near_copies")), F.col("doc_id") == F.col("_copy"), "left_anti")
-    return kept
+    return docs.join(small_side(stored(copies, "near_copies")), F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

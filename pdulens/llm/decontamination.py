@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pdulens.llm.words import HashIndex, Words, sums, text_buffers, text_groups
+from pdulens.llm.words import HashIndex, Words, text_buffers, text_groups
 
 SEED_WORDS = 3
 #: Words by which a copy may be shifted against its seed on either side.

@@ -81,13 +81,12 @@ class PairedModels:
         # Back-off after a word: what its unseen pairs leave to single words.
         rest = [-np.log(back_off / (n + back_off)) for n in self.n]
         self.before = rest[1] - rest[0]
-        self.pairs, self.pair = HashIndex(np.zeros(0, np.uint64)), np.zeros(0)
+        self.pairs, self.counts = HashIndex(np.zeros(0, np.uint64)), [np.zeros(0), np.zeros(0)]
 
     def add_pairs(self, pairs: pa.Table) -> None:
         keys = pairs["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         self.pairs, self.counts = HashIndex(keys[order]), [pairs[c].to_numpy()[order] for c in ("n", "target_n")]
-        self.pair = self.counts
 
     def differences(self, words: Words) -> np.ndarray:
         """The target's loss less the background's of each word."""
