@@ -6,13 +6,14 @@ has no MERGE, so each change is a DataFrame transform (`upserted`,
 it touches: the new rows are staged in a fresh folder under the shared
 checkpoint root and then written with dynamic partition overwrite, which
 replaces exactly the staged days.  Writers take a lock file so only one runs at
-a time, and record the highest write_id applied so a replayed log changes
-nothing.
+a time.  Each stored row carries the ids of the first and the last write it holds, so
+data and record change together, and logs may be replayed or come out of order.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,24 @@ from pdulens.functions.timefuncs import ms_between, utc_day
 from pdulens.session import work_dir
 
 COLUMNS = S.TRANSACTION_COLUMNS
+#: The writes that the submit side and the response side of a stored row come from; NULL: none.
+WRITE_IDS = ["first_write_id", "last_write_id"]
+STORED = T.StructType(S.TRANSACTIONS.fields + [T.StructField(c, T.LongType()) for c in WRITE_IDS])
 FIRST_FIELDS = ["submit_time", "source_addr", "destination_addr", "message_type", "source_ip",
                 "source_port", "dest_ip", "dest_port"]
 
 
 def _as_records(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """Stored rows (src 0, ordered by row_id) and upsert writes (src 1, by write_id) as one frame."""
-    s = stored.select(*COLUMNS, F.lit(0).alias("_src"), F.col("row_id").alias("_ord"))
+    """Stored rows and upsert writes as one frame.
+
+    (_src, _ord) orders them for the submit side: rows stored before any write (0, by
+    row_id), then writes (1, by write_id); a row that a write created counts as that write.
+    """
+    ids = {c: F.lit(None).cast("long") for c in WRITE_IDS if c not in stored.columns}
+    by_write = F.col("first_write_id").isNotNull()
+    s = stored.withColumns(ids).select(
+        *COLUMNS, *WRITE_IDS, by_write.cast("int").alias("_src"),
+        F.when(by_write, F.col("first_write_id")).otherwise(F.col("row_id")).alias("_ord"), F.lit(1).alias("_stored"))
     w = writes.filter(F.col("op") == "upsert").select(
         F.lit(None).cast("long").alias("row_id"),
         "sequence_number",
@@ -42,41 +54,46 @@ def _as_records(stored: DataFrame, writes: DataFrame) -> DataFrame:
         "source_addr", "destination_addr", "submit_time", "submit_resp_time",
         ms_between("submit_resp_time", "submit_time").alias("latency_ms"),
         "command_status",
-        F.lit(1).alias("_src"), F.col("write_id").alias("_ord"),
+        F.col("write_id").alias("first_write_id"), F.col("write_id").alias("last_write_id"),
+        F.lit(1).alias("_src"), F.col("write_id").alias("_ord"), F.lit(0).alias("_stored"),
     )
     return s.unionByName(w)
 
 
-def upserted(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """The table after applying upsert writes in write_id order.
-
-    Per non-NULL sequence number the first record (stored row, else first
-    write) fixes the submit-side fields; the last write, if any, sets
-    submit_resp_time, command_status and latency_ms, even to NULL.  NULL keys
-    never conflict: each such row or write is its own output row.
-    """
+def _merged(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """`upserted` with the write ids that each row's two sides come from."""
     recs = _as_records(stored, writes)
-    order = F.struct("_src", "_ord")
     keyed = recs.filter(F.col("sequence_number").isNotNull())
-    is_write = F.col("_src") == 1
+    written = F.col("last_write_id").isNotNull()
+    response = ["submit_resp_time", "latency_ms", "command_status", "last_write_id"]
     g = keyed.groupBy("sequence_number").agg(
-        F.min_by(F.struct("row_id", *FIRST_FIELDS, "submit_resp_time", "latency_ms", "command_status"),
-                 order).alias("_first"),
-        F.max_by(F.when(is_write, F.struct("submit_resp_time", "latency_ms", "command_status")),
-                 F.when(is_write, order)).alias("_last"),
+        F.min_by(F.struct("row_id", *FIRST_FIELDS, "first_write_id", *response), F.struct("_src", "_ord")).alias("_first"),
+        # Of a stored row and the same write seen again, the stored row counts: its status may be newer.
+        F.max_by(F.when(written, F.struct(*response)),
+                 F.when(written, F.struct("last_write_id", "_stored"))).alias("_last"),
     )
-    has_last = F.col("_last").isNotNull()
     merged = g.select(
         F.col("_first.row_id").alias("row_id"),
         "sequence_number",
-        *[F.col(f"_first.{c}").alias(c) for c in FIRST_FIELDS],
-        *[F.when(has_last, F.col(f"_last.{c}")).otherwise(F.col(f"_first.{c}")).alias(c)
-          for c in ["submit_resp_time", "latency_ms", "command_status"]],
-    ).select(*COLUMNS)
-    loose = recs.filter(F.col("sequence_number").isNull()).select(*COLUMNS)
+        *[F.col(f"_first.{c}").alias(c) for c in [*FIRST_FIELDS, "first_write_id"]],
+        *[F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(f"_first.{c}")).alias(c)
+          for c in response],
+    ).select(*COLUMNS, *WRITE_IDS)
+    loose = recs.filter(F.col("sequence_number").isNull()).select(*COLUMNS, *WRITE_IDS)
     return merged.unionByName(loose)
 
 
+def upserted(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """The table after applying upsert writes in write_id order.
+
+    Per non-NULL sequence number the first record (stored row, else first
+    write) fixes the submit-side fields; the last write, if any, sets
+    submit_resp_time, command_status and latency_ms, even to NULL.  NULL keys
+    never conflict: each such row or write is its own output row.
+    """
+    return _merged(stored, writes).select(*COLUMNS)
+
+
 def status_updated(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """Stored rows with command_status set by the last status write of their key (even to NULL)."""
     last = (
@@ -87,7 +104,8 @@ def status_updated(stored: DataFrame, writes: DataFrame) -> DataFrame:
     j = stored.join(last, "sequence_number", "left")
     return j.select(
         *[F.when(F.col("_u").isNotNull(), F.col("_u._new")).otherwise(F.col("command_status"))
-          .alias("command_status") if c == "command_status" else F.col(c) for c in COLUMNS]
+          .alias("command_status") if c == "command_status" else F.col(c)
+          for c in [*COLUMNS, *(i for i in WRITE_IDS if i in stored.columns)]]
     )
 
 
@@ -121,7 +139,7 @@ def create_table(spark: SparkSession, path: str) -> None:
     """Creates the empty, day-partitioned transaction table if it does not exist."""
     if table_exists(spark, path):
         return
-    empty = spark.createDataFrame([], S.TRANSACTIONS).withColumn("day", utc_day("submit_time"))
+    empty = spark.createDataFrame([], STORED).withColumn("day", utc_day("submit_time"))
     empty.write.mode("append").partitionBy("day").parquet(path)
 
 
@@ -130,61 +148,59 @@ def _has_partitions(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and any(st.getPath().getName().startswith("day=") for st in fs.listStatus(p))
 
 
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    if not _has_partitions(spark, path):
+        return spark.createDataFrame([], STORED)
+    schema = T.StructType(STORED.fields + [T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(path).select(*STORED.names)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored table (empty when it has no partitions yet)."""
-    if not _has_partitions(spark, path):
-        return spark.createDataFrame([], S.TRANSACTIONS)
-    schema = T.StructType(S.TRANSACTIONS.fields + [T.StructField("day", T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*COLUMNS)
+    return _read_stored(spark, path).select(*COLUMNS)
 
 
 @contextmanager
-def writer_lock(spark: SparkSession, path: str):
-    """Exclusive writer lock: an atomically created marker file in the table folder."""
-    jvm, fs, _ = _jvm_fs(spark, path)
-    lock = jvm.org.apache.hadoop.fs.Path(path + "/_writer.lock")
+def writer_lock(spark: SparkSession, path: str, expires_s: float = 6 * 3600):
+    """Exclusive writer lock: an atomically created, numbered marker file in the table folder.
+
+    A lock older than expires_s counts as left by a writer that crashed; the next
+    writer then takes the next number.  No write may run longer than that.
+    """
+    jvm, fs, folder = _jvm_fs(spark, path)
+    held = {st.getPath().getName(): st.getModificationTime() for st in fs.listStatus(folder)
+            if st.getPath().getName().startswith("_writer-")} if fs.exists(folder) else {}
+    if any(time.time() - made / 1000 < expires_s for made in held.values()):
+        raise RuntimeError(f"another writer holds {path}/{max(held)}")
+    lock = jvm.org.apache.hadoop.fs.Path(f"{path}/_writer-{len(held):06d}.lock")
     if not fs.createNewFile(lock):
-        raise RuntimeError(f"another writer holds {path}/_writer.lock")
+        raise RuntimeError(f"another writer holds {lock}")
     try:
         yield
     finally:
         fs.delete(lock, False)
 
 
-def _applied_mark(spark: SparkSession, path: str):
-    jvm, fs, _ = _jvm_fs(spark, path)
-    mark = jvm.org.apache.hadoop.fs.Path(path + "/_applied_write_id")
-    if not fs.exists(mark):
-        return None
-    stream = fs.open(mark)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return int(line) if line else None
-
-
-def _set_applied_mark(spark: SparkSession, path: str, value: int) -> None:
-    jvm, fs, _ = _jvm_fs(spark, path)
-    mark = jvm.org.apache.hadoop.fs.Path(path + "/_applied_write_id")
-    out = fs.create(mark, True)
-    try:
-        out.write(bytearray(str(value).encode()))
-    finally:
-        out.close()
-
+def _rewrite_days(spark: SparkSession, path: str, rows: DataFrame, days: DataFrame | None = None) -> bool:
+    """Replaces exactly the day partitions present in `rows` (staged first); False if `rows` is empty.
 
-def _rewrite_days(spark: SparkSession, path: str, rows: DataFrame) -> bool:
-    """Replaces exactly the day partitions present in `rows` (staged first); False if `rows` is empty."""
+    Of `days`, those without rows are emptied.
+    """
     stage = work_dir(spark, "stage")
     rows.withColumn("day", utc_day("submit_time")).write.mode("overwrite").partitionBy("day").parquet(stage)
     wrote = _has_partitions(spark, stage)
     if wrote:
-        schema = T.StructType(S.TRANSACTIONS.fields + [T.StructField("day", T.DateType())])
+        schema = T.StructType(STORED.fields + [T.StructField("day", T.DateType())])
         staged = spark.read.schema(schema).parquet(stage)
-        (staged.select(*COLUMNS, "day").write.mode("overwrite")
+        left = staged.select(F.col("day").alias("_d")).distinct()
+        gone = [] if days is None else [r[0] for r in days.join(left, F.col("day").eqNullSafe(F.col("_d")), "left_anti")
+                                        .select(F.col("day").cast("string")).collect()]
+        (staged.select(*STORED.names, "day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+        if gone:
+            with catalog_table(spark, path) as table:
+                for day in gone:
+                    _empty_day(spark, table, day)
     jvm, fs, p = _jvm_fs(spark, stage)
     fs.delete(p, True)
     return wrote
@@ -200,30 +216,43 @@ def _days_of(df: DataFrame) -> DataFrame:
     return df.select(utc_day("submit_time").alias("day")).distinct()
 
 
+def _not_applied(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """Upsert writes that can still change the stored rows.
+
+    A write between the first and the last one of its row changes neither side.  A row
+    without a key comes from one write, which stands in for the key.
+    """
+    key = lambda write_id: F.coalesce("sequence_number", -1 - F.col(write_id))
+    rows = stored.filter(F.col("last_write_id").isNotNull()).select(
+        key("first_write_id").alias("_key"), F.col("first_write_id").alias("_from"), F.col("last_write_id").alias("_to"))
+    w = writes.filter(F.col("op") == "upsert").withColumn("_of", key("write_id"))
+    applied = (F.col("_of") == F.col("_key")) & (F.col("write_id") <= F.col("_to")) & (
+        F.col("_from").isNull() | (F.col("write_id") >= F.col("_from")))
+    return w.join(rows, applied, "left_anti").drop("_of")
+
+
 def apply_upserts(spark: SparkSession, path: str, writes: DataFrame) -> int:
-    """Applies the upsert writes not yet applied; returns the number of day partitions rewritten."""
+    """Applies upsert writes to the stored table; returns the number of day partitions rewritten.
+
+    Logs may come in any order and more than once: the result is that of all their
+    writes in write_id order.  Only a row that retention has deleted comes back when
+    its writes are replayed, until retention runs again.
+    """
     create_table(spark, path)
     with writer_lock(spark, path):
-        mark = _applied_mark(spark, path)
-        w = writes.filter(F.col("op") == "upsert")
-        if mark is not None:
-            w = w.filter(F.col("write_id") > mark)
-        stored = read_table(spark, path)
+        stored = _read_stored(spark, path)
+        w = _not_applied(stored, writes)
         touched_keys = w.select("sequence_number").filter(F.col("sequence_number").isNotNull()).distinct()
         touched_stored = stored.join(touched_keys, "sequence_number", "left_semi")
-        new_state = upserted(touched_stored, w)
+        new_state = _merged(touched_stored, w)
         days = _days_of(touched_stored).unionByName(_days_of(new_state)).distinct()
         untouched_same_day = (
             _in_days(stored.withColumn("day", utc_day("submit_time")), days)
             .join(touched_keys, "sequence_number", "left_anti")
-            .select(*COLUMNS)
+            .select(*STORED.names)
         )
-        result = new_state.unionByName(untouched_same_day)
         n_days = days.count()
-        _rewrite_days(spark, path, result)
-        top = writes.agg(F.max("write_id")).first()[0]
-        if top is not None:
-            _set_applied_mark(spark, path, int(top))
+        _rewrite_days(spark, path, new_state.select(*STORED.names).unionByName(untouched_same_day), days)
         return n_days
 
 
@@ -231,11 +260,11 @@ def apply_status_updates(spark: SparkSession, path: str, writes: DataFrame) -> i
     """Applies status writes to the stored table, rewriting only the days of changed rows."""
     create_table(spark, path)
     with writer_lock(spark, path):
-        stored = read_table(spark, path).withColumn("day", utc_day("submit_time"))
+        stored = _read_stored(spark, path).withColumn("day", utc_day("submit_time"))
         keys = (writes.filter((F.col("op") == "status") & F.col("sequence_number").isNotNull())
                 .select("sequence_number").distinct())
         changed_days = stored.join(keys, "sequence_number", "left_semi").select("day").distinct()
-        in_days = _in_days(stored, changed_days).select(*COLUMNS)
+        in_days = _in_days(stored, changed_days).select(*STORED.names)
         result = status_updated(in_days, writes)
         n = changed_days.count()
         _rewrite_days(spark, path, result)
@@ -243,7 +272,7 @@ def apply_status_updates(spark: SparkSession, path: str, writes: DataFrame) -> i
 
 
 def _ddl() -> str:
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.TRANSACTIONS.fields)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED.fields)
     return f"{cols}, `day` date"
 
 
@@ -264,6 +293,13 @@ def catalog_table(spark: SparkSession, path: str):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _empty_day(spark: SparkSession, table: str, day: str | None) -> None:
+    """Overwrites a day partition with no rows; None is that of rows without a submit time."""
+    spark.createDataFrame([], STORED).createOrReplaceTempView("pdulens_no_rows")
+    value = "NULL" if day is None else f"DATE'{day}'"
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = {value}) SELECT * FROM pdulens_no_rows")
+
+
 def apply_retention(spark: SparkSession, path: str, as_of=None, days: int = 30) -> None:
     """Deletes rows submitted before as_of minus `days`.
 
@@ -276,19 +312,17 @@ def apply_retention(spark: SparkSession, path: str, as_of=None, days: int = 30)
         cutoff = spark.range(1).select(retention_cutoff(as_of, days).alias("c")).select(
             utc_day("c").cast("string").alias("day"), F.unix_micros("c").alias("us")).first()
         cutoff_day = cutoff["day"]
-        cols = ", ".join(f"`{c}`" for c in COLUMNS)
+        cols = ", ".join(f"`{c}`" for c in STORED.names)
         stage = work_dir(spark, "retention")
-        kept = read_table(spark, path).filter(
+        kept = _read_stored(spark, path).filter(
             (utc_day("submit_time") == F.lit(cutoff_day).cast("date")) & (F.unix_micros("submit_time") >= cutoff["us"]))
         kept.write.mode("overwrite").parquet(stage)
-        spark.read.schema(S.TRANSACTIONS).parquet(stage).createOrReplaceTempView("pdulens_retention_kept")
-        spark.createDataFrame([], S.TRANSACTIONS).createOrReplaceTempView("pdulens_retention_none")
+        spark.read.schema(STORED).parquet(stage).createOrReplaceTempView("pdulens_retention_kept")
         with catalog_table(spark, path) as table:
             for (part,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
                 day = part.split("=", 1)[1]
                 if day != "__HIVE_DEFAULT_PARTITION__" and day < cutoff_day:
-                    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{day}') "
-                              f"SELECT {cols} FROM pdulens_retention_none")
+                    _empty_day(spark, table, day)
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{cutoff_day}') "
                       f"SELECT {cols} FROM pdulens_retention_kept")
         _, fs, p = _jvm_fs(spark, stage)

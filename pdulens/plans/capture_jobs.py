@@ -8,6 +8,7 @@ from pdulens.functions.timefuncs import utc_day
 from pdulens.operators import capture as C
 from pdulens.session import apply_settings
 from pdulens.sources import tables
+from pdulens.streaming.common import read_parquet_or_empty
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +36,11 @@ def write_pdu_table(pdus: DataFrame, path: str) -> None:
 
 
 def ingest_capture_files(files: DataFrame, pdu_path: str, rejected_path: str) -> None:
-    """Frames and decodes capture files into the day-partitioned PDU table and reports rejected files."""
+    """Frames and decodes capture files into the day-partitioned PDU table and reports rejected files, each once."""
     write_pdu_table(C.capture_pdus(files), pdu_path)
-    C.rejected_files(C.capture_summary(files)).write.mode("append").parquet(rejected_path)
+    rejected = C.rejected_files(C.capture_summary(files))
+    known = read_parquet_or_empty(files.sparkSession, rejected_path, rejected.schema).select("path")
+    rejected.join(known, "path", "left_anti").write.mode("append").parquet(rejected_path)
 
 
 def publish_records(records: DataFrame, fmt: str = "kafka", **options) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pdulens.functions.timefuncs import minute_of, utc_day
 from pdulens.operators.capture import capture_pdus
 from pdulens.sources import pcap
-from pdulens.streaming.common import read_parquet_or_empty, run_until_caught_up
+from pdulens.streaming.common import read_parquet_or_empty, run_stream
 
 
 def minute_latency(tx: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def minute_latency(tx: DataFrame) -> DataFrame:
             .agg(F.avg("latency_ms").alias("avg_latency"), F.max("latency_ms").alias("max_latency")))
 
 
-def run_latency_per_minute(tx_stream: DataFrame, out: str, checkpoint: str):
+def run_latency_per_minute(tx_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Keeps `{out}` equal to the per-minute mean latency of every row seen so far.
 
     No watermark: a row arriving days late still updates its minute.  The state
@@ -27,11 +27,11 @@ def run_latency_per_minute(tx_stream: DataFrame, out: str, checkpoint: str):
         batch.select("minute", "avg_latency").write.mode("overwrite").parquet(out)
 
     w = minute_latency(tx_stream).writeStream.outputMode("complete").foreachBatch(write)
-    return run_until_caught_up(w, checkpoint)
+    return run_stream(w, checkpoint, trigger)
 
 
 def run_max_latency_rule(tx_stream: DataFrame, out: str, events: str, checkpoint: str,
-                         threshold: float = 500.0):
+                         threshold: float = 500.0, trigger: dict | None = None):
     """Keeps `{out}` as the minutes whose max latency is above the threshold, and appends each
     minute to `{events}` the first time it crosses."""
     spark = tx_stream.sparkSession
@@ -45,16 +45,16 @@ def run_max_latency_rule(tx_stream: DataFrame, out: str, events: str, checkpoint
         hot.write.mode("overwrite").parquet(out)
 
     w = minute_latency(tx_stream).writeStream.outputMode("complete").foreachBatch(write)
-    return run_until_caught_up(w, checkpoint)
+    return run_stream(w, checkpoint, trigger)
 
 
 def run_capture_ingest(files_stream: DataFrame, out: str, rejected: str, checkpoint: str,
-                       port: int | None = 2775):
+                       port: int | None = 2775, trigger: dict | None = None):
     """Decodes capture files as they arrive into the day-partitioned PDU table (file sink)."""
     pdus = capture_pdus(files_stream, port).withColumn("day", utc_day("event_time"))
-    q1 = run_until_caught_up(
-        pdus.writeStream.format("parquet").partitionBy("day").option("path", out), checkpoint + "/pdus")
+    q1 = run_stream(
+        pdus.writeStream.format("parquet").partitionBy("day").option("path", out), checkpoint + "/pdus", trigger)
     summary = files_stream.select("path", "content").mapInPandas(pcap.summary_batches, pcap.SUMMARY_SCHEMA)
     bad = summary.filter((F.col("format") != "pcap") | F.col("truncated"))
-    q2 = run_until_caught_up(bad.writeStream.format("parquet").option("path", rejected), checkpoint + "/rejected")
+    q2 = run_stream(bad.writeStream.format("parquet").option("path", rejected), checkpoint + "/rejected", trigger)
     return q1, q2

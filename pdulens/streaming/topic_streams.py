@@ -23,7 +23,7 @@ from pdulens.operators.alerts import (CHUNK_US, SLOW_MS, burst_fires, chunk_entr
                                       select_fires, simulate_chunks, threshold_alerts, with_chunks,
                                       with_context)
 from pdulens.operators.topics import OFFSET_KEY
-from pdulens.streaming.common import read_parquet_or_empty, run_until_caught_up
+from pdulens.streaming.common import read_parquet_or_empty, run_stream
 
 
 def deduplicated(records: DataFrame) -> DataFrame:
@@ -41,10 +41,10 @@ def threshold_alert_records(records: DataFrame, threshold: float = SLOW_MS) -> D
         "partition", "offset", "sequence_number", "latency", "alert_message")
 
 
-def run_threshold_alerts(records: DataFrame, out: str, checkpoint: str, threshold: float = SLOW_MS):
+def run_threshold_alerts(records: DataFrame, out: str, checkpoint: str, threshold: float = SLOW_MS, trigger: dict | None = None):
     """Appends one alert per slow latency event to `out` (file sink: exactly once)."""
     w = threshold_alert_records(records, threshold).writeStream.format("parquet").option("path", out)
-    return run_until_caught_up(w, checkpoint)
+    return run_stream(w, checkpoint, trigger)
 
 
 # --- document archive ----------------------------------------------------------------------
@@ -63,9 +63,9 @@ def archive_documents(records: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "day", "_j.*")
 
 
-def run_document_archive(records: DataFrame, out: str, checkpoint: str):
+def run_document_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     w = archive_documents(records).writeStream.format("parquet").partitionBy("day").option("path", out)
-    return run_until_caught_up(w, checkpoint)
+    return run_stream(w, checkpoint, trigger)
 
 
 # --- running transaction statistics -------------------------------------------------------------
@@ -103,7 +103,7 @@ def stats_from_histogram(hist: DataFrame) -> DataFrame:
 
 
 def run_transaction_stats(records: DataFrame, stats_path: str, checkpoint: str,
-                          sink_format: str = "parquet", sink_options: dict | None = None):
+                          sink_format: str = "parquet", sink_options: dict | None = None, trigger: dict | None = None):
     """Appends one statistics row per micro-batch (skipping a replayed batch id).
 
     The statistics table is a Parquet folder by default; with
@@ -128,7 +128,7 @@ def run_transaction_stats(records: DataFrame, stats_path: str, checkpoint: str,
             row.write.format(sink_format).options(**sink_options).mode("append").save()
 
     w = transaction_latency_histogram(records).writeStream.outputMode("complete").foreachBatch(write)
-    return run_until_caught_up(w, checkpoint)
+    return run_stream(w, checkpoint, trigger)
 
 
 def latest_stats(spark: SparkSession, stats_path: str) -> DataFrame:
@@ -218,7 +218,7 @@ def sequence_groups(events: DataFrame, gap_ms: float = 60_000.0, buckets: int =
 
 
 def run_sequence_latency(records: DataFrame, log_path: str, checkpoint: str, console: bool = False,
-                         console_rows: int = 20):
+                         console_rows: int = 20, trigger: dict | None = None):
     """Logs every updated group per batch id; `current_groups` reads the latest groups."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -232,7 +232,7 @@ def run_sequence_latency(records: DataFrame, log_path: str, checkpoint: str, con
             print(f"batch {batch_id}: sequence_number\tlatency_ms\n" + "\n".join(lines), file=sys.stderr)
 
     w = sequence_groups(sequence_events(records)).writeStream.outputMode("update").foreachBatch(write)
-    return run_until_caught_up(w, checkpoint)
+    return run_stream(w, checkpoint, trigger)
 
 
 def current_groups(spark: SparkSession, log_path: str) -> DataFrame:
@@ -305,7 +305,7 @@ _CHUNK_IDS = T.StructType([T.StructField("_chunk", T.LongType())])
 
 
 def run_burst_alerts(records: DataFrame, work: str, checkpoint: str, settle: str = "3 hours",
-                     publish_format: str = "parquet", publish_options: dict | None = None):
+                     publish_format: str = "parquet", publish_options: dict | None = None, trigger: dict | None = None):
     """Burst alerts over the transaction topic, emitted once each when their chunk has settled.
 
     Each micro-batch logs its slow records by time chunk (and batch id, so a
@@ -331,7 +331,7 @@ def run_burst_alerts(records: DataFrame, work: str, checkpoint: str, settle: str
             _advance(spark, work, touched, settle_us, publish_format, publish_options)
 
     w = slow_transaction_records(records).writeStream.foreachBatch(write)
-    return run_until_caught_up(w, checkpoint)
+    return run_stream(w, checkpoint, trigger)
 
 
 def _interval_us(spark: SparkSession, interval: str) -> int:
@@ -383,11 +383,12 @@ def _advance(spark, work, touched, settle_us, publish_format, publish_options, f
     stage = f"{work}/_new"
     new.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(ALERT_SCHEMA).parquet(stage)
-    staged.write.mode("append").parquet(f"{work}/alerts")
+    # Published before they count as emitted: after a crash in between they are published again, never lost.
     if publish_format == "kafka":
         alert_topic_records(staged).write.format("kafka").options(**publish_options).save()
     else:
         alert_topic_records(staged).write.mode("append").parquet(f"{work}/published")
+    staged.write.mode("append").parquet(f"{work}/alerts")
     fresh = [c for c in candidates if c not in done]
     if fresh:
         spark.createDataFrame([(c,) for c in fresh], _CHUNK_IDS).write.mode("append").parquet(f"{work}/final")

@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 
 from pdulens import schemas as S
 from pdulens.operators import maintenance as M
@@ -87,3 +88,43 @@ def test_writers_rewrite_days_and_replay_changes_nothing(spark, scratch):
     assert left == [8, None]
     days = [p for p in __import__("os").listdir(path) if p.startswith("day=")]
     assert "day=2026-03-01" not in days
+
+
+def test_logs_out_of_order_give_the_state_of_the_whole_log(spark, scratch):
+    log = [
+        (1, T0, "upsert", 7, _ms(0), None, "A", "X", None),
+        (2, T0, "upsert", 7, _ms(86_400_000), _ms(86_400_300), "B", "Y", 0),
+        (3, T0, "upsert", None, None, None, "N", None, None),
+        (4, T0, "upsert", 9, None, None, "C", None, None),
+        (5, T0, "upsert", 7, _ms(0), _ms(400), "A", "X", 8),
+        (6, T0, "upsert", 9, _ms(0), _ms(100), "D", None, 0),
+    ]
+    frame = lambda ids: spark.createDataFrame([log[i - 1] for i in ids], WRITES)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    want = rows(M.upserted(_tx(spark, []), frame(range(1, 7))))
+    path = f"{scratch}/transactions"
+    # Late first writes move rows to another day, and out of the partition without a day.
+    for part in ([2, 6], [5, 3], [1, 4], [2, 3, 5]):
+        M.apply_upserts(spark, path, frame(part))
+    assert rows(M.read_table(spark, path)) == want
+    assert M.apply_upserts(spark, path, frame(range(1, 7))) == 0
+
+
+def test_replayed_write_keeps_a_newer_status(spark, scratch):
+    path = f"{scratch}/transactions"
+    first = spark.createDataFrame([(1, T0, "upsert", 7, _ms(0), _ms(5), "A", "X", 0)], WRITES)
+    M.apply_upserts(spark, path, first)
+    M.apply_status_updates(spark, path, spark.createDataFrame([(2, T0, "status", 7, None, None, None, None, 88)], WRITES))
+    M.apply_upserts(spark, path, first)
+    assert M.read_table(spark, path).first().command_status == 88
+
+
+def test_lock_of_a_crashed_writer_expires(spark, scratch):
+    M.create_table(spark, scratch)
+    with M.writer_lock(spark, scratch):
+        with pytest.raises(RuntimeError), M.writer_lock(spark, scratch):
+            pass
+        with M.writer_lock(spark, scratch, expires_s=-60):
+            pass
+    with M.writer_lock(spark, scratch):
+        pass

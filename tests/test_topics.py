@@ -2,6 +2,7 @@
 
 import datetime
 
+from pdulens.functions.jsonfields import parse_json_value
 from pdulens import schemas as S
 from pdulens.operators import topics
 
@@ -104,3 +105,11 @@ def test_out_of_range_times_do_not_fail(spark):
                                                                              2: "bad_sequence_number"}
     from pdulens.streaming.topic_streams import sequence_events
     assert sequence_events(df).filter("ts IS NULL").count() == 1
+
+
+def test_numbers_in_text_fields_keep_their_characters(spark):
+    texts = ['{"s": 1.50, "n": 1.50}', '{"s" : 1e3}', '{"s": "1.0"}', '{"s": -0.0, "t": "\\"s\\": 5"}', '{"s": 12345678901234567890123}']
+    df = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "i int, value binary")
+    got = df.orderBy("i").select(parse_json_value("s STRING, n DOUBLE, t STRING").alias("j")).select("j.*").collect()
+    assert [r.s for r in got] == ["1.50", "1e3", "1.0", "-0.0", "12345678901234567890123"]
+    assert got[0].n == 1.5 and got[3].t == '"s": 5'
