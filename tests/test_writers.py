@@ -2,7 +2,7 @@
 
 import os
 
-from pdulens.plans import packet_jobs, topic_jobs
+from pdulens.plans import capture_jobs, packet_jobs, topic_jobs
 
 
 def test_packet_transactions_rerun_is_stable(spark, sf001, scratch):
@@ -22,3 +22,15 @@ def test_topic_records_split(spark, sf001, scratch):
     records = spark.read.parquet(f"{sf001}/topic_messages.parquet")
     distinct = records.filter("topic <> 'smpp_alerts'").dropDuplicates(["topic", "partition", "offset"]).count()
     assert n_q + n_p == distinct and n_q > 0
+
+
+def test_capture_ingest_rerun_is_stable(spark, sf001, scratch):
+    good = spark.read.parquet(f"{sf001}/capture_files.parquet").select("path", "content")
+    # A made-up file that is no capture.
+    files = good.unionByName(spark.createDataFrame([("bad.pcap", bytearray(b"not a capture file at all"))], good.schema))
+    for _ in range(2):
+        capture_jobs.ingest_capture_files(files, f"{scratch}/pdus", f"{scratch}/rejected")
+    pdus = spark.read.parquet(f"{scratch}/pdus")
+    assert pdus.count() == capture_jobs.capture_file_ingest(spark, sf001).count() > 0
+    rejected = [r.path for r in spark.read.parquet(f"{scratch}/rejected").collect()]
+    assert rejected.count("bad.pcap") == 1 and len(rejected) == len(set(rejected))
