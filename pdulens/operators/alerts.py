@@ -14,7 +14,9 @@ without gathering a key's history in one task:
    sorted by time), every record gets its candidate flag, and the
    fires are simulated once for each of the five possible entry states (how
    many of the chunk's first records are still blocked by an earlier alert).
-   The result is a bit mask per record and the exit state per entry state.
+   The result is a bit mask per record and, per entry state, how many records
+   stay blocked after it.  Between Arrow batches only the last four times and
+   five such numbers are carried, so a chunk of any size needs little memory.
 3. Per key, the chunks' small transition tables are chained in time order (one
    row per non-empty chunk, so bounded by the time span, not the row count),
    giving each chunk's real entry state.
@@ -48,71 +50,61 @@ def threshold_alerts(events: DataFrame, latency_col: str = "latency", threshold:
     )
 
 
-def _simulate_chunk(t: np.ndarray, ctx: np.ndarray, count: int, window_us: int):
-    """Masks (bit s: fires under entry state s) and exit states for one sorted chunk."""
-    cand = np.zeros(len(t), dtype=bool)
-    back = count - 1
-    if len(t) > back:
-        cand[back:] = (t[back:] - t[:-back]) < window_us
-    own_idx = np.nonzero(~ctx)[0]
-    own_cand = cand[own_idx]
-    n = len(own_idx)
-    mask = np.zeros(n, dtype=np.int32)
-    exits = []
-    cand_pos = np.nonzero(own_cand)[0]
+def _simulate(t: np.ndarray, ctx: np.ndarray, before: np.ndarray, blocked: list[int], count: int, window_us: int):
+    """The next sorted records of a chunk: which are its own, their masks (bit s: fires under entry
+    state s), and how many records stay blocked after each, one row per entry state.
+
+    `before` holds the times of the records just before, `blocked` the blocked records so far.
+    """
+    times = np.concatenate([before, t])
+    candidate = np.zeros(len(times), dtype=bool)
+    candidate[count - 1:] = times[count - 1:] - times[:max(0, len(times) - count + 1)] < window_us
+    own = np.flatnonzero(~ctx)
+    at = np.flatnonzero(candidate[len(before):][own])
+    following = np.searchsorted(at, at + count).tolist()
+    mask = np.zeros(len(own), dtype=np.int32)
+    left = np.zeros((count, len(own)), dtype=np.int32)
     for s in range(count):
-        blocked_until = s
-        for j in cand_pos:
-            if j >= blocked_until:
-                mask[j] |= 1 << s
-                blocked_until = j + count
-        exits.append(max(0, blocked_until - n))
-    return own_idx, mask, exits
+        fires, k = [], int(np.searchsorted(at, blocked[s]))
+        while k < len(at):
+            fires.append(k)
+            k = following[k]
+        fired = at[fires]
+        mask[fired] |= 1 << s
+        until = np.full(len(own), blocked[s])
+        until[fired] = fired + count
+        left[s] = np.maximum(np.maximum.accumulate(until) - np.arange(1, len(own) + 1), 0)
+    return own, mask, left
 
 
 def _partition_simulator(group_cols: list[str], count: int, window_us: int):
-    """mapInPandas body over rows sorted by (keys, chunk, time, tie-breakers).
-
-    Chunks are contiguous, so each Arrow batch is cut at chunk boundaries and the
-    last, possibly unfinished chunk is carried into the next batch.
-    """
-
-    def process(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = pdf[group_cols].astype("string").fillna("\u0000null").agg("\u0001".join, axis=1).to_numpy()
-        starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
-        ends = np.r_[starts[1:], len(pdf)]
-        t_all = pdf["_t"].to_numpy(dtype=np.int64)
-        ctx_all = pdf["_ctx"].to_numpy(dtype=bool)
-        keep, masks, exit_cols = [], [], [[] for _ in range(count)]
-        for a, b in zip(starts, ends):
-            own_idx, mask, exits = _simulate_chunk(t_all[a:b], ctx_all[a:b], count, window_us)
-            keep.append(own_idx + a)
-            masks.append(mask)
-            for s_ in range(count):
-                exit_cols[s_].append(np.full(len(own_idx), exits[s_], dtype=np.int32))
-        idx = np.concatenate(keep) if keep else np.array([], dtype=np.int64)
-        out = pdf.iloc[idx].drop(columns=["_ctx"]).reset_index(drop=True)
-        out["_mask"] = np.concatenate(masks) if masks else np.array([], dtype=np.int32)
-        for s_ in range(count):
-            out[f"_x{s_}"] = np.concatenate(exit_cols[s_]) if exit_cols[s_] else np.array([], dtype=np.int32)
-        return out
+    """mapInPandas body over rows sorted by (keys, chunk, time, tie-breakers)."""
 
     def run(batches):
-        carry = None
+        group = None
         for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            g = pdf[group_cols].astype("string").fillna("\u0000null").agg("\u0001".join, axis=1)
-            last = g.iloc[-1]
-            tail = (g == last).to_numpy()
-            first_tail = int(np.argmax(tail))
-            done, carry = pdf.iloc[:first_tail], pdf.iloc[first_tail:].reset_index(drop=True)
-            if len(done):
-                yield process(done.reset_index(drop=True))
-        if carry is not None and len(carry):
-            yield process(carry)
+            new = np.zeros(len(pdf), dtype=bool)
+            for c in group_cols:
+                codes = pd.factorize(pdf[c])[0]
+                new[1:] |= codes[1:] != codes[:-1]
+            starts = np.append(0, np.flatnonzero(new))
+            t_all, ctx_all = pdf["_t"].to_numpy(dtype=np.int64), pdf["_ctx"].to_numpy(dtype=bool)
+            parts = []
+            for a, b in zip(starts, np.append(starts[1:], len(pdf))):
+                key = [None if pd.isna(v) else v for v in (pdf[c].iat[a] for c in group_cols)]
+                if key != group:
+                    group, before, blocked, seen = key, np.zeros(0, dtype=np.int64), list(range(count)), 0
+                own, mask, left = _simulate(t_all[a:b], ctx_all[a:b], before, blocked, count, window_us)
+                parts.append((own + a, mask, seen + np.arange(len(own)), left))
+                before, seen = np.concatenate([before, t_all[a:b]])[1 - count:], seen + len(own)
+                if len(own):
+                    blocked = left[:, -1].tolist()
+            own, mask, nth = (np.concatenate([p[i] for p in parts]) for i in range(3))
+            left = np.concatenate([p[3] for p in parts], axis=1)
+            yield pdf.iloc[own].drop(columns=["_ctx"]).assign(
+                _mask=mask, _nth=nth, **{f"_x{s}": left[s] for s in range(count)})
 
     return run
 
@@ -157,10 +149,12 @@ def with_context(chunked: DataFrame, chunk_us: int = CHUNK_US, window_us: int =
 
 def simulate_chunks(ex: DataFrame, order_cols: list[str], keys: list[str] | None = None,
                     count: int = BURST_COUNT, window_us: int = BURST_WINDOW_US) -> DataFrame:
-    """Own rows of each chunk with `_mask` (fires per entry state) and exit states `_x0`.."""
+    """Own rows of each chunk with `_mask` (fires per entry state), `_nth` (place in the chunk) and
+    the records blocked after each, `_x0`.. per entry state."""
     keys = keys or []
     out_fields = [f for f in ex.schema.fields if f.name != "_ctx"]
-    out_schema = T.StructType(out_fields + [T.StructField("_mask", T.IntegerType())] + [
+    out_schema = T.StructType(out_fields + [T.StructField("_mask", T.IntegerType()),
+                                           T.StructField("_nth", T.LongType())] + [
         T.StructField(f"_x{s}", T.IntegerType()) for s in range(count)])
     ordered = ex.repartition(*keys, "_chunk").sortWithinPartitions(
         *keys, "_chunk", "_t", *[F.asc_nulls_last(c) for c in order_cols])
@@ -168,9 +162,10 @@ def simulate_chunks(ex: DataFrame, order_cols: list[str], keys: list[str] | None
 
 
 def chunk_summaries(sim: DataFrame, keys: list[str] | None = None, count: int = BURST_COUNT) -> DataFrame:
-    """One row per (key, chunk) with its exit states."""
+    """One row per (key, chunk) with its exit states, those of its last record."""
     keys = keys or []
-    return sim.groupBy(*keys, "_chunk").agg(*[F.first(f"_x{s}").alias(f"_x{s}") for s in range(count)])
+    exits = F.max_by(F.struct(*[f"_x{s}" for s in range(count)]), "_nth").alias("_exits")
+    return sim.groupBy(*keys, "_chunk").agg(exits).select(*keys, "_chunk", "_exits.*")
 
 
 def chunk_entries(summary: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -194,7 +189,7 @@ def select_fires(sim: DataFrame, entries: DataFrame, keys: list[str] | None = No
     for k in keys:
         cond = cond & sim[k].eqNullSafe(e["_e_" + k])
     fired = sim.join(e, cond).filter(F.expr("shiftright(_mask, _entry) & 1") == 1)
-    return fired.drop("_mask", *[f"_x{s}" for s in range(count)], "_entry", "_e_chunk", "_t", "_chunk",
+    return fired.drop("_mask", "_nth", *[f"_x{s}" for s in range(count)], "_entry", "_e_chunk", "_t", "_chunk",
                       *["_e_" + k for k in keys])
 
 

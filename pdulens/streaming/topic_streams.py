@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pdulens import schemas as S
 from pdulens.functions.jsonfields import is_json_object, parse_json_value, value_text
 from pdulens.functions.timefuncs import from_epoch_ms
-from pdulens.operators.alerts import (CHUNK_US, SLOW_MS, burst_fires, chunk_entries, chunk_summaries,
+from pdulens.operators.alerts import (BURST_COUNT, SLOW_MS, burst_fires, chunk_entries, chunk_summaries,
                                       select_fires, simulate_chunks, threshold_alerts, with_chunks,
                                       with_context)
 from pdulens.operators.topics import OFFSET_KEY
@@ -304,20 +304,18 @@ BURST_ORDER = ["sequence_number", "partition", "offset"]
 _CHUNK_IDS = T.StructType([T.StructField("_chunk", T.LongType())])
 
 
-def run_burst_alerts(records: DataFrame, work: str, checkpoint: str, settle: str = "3 hours",
-                     publish_format: str = "parquet", publish_options: dict | None = None, trigger: dict | None = None):
-    """Burst alerts over the transaction topic, emitted once each when their chunk has settled.
+def run_burst_alerts(records: DataFrame, work: str, checkpoint: str, publish_format: str = "parquet",
+                     publish_options: dict | None = None, trigger: dict | None = None):
+    """Burst alerts over the transaction topic, announced by the micro-batch that completes the burst.
 
     Each micro-batch logs its slow records by time chunk (and batch id, so a
-    replay overwrites itself), re-simulates only the chunks it touched and the
-    chunks right after them, keeps one summary row per chunk, and re-chains the
-    summaries (one row per chunk, bounded by the time span).  Alerts are
-    emitted from chunks that ended `settle` before the newest slow record;
-    `flush_burst_alerts` emits the rest when a finite stream ends.
+    replay overwrites itself) and re-simulates only the chunks it touched and
+    the chunks right after them.  Alerts not announced before are published and
+    appended to `{work}/alerts`: each at least once, and again only after a crash
+    between the two steps.  A late record may shift the count of later ones; what
+    was announced then stays, and `current_burst_alerts` reads the exact alerts.
     """
     spark = records.sparkSession
-    publish_options = publish_options or {}
-    settle_us = _interval_us(spark, settle)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{work}/slow/batch_id={batch_id}"
@@ -326,75 +324,69 @@ def run_burst_alerts(records: DataFrame, work: str, checkpoint: str, settle: str
          .write.mode("overwrite").partitionBy("_chunk").parquet(path))
         written = spark.read.schema(T.StructType(SLOW_SCHEMA.fields + _CHUNK_IDS.fields)).parquet(path)
         touched = [r[0] for r in written.select("_chunk").distinct().collect()]
-        # With no new slow record nothing can change or newly settle.
         if touched:
-            _advance(spark, work, touched, settle_us, publish_format, publish_options)
+            _announce_bursts(spark, work, touched, publish_format, publish_options or {})
 
     w = slow_transaction_records(records).writeStream.foreachBatch(write)
     return run_stream(w, checkpoint, trigger)
 
 
-def _interval_us(spark: SparkSession, interval: str) -> int:
-    return spark.range(1).select(
-        F.expr(f"unix_micros(TIMESTAMP '1970-01-01 00:00:00' + INTERVAL {interval})")).first()[0]
-
-
-def _advance(spark, work, touched, settle_us, publish_format, publish_options, final: bool = False):
-    slow_schema = T.StructType(SLOW_SCHEMA.fields + [T.StructField("batch_id", T.LongType())] + _CHUNK_IDS.fields)
-    slow_all = read_parquet_or_empty(spark, f"{work}/slow", slow_schema)
-    redo = sorted(set(touched) | {c + 1 for c in touched})
-    if redo:
-        need = sorted(set(redo) | {c - 1 for c in redo})
-        rows = slow_all.filter(F.col("_chunk").isin(need)).select(*SLOW_SCHEMA.fieldNames())
-        ex = with_context(with_chunks(rows, "alert_time")).filter(F.col("_chunk").isin(redo))
-        sim = simulate_chunks(ex, BURST_ORDER)
-        (sim.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_chunk").parquet(f"{work}/sim"))
-    sim_schema = T.StructType(
-        [f for f in SLOW_SCHEMA.fields] + [T.StructField("_t", T.LongType()), T.StructField("_mask", T.IntegerType())]
-        + [T.StructField(f"_x{i}", T.IntegerType()) for i in range(5)] + _CHUNK_IDS.fields)
-    sim_all = read_parquet_or_empty(spark, f"{work}/sim", sim_schema)
-    if redo:
-        # One row per chunk: its exit states and its newest record time.
-        summary = sim_all.filter(F.col("_chunk").isin(redo)).groupBy("_chunk").agg(
-            *[F.first(f"_x{i}").alias(f"_x{i}") for i in range(5)], F.max("_t").alias("_tmax"))
-        (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_chunk").parquet(f"{work}/summary"))
-    summary_schema = T.StructType([T.StructField(f"_x{i}", T.IntegerType()) for i in range(5)]
-                                  + [T.StructField("_tmax", T.LongType())] + _CHUNK_IDS.fields)
-    summaries = read_parquet_or_empty(spark, f"{work}/summary", summary_schema)
-
-    # Chunks whose end lies `settle` before the newest slow record are final.
-    chunk_rows = summaries.select("_chunk", "_tmax").collect()
-    if not chunk_rows:
-        return
-    newest_us = max(r[1] for r in chunk_rows)
-    last_settled = (newest_us - settle_us) // CHUNK_US - 1
-    done = [r[0] for r in read_parquet_or_empty(spark, f"{work}/final", _CHUNK_IDS).collect()]
-    chunks = [r[0] for r in chunk_rows]
-    settled = [c for c in chunks if final or c <= last_settled]
-    candidates = sorted(c for c in settled if c not in done or c in redo)
-    if not candidates:
-        return
-    fired = select_fires(sim_all.filter(F.col("_chunk").isin(candidates)), chunk_entries(summaries.drop("_tmax")))
-    alerts = _alert_columns(fired)
-    emitted = read_parquet_or_empty(spark, f"{work}/alerts", ALERT_SCHEMA)
-    new = alerts.join(emitted.select("partition", "offset"), ["partition", "offset"], "left_anti")
+_EXITS = [T.StructField(f"_x{i}", T.IntegerType()) for i in range(BURST_COUNT)]
+
+
+def _simulated(spark: SparkSession, work: str) -> DataFrame:
+    return read_parquet_or_empty(spark, f"{work}/sim", T.StructType(
+        [*SLOW_SCHEMA.fields, T.StructField("_t", T.LongType()), T.StructField("_mask", T.IntegerType()),
+         T.StructField("_nth", T.LongType()), *_EXITS, *_CHUNK_IDS.fields]))
+
+
+def _replace_chunks(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_chunk").parquet(path))
+
+
+def _entry_states(exits: dict[int, list[int]]) -> dict[int, int]:
+    """Each chunk's entry state, from the exit states of the chunks before it."""
+    state, entries = 0, {}
+    for chunk in sorted(exits):
+        entries[chunk], state = state, exits[chunk][state]
+    return entries
+
+
+def _announce_bursts(spark: SparkSession, work: str, touched: list[int], publish_format: str,
+                     publish_options: dict) -> None:
+    redo = sorted({c + k for c in touched for k in (0, 1)})
+    logged = T.StructType([*SLOW_SCHEMA.fields, T.StructField("batch_id", T.LongType()), *_CHUNK_IDS.fields])
+    slow = (spark.read.schema(logged).parquet(f"{work}/slow")
+            .filter(F.col("_chunk").isin(sorted({c - k for c in redo for k in (0, 1)}))).select(*SLOW_SCHEMA.fieldNames()))
+    chunks = with_context(with_chunks(slow, "alert_time")).filter(F.col("_chunk").isin(redo))
+    _replace_chunks(simulate_chunks(chunks, BURST_ORDER), f"{work}/sim")
+
+    # One row per chunk, so their number is bounded by the time span.
+    summary = T.StructType([*_EXITS, *_CHUNK_IDS.fields])
+    before = {r["_chunk"]: list(r)[:-1] for r in read_parquet_or_empty(spark, f"{work}/summary", summary).collect()}
+    redone = chunk_summaries(_simulated(spark, work).filter(F.col("_chunk").isin(redo))).select(*summary.fieldNames()).collect()
+    old, new = _entry_states(before), _entry_states(before | {r["_chunk"]: list(r)[:-1] for r in redone})
+    changed = [(c, state) for c, state in new.items() if c in redo or old[c] != state]
+
+    entries = spark.createDataFrame(changed, "_chunk long, _entry int")
+    fired = select_fires(_simulated(spark, work).filter(F.col("_chunk").isin([c for c, _ in changed])), entries)
+    known = read_parquet_or_empty(spark, f"{work}/alerts", ALERT_SCHEMA)
     stage = f"{work}/_new"
-    new.write.mode("overwrite").parquet(stage)
+    (_alert_columns(fired).join(known.select("partition", "offset"), ["partition", "offset"], "left_anti")
+     .write.mode("overwrite").parquet(stage))
     staged = spark.read.schema(ALERT_SCHEMA).parquet(stage)
-    # Published before they count as emitted: after a crash in between they are published again, never lost.
-    if publish_format == "kafka":
-        alert_topic_records(staged).write.format("kafka").options(**publish_options).save()
-    else:
-        alert_topic_records(staged).write.mode("append").parquet(f"{work}/published")
-    staged.write.mode("append").parquet(f"{work}/alerts")
-    fresh = [c for c in candidates if c not in done]
-    if fresh:
-        spark.createDataFrame([(c,) for c in fresh], _CHUNK_IDS).write.mode("append").parquet(f"{work}/final")
-
-
-def flush_burst_alerts(spark: SparkSession, work: str, publish_format: str = "parquet",
-                       publish_options: dict | None = None) -> None:
-    """Emits the alerts of every chunk not yet emitted (end of a finite stream)."""
-    _advance(spark, work, [], 0, publish_format, publish_options or {}, final=True)
+    if not staged.isEmpty():
+        # Published before they count as announced: after a crash in between they are published again, never lost.
+        if publish_format == "kafka":
+            alert_topic_records(staged).write.format("kafka").options(**publish_options).save()
+        else:
+            alert_topic_records(staged).write.mode("append").parquet(f"{work}/published")
+        staged.write.mode("append").parquet(f"{work}/alerts")
+    # Last, so that a batch replayed after a crash finds the same chunks changed.
+    _replace_chunks(spark.createDataFrame(redone, summary), f"{work}/summary")
+
+
+def current_burst_alerts(spark: SparkSession, work: str) -> DataFrame:
+    """The alerts of all records received so far, exact in whatever order they came."""
+    summaries = read_parquet_or_empty(spark, f"{work}/summary", T.StructType([*_EXITS, *_CHUNK_IDS.fields]))
+    return _alert_columns(select_fires(_simulated(spark, work), chunk_entries(summaries)))
