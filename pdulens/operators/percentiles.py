@@ -22,63 +22,19 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(df: DataFrame, col: str, ps, names, bucket_width: float = 1.0) -> DataFrame:
-    spark = df.sparkSession
-    v = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    v = v.withColumn("_b", F.floor(F.col("_v") / bucket_width))
-    buckets = v.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
-    w_all = Window.orderBy("_b")
-    buckets = (buckets.withColumn("_cum", F.sum("_c").over(w_all.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_n", F.sum("_c").over(Window.partitionBy())))
-
-    # Needed ranks: lo = floor(h) and lo + 1 (capped at n), per percentile.
-    rows = []
-    for i, p in enumerate(ps):
-        rows.append(F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")))
-    need = buckets.select("_n").limit(1).select(F.explode(F.array(*rows)).alias("_t"), "_n")
-    need = need.select(F.col("_t._i").alias("_i"), F.col("_t._p").alias("_p"), "_n")
-    need = need.withColumn("_h", F.lit(1.0) + (F.col("_n") - 1) * F.col("_p"))
-    need = need.withColumn("_lo", F.floor("_h").cast("long"))
-    need = need.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n")))
-    ranks = need.select("_i", "_h", "_lo", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_r")).distinct()
-
-    # The bucket table is small in practice; adaptive execution broadcasts it
-    # when its measured size allows, and shuffles otherwise.
-    located = ranks.join(
-        buckets.select("_b", "_c", "_cum"),
-        (F.col("_r") > F.col("_cum") - F.col("_c")) & (F.col("_r") <= F.col("_cum")),
-    ).select("_i", "_h", "_lo", "_r", "_b", (F.col("_cum") - F.col("_c")).alias("_before"))
-    # At most 2 * len(ps) buckets are needed: a fixed-size broadcast.
-    target_buckets = located.select("_b", "_before").distinct()
-    values = (
-        v.join(F.broadcast(target_buckets), "_b")
-        .groupBy("_b", "_before", "_v").agg(F.count(F.lit(1)).alias("_vc"))
-    )
-    wb = Window.partitionBy("_b").orderBy("_v")
-    values = values.withColumn(
-        "_vcum", F.col("_before") + F.sum("_vc").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-    stat = located.join(values, "_b").filter(
-        (F.col("_r") > F.col("_vcum") - F.col("_vc")) & (F.col("_r") <= F.col("_vcum"))
-    ).select("_i", "_h", "_lo", "_r", "_v")
-    per_p = stat.groupBy("_i").agg(
-        F.first("_h").alias("_h"),
-        F.min_by("_v", "_r").alias("_x_lo"),
-        F.max_by("_v", "_r").alias("_x_hi"),
-    ).withColumn(
-        "_q", F.col("_x_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_x_hi") - F.col("_x_lo")))
-    wide = per_p.agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)])
-    # One row even for empty input (all NULL).
-    return spark.range(1).join(wide, how="left").select(*names)
+    """One row with the exact percentiles of all rows; all NULL without any value."""
+    return exact_percentiles_by(df, col, ps, names, [], bucket_width)
 
 
 def exact_percentiles_by(df: DataFrame, col: str, ps, names, by: list[str],
                          bucket_width: float = 1.0) -> DataFrame:
     """Per group of `by`, exact continuous percentiles of `col` (NULLs ignored).
 
-    Same two passes as `exact_percentiles`, per group: bucket counts (bounded by
+    The two passes run per group: bucket counts (bounded by
     groups x value range), a running count per group over its buckets, then only
     the rows of the at most 2 * len(ps) target buckets of each group are counted
     per exact value.  Groups with no value are absent from the result; a NULL
-    group key is a group of its own.
+    group key is a group of its own.  Without `by`, all rows are one group.
     """
     v = df.select(*by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     v = v.withColumn("_b", F.floor(F.col("_v") / bucket_width))
