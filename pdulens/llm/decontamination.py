@@ -1,6 +1,6 @@
 """Search of training documents for copies of benchmark items, edited ones included.
 
-Rare word n-grams of the items are seeds.  A seed found in a document gives a place
+Every run of three words of an item is a seed.  A seed found in a document gives a place
 to compare, and a Smith-Waterman alignment of the words there with the item scores
 the copy, whatever words were changed, added or left out.
 """
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pdulens.llm.words import HashIndex, Words, text_buffers, text_groups
 
 SEED_WORDS = 3
+#: Places that seeds propose, held in memory at a time.
+HELD = 1_000_000
 #: Words by which a copy may be shifted against its seed on either side.
 SLACK = 16
 GAP = MISMATCH = 0.5
@@ -45,43 +47,54 @@ class ItemSeeds:
     def __init__(self, ids: list, texts: list):
         self.ids, words = ids, Words(*text_buffers(pa.array(texts, pa.string())))
         self.words, self.bounds = words.hashes, words.bounds
-        seeds, self.seed_bounds = words.shingles(SEED_WORDS)
-        self.item = np.repeat(np.arange(len(ids)), np.diff(self.seed_bounds))
-        self.at = np.arange(len(seeds)) - self.seed_bounds[:-1][self.item]
-        self._index(seeds)
-
-    def _index(self, seeds: np.ndarray) -> None:
+        known, self.number = np.unique(self.words, return_inverse=True)
+        self.known = HashIndex(known)
+        seeds, bounds = words.shingles(SEED_WORDS)
+        item = np.repeat(np.arange(len(ids)), np.diff(bounds))
         order = np.argsort(seeds, kind="stable")
         keys, first = np.unique(seeds[order], return_index=True)
-        self.seeds, self.item, self.at = seeds[order], self.item[order], self.at[order]
+        self.item, self.at = item[order], (np.arange(len(seeds)) - bounds[:-1][item])[order]
         self.keys, self.first = HashIndex(keys), np.append(first, len(order))
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Keeps the rarest of every three neighbouring seeds of an item, so that each part of it has one.
-
-        counts: how often each distinct seed occurs in the documents.
-        """
-        count = counts[self.keys.find(self.seeds)]
-        order = np.lexsort((self.at, count, self.at // 3, self.item))
-        group = self.item[order] * (1 << 32) + self.at[order] // 3
-        keep = order[np.append(True, group[1:] != group[:-1])] if len(order) else order
-        self.item, self.at = self.item[keep], self.at[keep]
-        self._index(self.seeds[keep])
-
-    def search(self, words: Words, least: float) -> Iterator[tuple[int, int, float]]:
-        """(text, item, score) of each item of which a text holds a copy with at least this score."""
+    def _places(self, words: Words, least: float) -> np.ndarray:
+        """Distinct (text, item, start / SLACK) where a seed lies and the text has enough of the item's words."""
         h, bounds = words.shingles(SEED_WORDS)
         key = self.keys.find(h)
         hit = np.flatnonzero(key >= 0)
         key = key[hit]
         times = self.first[key + 1] - self.first[key]
         after = np.cumsum(times)
-        seed = np.repeat(self.first[key] - after + times, times) + np.arange(int(times.sum()))
-        text = np.repeat(np.searchsorted(bounds, hit, "right") - 1, times)
-        start = np.repeat(hit, times) - bounds[text] - self.at[seed]
-        if not len(seed):
-            return
-        place = np.unique(np.stack([text, self.item[seed], start // SLACK], 1), axis=0)
+        cuts = np.flatnonzero(np.diff(after // HELD, prepend=0, append=-1))
+        places, a = [np.zeros((0, 3), np.int64)], 0
+        for b in cuts:
+            n = times[a:b]
+            seed = np.repeat(self.first[key[a:b]] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+            text = np.repeat(np.searchsorted(bounds, hit[a:b], "right") - 1, n)
+            start = np.repeat(hit[a:b], n) - bounds[text] - self.at[seed]
+            found = np.stack([text, self.item[seed], start // SLACK], 1)
+            places.append(self._with_words(words, np.unique(found, axis=0), least))
+            a = b
+        return np.unique(np.concatenate(places), axis=0)
+
+    def _with_words(self, words: Words, place: np.ndarray, least: float) -> np.ndarray:
+        """The places whose text has at least the share `least` of the item's words; no other can score as much."""
+        texts, first = np.unique(place[:, 0], return_index=True)
+        keep, present = np.zeros(len(place), bool), np.zeros(len(self.known.keys) + 1, bool)
+        for t, a, b in zip(texts, first, np.append(first, len(place))[1:], strict=True):
+            number = self.known.find(words.hashes[words.bounds[t]:words.bounds[t + 1]])
+            present[number] = True
+            present[-1] = False  # where unknown words went
+            items, at = np.unique(place[a:b, 1], return_inverse=True)
+            size = self.bounds[items + 1] - self.bounds[items]
+            ends = np.cumsum(size)
+            own = np.repeat(self.bounds[items] - ends + size, size) + np.arange(ends[-1])
+            keep[a:b] = (np.add.reduceat(present[self.number[own]].astype(np.int64), ends - size) >= least * size)[at]
+            present[number] = False
+        return place[keep]
+
+    def search(self, words: Words, least: float) -> Iterator[tuple[int, int, float]]:
+        """(text, item, score) of each item of which a text holds a copy with at least this score."""
+        place = self._places(words, least)
         size = np.diff(self.bounds)[place[:, 1]]
         place, size = place[np.argsort(size, kind="stable")], np.sort(size)
         found: dict[tuple[int, int], float] = {}
@@ -108,9 +121,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
     docs has doc_id and text, benchmark item_id and text.  The score is the alignment's
     share of a whole copy: 1 for a literal one, less by each edit; `least` is the least
     reported.  Items are sought in blocks of about block_items, so a benchmark of any
-    size is searched with bounded memory; each block reads the documents twice, to count its
-    seeds and to find copies.  Null and empty texts hold nothing, items of under three
-    words are not sought, and repeated rows are searched each for itself.
+    size is searched with bounded memory; each block reads the documents once.  A copy has
+    three neighbouring words of the item unchanged at least.  Null and empty texts hold
+    nothing, items of under three words are not sought, and repeated rows are searched
+    each for itself.
     """
     spark = docs.sparkSession
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
@@ -121,29 +135,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         rows.sort(key=lambda r: (str(r.item_id), r.text))
         seeds = ItemSeeds([r.item_id for r in rows], [r.text for r in rows])
-        seeds.keep_rare(_seed_counts(docs, seeds))
         found = found.unionByName(_search_block(docs, seeds, least, item_kind))
     return found
 
 
-def _seed_counts(docs: DataFrame, seeds: ItemSeeds) -> np.ndarray:
-    shared = docs.sparkSession.sparkContext.broadcast(seeds.keys)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.keys), np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_groups(batch["text"]):
-                at = shared.value.find(Words(data, offsets).shingles(SEED_WORDS)[0])
-                total += np.bincount(at[at >= 0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(len(seeds.keys.keys), np.int64)
-    counts[[r.seed for r in rows]] = [r.n for r in rows]
-    return counts
-
-
 def _search_block(docs: DataFrame, seeds: ItemSeeds, least: float, item_kind: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
