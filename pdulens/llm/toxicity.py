@@ -1,7 +1,7 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Terms are word beginnings, which stay the same under endings.  Only terms that
-tell toxic from other examples enter the vectors.  A block-max inverted index finds
+Terms are whole words without punctuation.  Only terms that tell toxic from other
+examples enter the vectors.  A block-max inverted index finds
 the nearest examples exactly, skipping blocks that cannot hold one.  The neighbours
 vote with their cosines, and votes are calibrated on the examples themselves.
 """
@@ -21,6 +21,14 @@ from pdulens.llm.words import HashIndex, Words, text_groups
 BLOCK = 64
 #: Chi-squared value (one degree of freedom) from which a term counts as telling.
 TELLING = 30.0
+#: Each byte, with a space for ASCII punctuation.
+_PLAIN = np.array([32 if c < 128 and not chr(c).isalnum() else c for c in range(256)], np.uint8)
+
+
+def term_hashes(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """The hashes of each text's words, in lower case and without punctuation."""
+    words = Words(_PLAIN[data[offsets[0]:offsets[-1]]], offsets - offsets[0])
+    return np.split(words.hashes, words.bounds[1:-1])
 
 
 class ExampleIndex:
@@ -63,19 +71,25 @@ class ExampleIndex:
     def nearest(self, term: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The k nearest examples of a unit vector and their cosines, the nearest first."""
         bound = weight @ self.most[term]
-        best, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == self.k and bound[block] <= cosine[-1]:
-                break
-            found = np.zeros(BLOCK)
-            for t, w in zip(term, weight, strict=True):
-                a, b = self.cells[t * self.blocks + block:t * self.blocks + block + 2]
-                found[self.posting[a:b] - block * BLOCK] += w * self.weight[a:b]
+        blocks = np.argsort(-bound, kind="stable")
+        blocks = blocks[bound[blocks] > 0]
+        best, cosine, take = np.zeros(0, np.int64), np.zeros(0), 4
+        while len(blocks):
+            cell = term[:, None] * self.blocks + blocks[:take]
+            size = self.cells[cell + 1] - self.cells[cell]
+            n = size.ravel()
+            at = np.repeat(self.cells[cell].ravel() - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+            found = np.bincount(self.posting[at], np.repeat(weight, size.sum(axis=1)) * self.weight[at], len(self.ids))
             at = np.flatnonzero(found)
-            at = at[at + block * BLOCK != skip]
-            best, cosine = np.append(best, at + block * BLOCK), np.append(cosine, found[at])
+            at = at[at != skip]
+            best, cosine = np.append(best, at), np.append(cosine, found[at])
+            if len(best) > self.k:
+                near = cosine >= np.partition(cosine, -self.k)[-self.k]
+                best, cosine = best[near], cosine[near]
             keep = np.lexsort((best, -cosine))[:self.k]
-            best, cosine = best[keep], cosine[keep]
+            best, cosine, blocks, take = best[keep], cosine[keep], blocks[take:], 4 * take
+            if len(best) == self.k:
+                blocks = blocks[bound[blocks] > cosine[-1]]
         return best, cosine
 
     def _calibrate(self, example, term, weight, order, silent: np.ndarray) -> None:
@@ -122,9 +136,7 @@ def fit_toxicity_index(docs: DataFrame, labels: DataFrame, max_examples: int = 8
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_groups(batch["text"]):
-                words = Words(data, offsets)
-                h, b = words.stems(), words.bounds
-                found = [np.unique(h[b[i]:b[i + 1]], return_counts=True) for i in range(end - first)]
+                found = [np.unique(h, return_counts=True) for h in term_hashes(data, offsets)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][first:end], batch["label"][first:end],
                      pa.array([t.tobytes() for t, _ in found], pa.binary()),
@@ -155,10 +167,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") ->
     @F.arrow_udf("struct<score: double, evidence: array<bigint>>")
     def score(texts: pa.Array) -> pa.Array:
         found = []
-        for first, end, data, offsets in text_groups(texts):
-            words = Words(data, offsets)
-            h, b = words.stems(), words.bounds
-            found += [shared.value.score(h[b[i]:b[i + 1]]) for i in range(end - first)]
+        for _, _, data, offsets in text_groups(texts):
+            found += [shared.value.score(h) for h in term_hashes(data, offsets)]
         return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()),
                                            pa.array([e for _, e in found], pa.list_(pa.int64()))], ["score", "evidence"])
 

@@ -77,15 +77,6 @@ class Words:
         self.bounds = np.searchsorted(starts, offsets - base)
         self.starts, self.ends = starts + base, ends + base
 
-    def stems(self, n: int = 4) -> np.ndarray:
-        """Hashes of the first n bytes of each word, in lower case."""
-        code = np.zeros(len(self.starts), np.uint64)
-        for k in range(n):
-            at = self.starts + k
-            byte = _LOWER[self.data[np.minimum(at, self.ends - 1)]].astype(np.uint64) + np.uint64(1)
-            code = code * np.uint64(257) + np.where(at < self.ends, byte, np.uint64(0))
-        return mix(code)
-
     def shingles(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of n words within a text, and each text's bounds among them."""
         h, sizes = self.hashes, np.diff(self.bounds)
