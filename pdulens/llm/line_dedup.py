@@ -44,14 +44,14 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
 
 
 def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.02,
-                           min_pages: int = 5, max_share: float = 0.5) -> DataFrame:
+                           min_pages: int = 5) -> DataFrame:
     """The documents without their site's boilerplate lines, and n_dropped, the number of lines dropped.
 
     A line is boilerplate if more than `ratio` of the site's distinct pages, and at
     least `min_pages`, contain it; lines are compared without surrounding blanks.
-    Where such lines make up more than `max_share` of a text, the text is itself a
-    copy of other pages rather than a framed page, and stays whole.  Other lines,
-    their order and blank lines stay as they are.  A null text stays null, null
+    All of them go, however much of a text they fill; only a text without any line of
+    its own is itself what other pages repeat, and stays whole.  Other lines, their
+    order and blank lines stay as they are.  A null text stays null, null
     sites form one site, and an input column named n_dropped is replaced.
     """
     found = small_side(stored(boilerplate_lines(docs, site, text, ratio, min_pages), "boilerplate_lines")
@@ -61,7 +61,7 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
     joined = (docs.join(found, docs[site].eqNullSafe(found["_bp_site"]), "left")
               .withColumn("_bp_kept", F.when(F.col("_bp_lines").isNotNull(), kept))
               .withColumn("_bp_text", F.array_join("_bp_kept", "\n")))
-    cut = F.col("_bp_text").isNotNull() & (F.length("_bp_text") >= (1 - max_share) * F.length(text))
+    cut = F.coalesce(F.exists("_bp_kept", lambda x: F.btrim(x, F.lit(BLANKS)) != ""), F.lit(False))
     return (joined.withColumn("n_dropped", F.when(cut, F.size(all_lines) - F.size("_bp_kept")).otherwise(0))
             .withColumn(text, F.when(cut, F.col("_bp_text")).otherwise(F.col(text)))
             .drop("_bp_site", "_bp_lines", "_bp_kept", "_bp_text"))
