@@ -24,23 +24,18 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
 
     Exact copies of a page count as one page, so that a text stored many times does
     not look like boilerplate.  A site has at most (mean lines per page / ratio)
-    such lines.  Pages are counted before the shuffle as far as possible, so a large
-    site is no single task.
+    such lines, and only these are gathered.  Pages are counted before the shuffle as
+    far as possible, so a large site is no single task.
     """
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
     keys = F.array_distinct(F.transform(lines, _line_key))
-    seen = (docs.where(F.col(text).isNotNull())
-            .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"),
-                    F.explode(F.array_append(keys, F.lit(None).cast("long"))).alias("line"))
-            .groupBy("site", "line").agg(F.count_distinct("page").alias("pages")))
-    # The row with line NULL counts the site's pages; it comes from the same pass as its lines.
-    frequent = seen.where((F.col("pages") >= min_pages) | F.col("line").isNull())
-    return (frequent.groupBy("site")
-            .agg(F.max(F.when(F.col("line").isNull(), F.col("pages"))).alias("total"),
-                 F.collect_list(F.when(F.col("line").isNotNull(), F.struct("line", "pages"))).alias("found"))
-            .select("site", F.transform(F.filter("found", lambda x: x["pages"] > ratio * F.col("total")),
-                                        lambda x: x["line"]).alias("lines"))
-            .where(F.size("lines") > 0))
+    pages = docs.where(F.col(text).isNotNull()).select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), keys.alias("keys"))
+    total = small_side(stored(pages.groupBy("site").agg(F.count_distinct("page").alias("total")), "site_pages")
+                       .withColumnRenamed("site", "of"))
+    shared = (pages.select("site", "page", F.explode("keys").alias("line"))
+              .groupBy("site", "line").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= min_pages))
+    return (shared.join(total, F.col("site").eqNullSafe(F.col("of"))).where(F.col("pages") > ratio * F.col("total"))
+            .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
 def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.02,
