@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pdulens.llm import (decontamination, line_dedup, lm_score, main_text, near_dedup, packing, quality_model,
-                         quality_rules, secret_scan, toxicity)
+from pdulens.llm import (decontamination, line_dedup, lm_score, main_text, near_dedup, packing, personal_data,
+                         quality_model, quality_rules, secret_scan, toxicity)
 from pdulens.llm.tables import id_fold, read_documents
 
 GOOD_SCORE = 0.3
@@ -77,3 +77,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a copy of a benchmark item, literal or edited."""
     return decontamination.find_contamination(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document, by kind and place."""
+    docs = read_documents(spark, data_dir)
+    return personal_data.find_personal_data(docs, personal_data.fit_field(docs))
