@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pdulens.functions.timefuncs import utc_day
 from pdulens.operators import capture as C
@@ -30,9 +31,13 @@ def capture_topic_publish(spark, data_dir):
 
 
 def write_pdu_table(pdus: DataFrame, path: str) -> None:
-    """Writes decoded PDUs partitioned by UTC day of event_time, replacing those days."""
-    (pdus.withColumn("day", utc_day("event_time")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    """Writes decoded PDUs partitioned by UTC day of event_time and, within it, by capture file.
+
+    Files of one day may come one after another: a file replaces only its own rows, so
+    writing it again changes nothing.
+    """
+    (pdus.withColumn("day", utc_day("event_time")).withColumn("file_key", F.sha1(F.col("capture_file").cast("binary")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "file_key").parquet(path))
 
 
 def ingest_capture_files(files: DataFrame, pdu_path: str, rejected_path: str) -> None:

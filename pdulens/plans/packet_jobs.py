@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pdulens.functions.timefuncs import minute_of
-from pdulens.operators import bodies, decode, pairing
+from pdulens.operators import bodies, decode, pairing, reassembly
 from pdulens.session import apply_settings
 from pdulens.sources import tables
 
@@ -145,3 +145,8 @@ def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and sender: submitted messages, how many are segmented, and text sizes."""
     return bodies.message_text_stats(decode.decoded_pdus(_packets(spark, data_dir), keep_payload=True))
+
+
+def reassembled_pdus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SMPP PDU really exchanged, however it was cut into packets."""
+    return reassembly.reassembled_pdus(_packets(spark, data_dir))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pdulens.operators import alerts, decode, maintenance, pairing, reports
+from pdulens.operators import alerts, decode, maintenance, pairing, reassembly, reports
 from pdulens.plans import packet_jobs, report_jobs, table_jobs
 from tests.frames import duck, same_rows
 
@@ -21,6 +21,7 @@ CASES = {
     "packet_lookup": (packet_jobs.packet_lookup, decode.PACKET_LOOKUP_SQL),
     "packed_payloads": (packet_jobs.packed_payloads, decode.PACKED_PAYLOADS_SQL),
     "retransmitted_packets": (packet_jobs.retransmitted_packets, decode.RETRANSMITTED_PACKETS_SQL),
+    "reassembled_pdus": (packet_jobs.reassembled_pdus, reassembly.REASSEMBLED_PDUS_SQL),
     "capture_gaps": (packet_jobs.capture_gaps, decode.CAPTURE_GAPS_SQL),
     "packet_latency_per_minute": (packet_jobs.packet_latency_per_minute, pairing.PACKET_LATENCY_PER_MINUTE_SQL),
     "unanswered_requests": (packet_jobs.unanswered_requests, pairing.UNANSWERED_REQUESTS_SQL),

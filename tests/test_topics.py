@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 """JSON record parsing, quarantine and lateness (record values made up for tests)."""
 
 import datetime
@@ -113,3 +114,10 @@ def test_numbers_in_text_fields_keep_their_characters(spark):
     got = df.orderBy("i").select(parse_json_value("s STRING, n DOUBLE, t STRING").alias("j")).select("j.*").collect()
     assert [r.s for r in got] == ["1.50", "1e3", "1.0", "-0.0", "12345678901234567890123"]
     assert got[0].n == 1.5 and got[3].t == '"s": 5'
+
+
+def test_only_a_lone_object_is_a_record(spark):
+    from pdulens.functions.jsonfields import is_json_object
+    texts = ['{"sequence_number":5}', ' {"a":[1,2]} ', '{"sequence_number":5},"end"', '{"a":1},"end","end"', '{"a":1} {"b":2}', '{"a":1},', '[{"a":1}]', '"end"', "{}", "null"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object(F.col("t")).alias("ok")).collect()
+    assert [r.t for r in rows if r.ok] == [texts[0], texts[1], "{}"]

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from pdulens.plans import capture_jobs, packet_jobs, topic_jobs
 
 
@@ -34,3 +36,14 @@ def test_capture_ingest_rerun_is_stable(spark, sf001, scratch):
     assert pdus.count() == capture_jobs.capture_file_ingest(spark, sf001).count() > 0
     rejected = [r.path for r in spark.read.parquet(f"{scratch}/rejected").collect()]
     assert rejected.count("bad.pcap") == 1 and len(rejected) == len(set(rejected))
+
+
+def test_capture_files_of_one_day_ingested_one_by_one(spark, sf001, scratch):
+    whole = capture_jobs.capture_file_ingest(spark, sf001)
+    first = whole.first().event_time.date()
+    halves = [whole.where("packet_number % 2 = 0").withColumn("capture_file", F.lit("09.pcap")),
+              whole.where("packet_number % 2 = 1").withColumn("capture_file", F.lit("file:/10 o'clock.pcap"))]
+    for part in (halves[0], halves[1], halves[0]):
+        capture_jobs.write_pdu_table(part, f"{scratch}/pdus")
+    stored = spark.read.parquet(f"{scratch}/pdus")
+    assert stored.count() == whole.count() and stored.where(F.col("day") == F.lit(first)).select("capture_file").distinct().count() == 2
