@@ -1,18 +1,15 @@
 """The stored transaction table: upserts, status updates and retention.
 
-The table is Parquet partitioned by ``day`` (UTC date of submit_time).  Parquet
-has no MERGE, so each change is a DataFrame transform (`upserted`,
-`status_updated`, `retained`) followed by a rewrite of only the day partitions
-it touches: the new rows are staged in a fresh folder under the shared
-checkpoint root and then written with dynamic partition overwrite, which
-replaces exactly the staged days.  Writers take a lock file so only one runs at
-a time.  Each stored row carries the ids of the first and the last write it holds, so
-data and record change together, and logs may be replayed or come out of order.
+The table is Parquet partitioned by ``day`` (UTC date of submit_time).  Each change is a
+DataFrame transform (`upserted`, `status_updated`, `retained`, `maintained`) of only the
+days it touches, which then replace the old ones in one step (see `sources.versions`).
+Writers take a lock file so only one runs at a time.  Each stored row carries the ids
+of the first and the last write it holds, so data and record change together, and
+logs of upserts may be replayed or come out of order.
 """
 
 from __future__ import annotations
 
-import hashlib
 import time
 from contextlib import contextmanager
 
@@ -22,7 +19,7 @@ from pyspark.sql import types as T
 
 from pdulens import schemas as S
 from pdulens.functions.timefuncs import ms_between, utc_day
-from pdulens.session import work_dir
+from pdulens.sources.versions import Version, commit, current_version, file_system, read_version
 
 COLUMNS = S.TRANSACTION_COLUMNS
 #: The writes that the submit side and the response side of a stored row come from; NULL: none.
@@ -120,44 +117,54 @@ def retained(stored: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     return stored.filter((F.col("submit_time") >= cutoff) | F.col("submit_time").isNull())
 
 
-# --- the stored table -----------------------------------------------------------
+def maintained(stored: DataFrame, writes: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """The table after upserts and status writes together, in write_id order, and then retention.
+
+    A status write sets command_status, even to NULL, of the row that has its key by then, and
+    holds until a later upsert.  One without a key, or whose key has no row yet, changes nothing.
+    """
+    return retained(_written(stored, writes), as_of, days).select(*COLUMNS)
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, p
 
+def _written(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """`_merged`, and status writes newer than the last upsert of their row."""
+    rows = _merged(stored, writes)
+    last = (writes.filter((F.col("op") == "status") & F.col("sequence_number").isNotNull()).groupBy("sequence_number")
+            .agg(F.max("write_id").alias("_id"), F.max_by(F.struct("command_status"), "write_id").alias("_new")))
+    newer = F.col("_id") > F.coalesce("last_write_id", F.lit(-1))
+    return (rows.join(last, "sequence_number", "left")
+            .withColumn("command_status", F.when(newer, F.col("_new.command_status")).otherwise(F.col("command_status")))
+            .select(*rows.columns))
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm, fs, p = _jvm_fs(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(p) and len(fs.listStatus(p)) > 0)
 
+# --- the stored table -----------------------------------------------------------
 
-def create_table(spark: SparkSession, path: str) -> None:
-    """Creates the empty, day-partitioned transaction table if it does not exist."""
-    if table_exists(spark, path):
+def create_table(spark: SparkSession, path: str, rows: DataFrame | None = None) -> None:
+    """Creates the day-partitioned transaction table, empty or with these rows, if it does not exist."""
+    old = current_version(spark, path)
+    if old.number or old.folders:
         return
-    empty = spark.createDataFrame([], STORED).withColumn("day", utc_day("submit_time"))
-    empty.write.mode("append").partitionBy("day").parquet(path)
+    if rows is not None:
+        rows = _with_day(rows.select(*COLUMNS, *[F.lit(None).cast("long").alias(c) for c in WRITE_IDS]))
+    commit(spark, path, old, rows, "day")
 
 
-def _has_partitions(spark: SparkSession, path: str) -> bool:
-    _, fs, p = _jvm_fs(spark, path)
-    return fs.exists(p) and any(st.getPath().getName().startswith("day=") for st in fs.listStatus(p))
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", utc_day("submit_time"))
 
 
-def _read_stored(spark: SparkSession, path: str) -> DataFrame:
-    if not _has_partitions(spark, path):
-        return spark.createDataFrame([], STORED)
-    schema = T.StructType(STORED.fields + [T.StructField("day", T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*STORED.names)
+def _partition(day: str | None) -> str:
+    return f"day={day if day is not None else '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def _partitions(rows: DataFrame) -> set[str]:
+    """The partitions that the rows belong to; their number is bounded by the time span."""
+    return {_partition(r[0]) for r in rows.select(utc_day("submit_time").cast("string")).distinct().collect()}
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table (empty when it has no partitions yet)."""
-    return _read_stored(spark, path).select(*COLUMNS)
+    """The stored table as its newest version has it."""
+    return read_version(spark, path, current_version(spark, path), STORED).select(*COLUMNS)
 
 
 @contextmanager
@@ -167,7 +174,7 @@ def writer_lock(spark: SparkSession, path: str, expires_s: float = 6 * 3600):
     A lock older than expires_s counts as left by a writer that crashed; the next
     writer then takes the next number.  No write may run longer than that.
     """
-    jvm, fs, folder = _jvm_fs(spark, path)
+    jvm, fs, folder = file_system(spark, path)
     held = {st.getPath().getName(): st.getModificationTime() for st in fs.listStatus(folder)
             if st.getPath().getName().startswith("_writer-")} if fs.exists(folder) else {}
     if any(time.time() - made / 1000 < expires_s for made in held.values()):
@@ -181,41 +188,6 @@ def writer_lock(spark: SparkSession, path: str, expires_s: float = 6 * 3600):
         fs.delete(lock, False)
 
 
-def _rewrite_days(spark: SparkSession, path: str, rows: DataFrame, days: DataFrame | None = None) -> bool:
-    """Replaces exactly the day partitions present in `rows` (staged first); False if `rows` is empty.
-
-    Of `days`, those without rows are emptied.
-    """
-    stage = work_dir(spark, "stage")
-    rows.withColumn("day", utc_day("submit_time")).write.mode("overwrite").partitionBy("day").parquet(stage)
-    wrote = _has_partitions(spark, stage)
-    if wrote:
-        schema = T.StructType(STORED.fields + [T.StructField("day", T.DateType())])
-        staged = spark.read.schema(schema).parquet(stage)
-        left = staged.select(F.col("day").alias("_d")).distinct()
-        gone = [] if days is None else [r[0] for r in days.join(left, F.col("day").eqNullSafe(F.col("_d")), "left_anti")
-                                        .select(F.col("day").cast("string")).collect()]
-        (staged.select(*STORED.names, "day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
-        if gone:
-            with catalog_table(spark, path) as table:
-                for day in gone:
-                    _empty_day(spark, table, day)
-    jvm, fs, p = _jvm_fs(spark, stage)
-    fs.delete(p, True)
-    return wrote
-
-
-def _in_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows whose `day` is one of `days` (NULL day included, for rows without a submit time)."""
-    d = days.select(F.col("day").alias("_d"))
-    return rows.join(d, rows["day"].eqNullSafe(d["_d"]), "left_semi")
-
-
-def _days_of(df: DataFrame) -> DataFrame:
-    return df.select(utc_day("submit_time").alias("day")).distinct()
-
-
 def _not_applied(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """Upsert writes that can still change the stored rows.
 
@@ -231,6 +203,27 @@ def _not_applied(stored: DataFrame, writes: DataFrame) -> DataFrame:
     return w.join(rows, applied, "left_anti").drop("_of")
 
 
+def _replace_rows(spark: SparkSession, path: str, old: Version, keys: DataFrame, new: DataFrame, notes: dict | None = None,
+                  also: set[str] = frozenset(), keep=None) -> int:
+    """Puts `new` in place of the rows with these keys, in one step; returns the number of days rewritten.
+
+    The days of `also` are rewritten too.  `keep`, if given, picks the rows that stay.
+    """
+    stored = read_version(spark, path, old, STORED)
+    gone = stored.join(keys, "sequence_number", "left_semi")
+    days = _partitions(gone.select("submit_time").union(new.select("submit_time"))) | also
+    if not days and not notes:
+        return 0
+    others = read_version(spark, path, old, STORED, days).join(keys, "sequence_number", "left_anti")
+    rows = new.select(*STORED.names).unionByName(others.select(*STORED.names))
+    commit(spark, path, old, _with_day(rows if keep is None else keep(rows)) if days else None, "day", days, notes)
+    return len(days)
+
+
+def _keys(writes: DataFrame) -> DataFrame:
+    return writes.select("sequence_number").filter(F.col("sequence_number").isNotNull()).distinct()
+
+
 def apply_upserts(spark: SparkSession, path: str, writes: DataFrame) -> int:
     """Applies upsert writes to the stored table; returns the number of day partitions rewritten.
 
@@ -240,93 +233,71 @@ def apply_upserts(spark: SparkSession, path: str, writes: DataFrame) -> int:
     """
     create_table(spark, path)
     with writer_lock(spark, path):
-        stored = _read_stored(spark, path)
+        old = current_version(spark, path)
+        stored = read_version(spark, path, old, STORED)
         w = _not_applied(stored, writes)
-        touched_keys = w.select("sequence_number").filter(F.col("sequence_number").isNotNull()).distinct()
-        touched_stored = stored.join(touched_keys, "sequence_number", "left_semi")
-        new_state = _merged(touched_stored, w)
-        days = _days_of(touched_stored).unionByName(_days_of(new_state)).distinct()
-        untouched_same_day = (
-            _in_days(stored.withColumn("day", utc_day("submit_time")), days)
-            .join(touched_keys, "sequence_number", "left_anti")
-            .select(*STORED.names)
-        )
-        n_days = days.count()
-        _rewrite_days(spark, path, new_state.select(*STORED.names).unionByName(untouched_same_day), days)
-        return n_days
+        keys = _keys(w)
+        return _replace_rows(spark, path, old, keys, _merged(stored.join(keys, "sequence_number", "left_semi"), w))
 
 
 def apply_status_updates(spark: SparkSession, path: str, writes: DataFrame) -> int:
     """Applies status writes to the stored table, rewriting only the days of changed rows."""
     create_table(spark, path)
     with writer_lock(spark, path):
-        stored = _read_stored(spark, path).withColumn("day", utc_day("submit_time"))
-        keys = (writes.filter((F.col("op") == "status") & F.col("sequence_number").isNotNull())
-                .select("sequence_number").distinct())
-        changed_days = stored.join(keys, "sequence_number", "left_semi").select("day").distinct()
-        in_days = _in_days(stored, changed_days).select(*STORED.names)
-        result = status_updated(in_days, writes)
-        n = changed_days.count()
-        _rewrite_days(spark, path, result)
-        return n
+        old = current_version(spark, path)
+        keys = _keys(writes.filter(F.col("op") == "status"))
+        changed = read_version(spark, path, old, STORED).join(keys, "sequence_number", "left_semi")
+        return _replace_rows(spark, path, old, keys, status_updated(changed, writes))
 
 
-def _ddl() -> str:
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED.fields)
-    return f"{cols}, `day` date"
+def _expiry(spark: SparkSession, version: Version, as_of, days: int) -> tuple[set[str], set[str], int]:
+    """(partitions wholly before the cutoff, the cutoff's own one, the cutoff in microseconds)."""
+    # Day and time come from Spark as text and a number: Python would shift a datetime to its own time zone.
+    cutoff = spark.range(1).select(retention_cutoff(as_of, days).alias("c")).select(
+        utc_day("c").cast("string").alias("day"), F.unix_micros("c").alias("us")).first()
+    border = _partition(cutoff["day"])
+    dated = [n for n in version.folders if n != _partition(None)]
+    return {n for n in dated if n < border}, {n for n in dated if n == border}, cutoff["us"]
 
 
-@contextmanager
-def catalog_table(spark: SparkSession, path: str):
-    """The table folder registered as a session catalog table for partition statements.
+def _not_expired(cutoff_us: int):
+    return lambda rows: rows.filter(F.col("submit_time").isNull() | (F.unix_micros("submit_time") >= cutoff_us))
 
-    The entry is external (its LOCATION is the folder) and is dropped afterwards,
-    which leaves the data in place.
-    """
-    name = "pdulens_transactions_" + hashlib.sha1(path.encode()).hexdigest()[:16]
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl()}) USING parquet PARTITIONED BY (day) "
-              f"LOCATION '{path}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
+def apply_retention(spark: SparkSession, path: str, as_of=None, days: int = 30) -> None:
+    """Deletes rows submitted before as_of minus `days`.
 
-def _empty_day(spark: SparkSession, table: str, day: str | None) -> None:
-    """Overwrites a day partition with no rows; None is that of rows without a submit time."""
-    spark.createDataFrame([], STORED).createOrReplaceTempView("pdulens_no_rows")
-    value = "NULL" if day is None else f"DATE'{day}'"
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = {value}) SELECT * FROM pdulens_no_rows")
+    Days wholly before the cutoff leave the table without being read; only the day
+    that holds the cutoff is rewritten.  Rows without a submit time stay.
+    """
+    with writer_lock(spark, path):
+        old = current_version(spark, path)
+        expired, border, cutoff = _expiry(spark, old, as_of, days)
+        rows = _with_day(_not_expired(cutoff)(read_version(spark, path, old, STORED, border))) if border else None
+        if expired or border:
+            commit(spark, path, old, rows, "day", expired | border)
 
 
-def apply_retention(spark: SparkSession, path: str, as_of=None, days: int = 30) -> None:
-    """Deletes rows submitted before as_of minus `days`.
+def apply_maintenance(spark: SparkSession, path: str, writes: DataFrame, as_of=None, days: int = 30) -> int:
+    """Brings the stored table up to date with its write log: `maintained`, in one step.
 
-    Day partitions wholly before the cutoff are overwritten with no rows, which
-    removes them; only the day holding the cutoff is rewritten with its kept
-    rows.  Rows without a submit time live in the NULL-day partition and stay.
+    The table notes the highest write_id applied, and writes up to it are skipped, so
+    the log may be given whole each time and a repeated run changes nothing.  Returns the
+    number of days rewritten or dropped.
     """
+    create_table(spark, path)
     with writer_lock(spark, path):
-        # Day and time come from Spark as text and a number: Python would shift a datetime to its own time zone.
-        cutoff = spark.range(1).select(retention_cutoff(as_of, days).alias("c")).select(
-            utc_day("c").cast("string").alias("day"), F.unix_micros("c").alias("us")).first()
-        cutoff_day = cutoff["day"]
-        cols = ", ".join(f"`{c}`" for c in STORED.names)
-        stage = work_dir(spark, "retention")
-        kept = _read_stored(spark, path).filter(
-            (utc_day("submit_time") == F.lit(cutoff_day).cast("date")) & (F.unix_micros("submit_time") >= cutoff["us"]))
-        kept.write.mode("overwrite").parquet(stage)
-        spark.read.schema(STORED).parquet(stage).createOrReplaceTempView("pdulens_retention_kept")
-        with catalog_table(spark, path) as table:
-            for (part,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
-                day = part.split("=", 1)[1]
-                if day != "__HIVE_DEFAULT_PARTITION__" and day < cutoff_day:
-                    _empty_day(spark, table, day)
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{cutoff_day}') "
-                      f"SELECT {cols} FROM pdulens_retention_kept")
-        _, fs, p = _jvm_fs(spark, stage)
-        fs.delete(p, True)
+        old = current_version(spark, path)
+        new = writes.filter(F.col("write_id") > old.notes.get("last_write_id", -1))
+        last = new.agg(F.max("write_id")).first()[0]
+        expired, border, cutoff = _expiry(spark, old, as_of, days)
+        if last is None and not expired and not border:
+            return 0
+        keys = _keys(new)
+        stored = read_version(spark, path, old, STORED)
+        state = _written(stored.join(keys, "sequence_number", "left_semi"), new)
+        return _replace_rows(spark, path, old, keys, state, {} if last is None else {"last_write_id": last},
+                             expired | border, _not_expired(cutoff))
 
 
 # --- SQL statements of the same results (DuckDB dialect), for cross-checking ---------------
@@ -380,3 +351,19 @@ RETENTION_SQL = """
 SELECT * FROM transaction_rows
 WHERE submit_time >= TIMESTAMPTZ '2026-03-14 12:00:00+00' - INTERVAL 30 DAY OR submit_time IS NULL
 """
+
+# Upserts and status writes in one order, then retention.
+TRANSACTION_TABLE_MAINTENANCE_SQL = f"""
+WITH _rows AS ({UPSERT_TRANSACTIONS_SQL}),
+_upsert AS (
+  SELECT sequence_number, max(write_id) AS last_upsert FROM transaction_writes WHERE op = 'upsert' GROUP BY 1
+), _status AS (
+  SELECT sequence_number, max(write_id) AS id, arg_max({{'s': command_status}}, write_id) AS u
+  FROM transaction_writes WHERE op = 'status' AND sequence_number IS NOT NULL GROUP BY 1
+)
+SELECT r.row_id, r.sequence_number, r.message_type, r.source_ip, r.source_port, r.dest_ip, r.dest_port,
+       r.source_addr, r.destination_addr, r.submit_time, r.submit_resp_time, r.latency_ms,
+       CASE WHEN s.id > coalesce(p.last_upsert, -1) THEN s.u.s ELSE r.command_status END AS command_status
+FROM _rows r LEFT JOIN _status s USING (sequence_number) LEFT JOIN _upsert p USING (sequence_number)
+WHERE r.submit_time >= TIMESTAMPTZ '2026-03-14 12:00:00+00' - INTERVAL 30 DAY OR r.submit_time IS NULL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pdulens.operators import maintenance as M
 from pdulens.plans.report_jobs import DEFAULT_AS_OF
-from pdulens.session import apply_settings
+from pdulens.session import apply_settings, work_dir
 from pdulens.sources import tables
 
 
@@ -21,3 +21,12 @@ def update_status(spark, data_dir):
 def retention(spark, data_dir, as_of: str = DEFAULT_AS_OF, days: int = 30):
     apply_settings(spark)
     return M.retained(tables.transaction_rows(spark, data_dir), as_of, days)
+
+
+def transaction_table_maintenance(spark, data_dir, as_of: str = DEFAULT_AS_OF, days: int = 30):
+    """A copy of the stored table, brought up to date with the whole write log and freed of expired rows."""
+    apply_settings(spark)
+    path = work_dir(spark, "transaction_table")
+    M.create_table(spark, path, tables.transaction_rows(spark, data_dir))
+    M.apply_maintenance(spark, path, tables.transaction_writes(spark, data_dir), as_of, days)
+    return M.read_table(spark, path)

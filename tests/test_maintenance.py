@@ -6,6 +6,8 @@ import pytest
 
 from pdulens import schemas as S
 from pdulens.operators import maintenance as M
+from pdulens.sources import versions
+from pdulens.sources.versions import current_version
 
 T0 = datetime.datetime(2026, 3, 1, 12, 0, 0)
 WRITES = ("write_id long, written_at timestamp, op string, sequence_number long, submit_time timestamp, "
@@ -86,8 +88,7 @@ def test_writers_rewrite_days_and_replay_changes_nothing(spark, scratch):
     M.apply_retention(spark, path, as_of=_ms(86_400_000 + 30 * 86_400_000 - 1).isoformat(sep=" "), days=30)
     left = sorted((r.sequence_number for r in M.read_table(spark, path).collect()), key=lambda x: (x is None, x))
     assert left == [8, None]
-    days = [p for p in __import__("os").listdir(path) if p.startswith("day=")]
-    assert "day=2026-03-01" not in days
+    assert "day=2026-03-01" not in current_version(spark, path).folders
 
 
 def test_logs_out_of_order_give_the_state_of_the_whole_log(spark, scratch):
@@ -128,3 +129,66 @@ def test_lock_of_a_crashed_writer_expires(spark, scratch):
             pass
     with M.writer_lock(spark, scratch):
         pass
+
+
+LOG = [
+    (1, T0, "status", 7, None, None, None, None, 99),
+    (2, T0, "upsert", 7, _ms(0), None, "A", "X", None),
+    (3, T0, "status", 7, None, None, None, None, 8),
+    (4, T0, "status", 1, None, None, None, None, 11),
+    (5, T0, "upsert", 7, _ms(0), _ms(400), "A", "X", 0),
+    (6, T0, "status", 7, None, None, None, None, None),
+    (0, T0, "upsert", 3, _ms(50), _ms(90), "B", "X", 0),
+    (8, T0, "status", None, None, None, None, None, 5),
+]
+
+
+def _stored_rows(spark):
+    old = T0 - datetime.timedelta(days=40)
+    return _tx(spark, [dict(row_id=1, sequence_number=1, command_status=0, submit_time=T0), dict(row_id=2, sequence_number=2, submit_time=old),
+                       dict(row_id=3, sequence_number=3, submit_time=old, command_status=1), dict(row_id=4)])
+
+
+def test_upserts_and_status_writes_in_one_order(spark, scratch):
+    as_of = (T0 + datetime.timedelta(days=1)).isoformat(sep=" ")
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    log = spark.createDataFrame(LOG, WRITES)
+    want = rows(M.maintained(_stored_rows(spark), log, as_of))
+    assert {(r[0], r[1], r[12]) for r in want} == {(1, 1, 11), (4, None, None), (None, 7, None)}
+    # The log comes in parts, each time with all before; a repeated run brings no expired row back.
+    M.create_table(spark, scratch, _stored_rows(spark))
+    for n in (3, 5, 8, 8):
+        M.apply_maintenance(spark, scratch, log.where(f"write_id <= {n}"), as_of)
+    assert rows(M.read_table(spark, scratch)) == want
+
+
+@pytest.mark.parametrize("step", ["data written", "version file"])
+def test_a_crash_leaves_the_old_table(spark, scratch, monkeypatch, step):
+    rows = lambda: sorted(map(tuple, M.read_table(spark, scratch).collect()), key=repr)
+    M.create_table(spark, scratch, _stored_rows(spark))
+    before, log = rows(), spark.createDataFrame(LOG, WRITES)
+    names, system = versions._names, versions.file_system
+
+    def crash(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m:
+        if step == "data written":
+            m.setattr(versions, "_names", lambda s, f: crash() if "/data/" in f else names(s, f))
+        else:
+            m.setattr(versions, "file_system", lambda s, f: crash() if "/_versions/." in f else system(s, f))
+        with pytest.raises(OSError):
+            M.apply_maintenance(spark, scratch, log, T0.isoformat(sep=" "))
+    assert rows() == before
+    M.apply_maintenance(spark, scratch, log, T0.isoformat(sep=" "))
+    assert rows() == sorted(map(tuple, M.maintained(_stored_rows(spark), log, T0.isoformat(sep=" ")).collect()), key=repr)
+
+
+def test_two_writers_cannot_make_the_same_version(spark, scratch):
+    M.create_table(spark, scratch, _stored_rows(spark))
+    old = current_version(spark, scratch)
+    versions.commit(spark, scratch, old, None, "day", old.folders)
+    with pytest.raises(Exception, match="(?i)exist"):
+        versions.commit(spark, scratch, old, None, "day")
+    assert M.read_table(spark, scratch).count() == 0
+    assert len(versions.unused_folders(spark, scratch, keep=1)) == 1 and not versions.unused_folders(spark, scratch)

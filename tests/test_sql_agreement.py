@@ -67,6 +67,7 @@ CASES = {
     "alert_counts_by_day": (report_jobs.alert_counts_by_day, reports.ALERT_COUNTS_BY_DAY_SQL),
     "upsert_transactions": (table_jobs.upsert_transactions, maintenance.UPSERT_TRANSACTIONS_SQL),
     "update_status": (table_jobs.update_status, maintenance.UPDATE_STATUS_SQL),
+    "transaction_table_maintenance": (table_jobs.transaction_table_maintenance, maintenance.TRANSACTION_TABLE_MAINTENANCE_SQL),
     "retention": (table_jobs.retention, maintenance.RETENTION_SQL),
     "burst_alerts": (report_jobs.burst_alerts, alerts.BURST_ALERTS_SQL),
     "burst_alerts_by_gateway": (report_jobs.burst_alerts_by_gateway, alerts.BURST_ALERTS_BY_GATEWAY_SQL),
