@@ -325,7 +325,10 @@ def run_burst_alerts(records: DataFrame, work: str, checkpoint: str, publish_for
         written = spark.read.schema(T.StructType(SLOW_SCHEMA.fields + _CHUNK_IDS.fields)).parquet(path)
         touched = [r[0] for r in written.select("_chunk").distinct().collect()]
         if touched:
-            _announce_bursts(spark, work, touched, publish_format, publish_options or {})
+            logged = T.StructType([*SLOW_SCHEMA.fields, T.StructField("batch_id", T.LongType()), *_CHUNK_IDS.fields])
+            slow = (spark.read.schema(logged).parquet(f"{work}/slow")
+                    .filter(F.col("_chunk").isin(sorted({c + k for c in touched for k in (-1, 0, 1)}))))
+            announce_bursts(spark, work, touched, slow.select(*SLOW_SCHEMA.fieldNames()), publish_format, publish_options or {})
 
     w = slow_transaction_records(records).writeStream.foreachBatch(write)
     return run_stream(w, checkpoint, trigger)
@@ -352,12 +355,10 @@ def _entry_states(exits: dict[int, list[int]]) -> dict[int, int]:
     return entries
 
 
-def _announce_bursts(spark: SparkSession, work: str, touched: list[int], publish_format: str,
-                     publish_options: dict) -> None:
+def announce_bursts(spark: SparkSession, work: str, touched: list[int], slow: DataFrame, publish_format: str,
+                    publish_options: dict) -> None:
+    """Publishes the bursts that came up in the touched chunks; slow has the records of these and their neighbours."""
     redo = sorted({c + k for c in touched for k in (0, 1)})
-    logged = T.StructType([*SLOW_SCHEMA.fields, T.StructField("batch_id", T.LongType()), *_CHUNK_IDS.fields])
-    slow = (spark.read.schema(logged).parquet(f"{work}/slow")
-            .filter(F.col("_chunk").isin(sorted({c - k for c in redo for k in (0, 1)}))).select(*SLOW_SCHEMA.fieldNames()))
     chunks = with_context(with_chunks(slow, "alert_time")).filter(F.col("_chunk").isin(redo))
     _replace_chunks(simulate_chunks(chunks, BURST_ORDER), f"{work}/sim")
 
