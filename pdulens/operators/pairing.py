@@ -51,7 +51,7 @@ def _keyed_events(pdus: DataFrame) -> DataFrame:
         F.col("sequence_number").alias("k_sequence_number"),
         is_req.alias("is_req"),
         F.col("event_time").alias("t"),
-        *addr_cols,
+        *addr_cols, *[c for c in ["message_id"] if c in pdus.columns],
         "capture_file", "packet_number", "event_time", "source_ip", "source_port", "dest_ip",
         "dest_port", "command_id", "command_status", "sequence_number", "message_type",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pdulens.functions.timefuncs import minute_of
-from pdulens.operators import bodies, decode, pairing, reassembly
+from pdulens.operators import bodies, decode, delivery, pairing, reassembly
 from pdulens.session import apply_settings
 from pdulens.sources import tables
 
@@ -150,3 +150,13 @@ def message_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def reassembled_pdus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SMPP PDU really exchanged, however it was cut into packets."""
     return reassembly.reassembled_pdus(_packets(spark, data_dir))
+
+
+def message_delivery_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted messages and what became of them, by delivery receipts."""
+    return delivery.message_delivery_trace(decode.decoded_pdus(_packets(spark, data_dir), keep_payload=True))
+
+
+def delivery_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily delivery rate per gateway and sender."""
+    return delivery.delivery_rate(message_delivery_trace(spark, data_dir))

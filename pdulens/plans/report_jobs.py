@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pdulens.operators import reports as R
+from pdulens.operators.incidents import alert_incidents
+from pdulens.operators.limits import gateway_throughput_limits as throughput_against_limits
 from pdulens.session import apply_settings
 from pdulens.sources import tables
 
@@ -84,3 +86,13 @@ def gateway_status_breakdown(spark, data_dir):
 
 def connection_window_occupancy(spark, data_dir):
     return R.connection_window_occupancy(_tx(spark, data_dir))
+
+
+def gateway_throughput_limits(spark, data_dir):
+    """Submits per gateway and minute, and the seconds above the configured limit."""
+    return throughput_against_limits(_tx(spark, data_dir), tables.throughput_limits(spark, data_dir))
+
+
+def alert_incident_report(spark, data_dir):
+    """Stored alerts grouped into incidents, with the slow traffic behind each."""
+    return alert_incidents(tables.alert_rows(spark, data_dir), _tx(spark, data_dir))

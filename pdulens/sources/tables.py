@@ -42,12 +42,17 @@ def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alert_rows")
 
 
+def throughput_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "throughput_limits")
+
+
 def binary_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Raw files of a folder as (path, modificationTime, length, content)."""
     return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
 
 
-TABLES = ("packets", "capture_files", "topic_messages", "transaction_rows", "transaction_writes", "alert_rows")
+TABLES = ("packets", "capture_files", "topic_messages", "transaction_rows", "transaction_writes", "alert_rows",
+          "throughput_limits")
 
 
 def register_views(spark: SparkSession, data_dir: str, names=TABLES) -> None:

@@ -6,10 +6,11 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["packets", "capture_files", "topic_messages", "transaction_rows", "transaction_writes",
-          "alert_rows"]
+          "alert_rows", "throughput_limits"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
@@ -23,6 +24,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -48,7 +51,7 @@ def _norm_value(v):
 def normalize(pdf: pd.DataFrame) -> list[tuple]:
     rows = []
     for rec in pdf.itertuples(index=False):
-        rows.append(tuple(_norm_value(None if (not isinstance(x, (list, dict, bytes)) and pd.isna(x)) else x)
+        rows.append(tuple(_norm_value(None if (not isinstance(x, (list, dict, bytes, np.ndarray)) and pd.isna(x)) else x)
                           for x in rec))
     return rows
 

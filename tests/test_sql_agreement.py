@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pdulens.operators import alerts, decode, maintenance, pairing, reassembly, reports
+from pdulens.operators import alerts, decode, delivery, incidents, limits, maintenance, pairing, reassembly, reports
 from pdulens.plans import packet_jobs, report_jobs, table_jobs
 from tests.frames import duck, same_rows
 
@@ -22,6 +22,10 @@ CASES = {
     "packed_payloads": (packet_jobs.packed_payloads, decode.PACKED_PAYLOADS_SQL),
     "retransmitted_packets": (packet_jobs.retransmitted_packets, decode.RETRANSMITTED_PACKETS_SQL),
     "reassembled_pdus": (packet_jobs.reassembled_pdus, reassembly.REASSEMBLED_PDUS_SQL),
+    "message_delivery_trace": (packet_jobs.message_delivery_trace, delivery.MESSAGE_DELIVERY_TRACE_SQL),
+    "delivery_rate_report": (packet_jobs.delivery_rate_report, delivery.DELIVERY_RATE_REPORT_SQL),
+    "gateway_throughput_limits": (report_jobs.gateway_throughput_limits, limits.GATEWAY_THROUGHPUT_LIMITS_SQL),
+    "alert_incident_report": (report_jobs.alert_incident_report, incidents.ALERT_INCIDENT_REPORT_SQL),
     "capture_gaps": (packet_jobs.capture_gaps, decode.CAPTURE_GAPS_SQL),
     "packet_latency_per_minute": (packet_jobs.packet_latency_per_minute, pairing.PACKET_LATENCY_PER_MINUTE_SQL),
     "unanswered_requests": (packet_jobs.unanswered_requests, pairing.UNANSWERED_REQUESTS_SQL),
