@@ -9,8 +9,8 @@ from pdulens.operators.limits import gateway_throughput_limits
 T0 = datetime.datetime(2026, 3, 1, 12, 0, 0)
 
 
-def at(seconds):
-    return T0 + datetime.timedelta(seconds=seconds)
+def at(seconds):  # None: no time
+    return None if seconds is None else T0 + datetime.timedelta(seconds=seconds)
 
 
 def transactions(spark, rows):
