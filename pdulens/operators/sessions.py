@@ -43,8 +43,9 @@ def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_us: int,
     d = d.withColumn("_opens", opens)
     d = d.withColumn(
         "_start_in_bucket",
+        # A range, so that of rows at the same time all see the one that opens the session.
         F.last(F.when(F.col("_opens"), F.col("_us")), ignorenulls=True).over(
-            wb.rowsBetween(Window.unboundedPreceding, 0)),
+            wb.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     # Last session start of each bucket, carried into later buckets of the key.
     starts = (
