@@ -51,9 +51,8 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good, against all documents."""
-    docs, labels = read_documents(spark, data_dir), read_documents(spark, data_dir, "labels")
-    models = lm_score.fit_models(docs, labels.where("quality = 1"))
-    return lm_score.score_documents(docs.select("doc_id", "text"), models).select("doc_id", "lm.n_words", "lm.loss_difference")
+    labels = read_documents(spark, data_dir, "labels")
+    return lm_score.score_documents(read_documents(spark, data_dir), labels.where("quality = 1"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,145 +1,213 @@
 """Cross-entropy difference of documents under a target and a background language model.
 
-Both models are bigram models with back-off to single words over one vocabulary and
-one set of word pairs.  The background is counted over all documents, the target
-over a chosen part.  A document scores the mean, over its words, of the target's
-loss less the background's: the lower, the more the document reads like the target.
+Both are models of single words and of word pairs over one vocabulary, all words of the
+corpus.  The background is counted over all documents, the target over a chosen part.  A
+document scores the mean, over its words, of the target's loss less the background's: the
+lower, the more the document reads like the target.  Its own words are left out of both
+counts, so that no document is known to a model only from itself.
+
+No count is dropped.  Words and pairs that are very frequent, of which there can only be
+so many, are counted in the tasks and looked up there.  All others are dealt by key: one
+shuffle counts them and gives their losses back to their documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pdulens.llm.tables import small_side
-from pdulens.llm.words import HashIndex, Words, mix, sums, text_groups
+from pdulens.llm.tables import small_side, stored
+from pdulens.llm.words import HashIndex, Words, mix, text_groups
 
-#: Counts that a task gathers before it passes them on.
-HELD = 2_000_000
+#: Added to every count, and to the count of a word that another follows.
+ADDED, CONTEXT = 0.5, 20.0
 PAIR = np.uint64(0xD6E8FEB86659FD93)
+END = np.uint64(0x9FB21C651E98DF25)
+#: Rows that a task gathers before it passes them on.
+HELD = 2_000_000
 
 
-def _pairs(number: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of neighbouring known words of one text, and the places of their second words."""
-    second = np.ones(len(number), bool)
-    second[bounds[:-1][bounds[:-1] < len(number)]] = False
-    at = np.flatnonzero(second)
-    at = at[(number[at] >= 0) & (number[at - 1] >= 0)]
-    return mix(number[at - 1].astype(np.uint64) * PAIR + number[at].astype(np.uint64)), at
+def difference(n: np.ndarray, target_n: np.ndarray, is_pair: np.ndarray) -> np.ndarray:
+    """The part of (target loss - background loss) that these counts of a word or pair give, but for a constant."""
+    alone = np.log((n + ADDED) / (target_n + ADDED))
+    return np.where(is_pair, alone, alone - np.log((n + CONTEXT) / (target_n + CONTEXT)))
 
 
-def _counts(docs: DataFrame, keys_of, least_rate: float) -> pa.Table:
-    """(key, n, target_n) of keys that make up at least least_rate of all occurrences, so 1 / least_rate of them
-    at most; counted over all documents, summed in the tasks before and after the shuffle."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list = []
+def word_and_pair_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, then of each word with the next one or the text's end, and the text of each key.
 
-        def merged() -> pa.RecordBatch:
-            keys, at = np.unique(np.concatenate([k for k, _, _ in held]), return_inverse=True)
-            n, t = (np.bincount(at, np.concatenate([h[i] for h in held]), len(keys)).astype(np.int64) for i in (1, 2))
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(t)], ["key", "n", "target_n"])
+    The lowest bit tells pairs from words.
+    """
+    h = words.hashes
+    after = np.append(h[1:], END) if len(h) else h
+    after[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = END
+    keys = np.concatenate([h & ~np.uint64(1), mix(h * PAIR + after) | np.uint64(1)]).view(np.int64)
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    return keys, np.concatenate([text, text])
 
-        for batch in batches:
-            is_target = batch["is_target"].to_numpy(zero_copy_only=False).astype(bool)
-            for first, end, data, offsets in text_groups(batch["text"]):
-                keys, bounds = keys_of(Words(data, offsets))
-                target = np.repeat(is_target[first:end], np.diff(bounds))
-                keys, at, n = np.unique(keys, return_inverse=True, return_counts=True)
-                held.append((keys, n, np.bincount(at, target, len(keys))))
-            if sum(len(h[0]) for h in held) > HELD:
-                yield merged()
-                held = []
-        if held:
-            yield merged()
-
-    counts = (docs.select("text", "is_target").mapInArrow(count, "key long, n long, target_n long")
-              .groupBy("key").agg(F.sum("n").alias("n"), F.sum("target_n").alias("target_n")))
-    total = F.broadcast(counts.agg(F.sum("n").alias("total"), F.sum("target_n").alias("target_total")))
-    return counts.crossJoin(total).where(F.col("n") >= least_rate * F.col("total")).toArrow()
-
-
-class PairedModels:
-    """Two language models over one vocabulary, kept as differences of their losses."""
-
-    def __init__(self, words: pa.Table, back_off: float = 20.0):
-        keys = words["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        self.words, self.back_off = HashIndex(keys[order]), back_off
-        self.n = [np.append(words[c].to_numpy()[order], 0) for c in ("n", "target_n")]
-        totals = [words[c][0].as_py() if len(words) else 0 for c in ("total", "target_total")]
-        size = len(keys) + 1
-        loss = []
-        for n, total in zip(self.n, totals, strict=True):
-            n[-1] = max(0, total - n.sum())  # all unknown words together
-            loss.append(-np.log((n + 0.5) / (total + 0.5 * size)))
-        self.loss = loss
-        self.word = loss[1] - loss[0]
-        # Back-off after a word: what its unseen pairs leave to single words.
-        rest = [-np.log(back_off / (n + back_off)) for n in self.n]
-        self.before = rest[1] - rest[0]
-        self.pairs, self.counts = HashIndex(np.zeros(0, np.uint64)), [np.zeros(0), np.zeros(0)]
-
-    def add_pairs(self, pairs: pa.Table) -> None:
-        keys = pairs["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        self.pairs, self.counts = HashIndex(keys[order]), [pairs[c].to_numpy()[order] for c in ("n", "target_n")]
-
-    def differences(self, words: Words) -> np.ndarray:
-        """The target's loss less the background's of each word."""
-        number = self.words.find(words.hashes)
-        out = self.word[number]
-        key, at = _pairs(number, words.bounds)
-        out[at] += self.before[number[at - 1]]
-        place = self.pairs.find(key)
-        known, place = at[place >= 0], place[place >= 0]
-        u, w = number[known - 1], number[known]
-        loss = [-np.log((c[place] + self.back_off * np.exp(-one[w])) / (n[u] + self.back_off))
-                for c, one, n in zip(self.counts, self.loss, self.n, strict=True)]
-        out[known] = loss[1] - loss[0]
-        return out
-
-
-def fit_models(docs: DataFrame, target_ids: DataFrame, word_rate: float = 1e-6, pair_rate: float = 1e-6) -> PairedModels:
-    """Models of the documents whose doc_id is among target_ids, and of all documents.
-
-    Words and pairs below a share of all occurrences are counted as unknown; the models
-    thus hold at most 1 / word_rate words and 1 / pair_rate pairs, however many the
-    documents have.
+
+def totals(*columns: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct rows of some columns and the sums of values over each."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    first = np.flatnonzero(new)
+    return [*(c[first] for c in columns), *(np.add.reduceat(v[order], first) if len(first) else v[order] for v in values)]
+
+
+class Frequent(NamedTuple):
+    """Frequent keys and, once known, their counts over all documents and over the target."""
+    keys: np.ndarray
+    n: np.ndarray
+    target_n: np.ndarray
+
+
+def frequent_keys(docs: DataFrame, least_rate: float, sample: float) -> np.ndarray:
+    """Keys that seem to make up at least least_rate of all occurrences, judged by a sample of the documents.
+
+    They are at most 1 / least_rate.  Which keys are among them changes no result, only where they are counted.
     """
-    target = small_side(target_ids.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct())
-    marked = (docs.select("doc_id", "text").join(target, F.col("doc_id") == F.col("_id"), "left")
-              .select("text", F.col("_id").isNotNull().alias("is_target")))
-    models = PairedModels(_counts(marked, lambda words: (words.hashes, words.bounds), word_rate))
-    shared = docs.sparkSession.sparkContext.broadcast(models.words)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_groups(batch["text"]):
+                keys, n = np.unique(word_and_pair_keys(Words(data, offsets))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
-    def pairs_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        key, at = _pairs(shared.value.find(words.hashes), words.bounds)
-        return key, np.searchsorted(at, words.bounds)
+    counts = stored(docs.select("text").sample(sample, seed=11).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
+                    "sampled_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return np.sort(counts.where(F.col("n") >= max(20, least_rate * total)).select("key").toArrow()["key"].to_numpy().view(np.uint64)).view(np.int64)
 
-    models.add_pairs(_counts(marked, pairs_of, pair_rate))
-    return models
 
+#: With a document: a key's occurrence there.  Without: what a task counted of a frequent key.
+OCCURRENCES = "key long, doc long, is_target boolean, n long, target_n long"
+#: With a document: a sum of differences.  Without: the counts of a frequent key.
+LOSSES = "doc long, key long, difference double, n long, target_n long"
 
-def score_documents(docs: DataFrame, models: PairedModels, text: str = "text") -> DataFrame:
-    """The documents with lm: n_words and loss_difference, the mean over the words.
 
-    A text without words, or null, has n_words 0 and a null difference.  An input column
-    named lm is replaced.
+def _occurrences(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent: Frequent = shared.value
+        index = HashIndex(frequent.keys.view(np.uint64)) if len(frequent.keys) else None
+        n, target_n = np.zeros(len(frequent.keys), np.int64), np.zeros(len(frequent.keys), np.int64)
+        names = [c.split()[0] for c in OCCURRENCES.split(", ")]
+        for batch in batches:
+            doc, target = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc", "is_target"))
+            for first, end, data, offsets in text_groups(batch["text"]):
+                keys, text = word_and_pair_keys(Words(data, offsets))
+                own = target[first:end][text].astype(bool)
+                place = index.find(keys.view(np.uint64)) if index else np.full(len(keys), -1)
+                known, rare = place >= 0, place < 0
+                n += np.bincount(place[known], minlength=len(n))
+                target_n += np.bincount(place[known & own], minlength=len(n))
+                rows = int(rare.sum())
+                nothing = pa.nulls(rows, pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(keys[rare]), pa.array(doc[first:end][text[rare]]), pa.array(own[rare]), nothing, nothing], names)
+        seen = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(frequent.keys[seen]), pa.nulls(len(seen), pa.int64()), pa.nulls(len(seen), pa.bool_()),
+                                          pa.array(n[seen]), pa.array(target_n[seen])], names)
+
+    return docs.select("doc", "is_target", "text").mapInArrow(emit, OCCURRENCES)
+
+
+def _losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums, for each document, the differences of its rare keys; rows come sorted by key."""
+    names = [c.split()[0] for c in LOSSES.split(", ")]
+    waiting = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)]
+    sums, held = [], 0
+
+    def settle(key: np.ndarray, doc: np.ndarray, own: np.ndarray) -> None:
+        if len(key):
+            key, doc, times, target = totals(key, doc, values=[np.ones(len(key), np.int64), own.astype(np.int64)])
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            size = np.diff(np.append(first, len(key)))
+            n, t = (np.repeat(np.add.reduceat(v, first), size) for v in (times, target))
+            sums.append((doc, times * difference(n - times, t - target, (key & 1) == 1)))
+
+    def summed() -> pa.RecordBatch:
+        doc, value = totals(np.concatenate([d for d, _ in sums]), values=[np.concatenate([v for _, v in sums])])
+        sums.clear()
+        nothing = pa.nulls(len(doc), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(doc), nothing, pa.array(value), nothing, nothing], names)
+
+    for batch in batches:
+        counted = batch.filter(pc.is_null(batch["doc"]))
+        if len(counted):
+            key, n, target_n = totals(counted["key"].to_numpy(), values=[counted[c].to_numpy() for c in ("n", "target_n")])
+            nothing = pa.nulls(len(key), pa.int64())
+            yield pa.RecordBatch.from_arrays([nothing, pa.array(key), pa.nulls(len(key), pa.float64()), pa.array(n), pa.array(target_n)], names)
+        rare = batch.filter(pc.is_valid(batch["doc"]))
+        new = [rare[c].to_numpy(zero_copy_only=False) for c in ("key", "doc", "is_target")]
+        columns = [np.concatenate([a, b]) for a, b in zip(waiting, new, strict=True)]
+        if len(columns[0]):
+            last = int(np.searchsorted(columns[0], columns[0][-1]))  # the last key may go on
+            waiting = [c[last:] for c in columns]
+            settle(*(c[:last] for c in columns))
+            held += last
+        if held > HELD:
+            yield summed()
+            held = 0
+    settle(*waiting)
+    if sums:
+        yield summed()
+
+
+def _frequent_losses(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """(doc, difference, n_words, is_target): what frequent keys give each document, and its words."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent: Frequent = shared.value
+        index = HashIndex(frequent.keys.view(np.uint64)) if len(frequent.keys) else None
+        for batch in batches:
+            target = batch["is_target"].to_numpy(zero_copy_only=False).astype(np.int64)
+            size, value = np.zeros(len(target), np.int64), np.zeros(len(target))
+            for first, end, data, offsets in text_groups(batch["text"]):
+                words = Words(data, offsets)
+                size[first:end] = np.diff(words.bounds)
+                if index:
+                    keys, text = word_and_pair_keys(words)
+                    place = index.find(keys.view(np.uint64)).astype(np.int64)
+                    cell, times = np.unique((text * len(frequent.keys) + place)[place >= 0], return_counts=True)
+                    text, place = np.divmod(cell, len(frequent.keys))
+                    own = difference(frequent.n[place] - times, frequent.target_n[place] - times * target[first:end][text], (frequent.keys[place] & 1) == 1)
+                    value[first:end] = np.bincount(text, times * own, end - first)
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(value), pa.array(size), batch["is_target"]],
+                                             ["doc", "difference", "n_words", "is_target"])
+
+    return docs.select("doc", "is_target", "text").mapInArrow(score, "doc long, difference double, n_words long, is_target boolean")
+
+
+def score_documents(docs: DataFrame, target_ids: DataFrame, least_rate: float = 1e-5, sample: float = 0.02) -> DataFrame:
+    """(doc_id, n_words, loss_difference) of every document (doc_id, text), the target being those among target_ids.
+
+    A text without words, or null, has n_words 0 and a null difference.  Repeated rows are
+    counted each time and score alike; null ids belong to no target.  Without a target
+    the differences only tell what is frequent.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    @F.arrow_udf("struct<n_words: bigint, loss_difference: double>")
-    def score(texts: pa.Array) -> pa.Array:
-        size, total = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for first, end, data, offsets in text_groups(texts):
-            words = Words(data, offsets)
-            size[first:end] = np.diff(words.bounds)
-            total[first:end] = sums(shared.value.differences(words), words.bounds)
-        return pa.StructArray.from_arrays([pa.array(size), pa.array(total / np.maximum(size, 1), mask=size == 0)],
-                                          ["n_words", "loss_difference"])
-
-    return docs.withColumn("lm", score(F.col(text)))
+    target = small_side(target_ids.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct())
+    # Rows with the same id and text are one document that occurs several times.
+    doc = F.xxhash64("doc_id", "text").alias("doc")
+    marked = (docs.select("doc_id", "text").join(target, F.col("doc_id") == F.col("_id"), "left")
+              .select(doc, "text", F.col("_id").isNotNull().alias("is_target")))
+    send = docs.sparkSession.sparkContext.broadcast
+    keys = frequent_keys(docs, least_rate, sample)
+    nothing = np.zeros(len(keys), np.int64)
+    losses = stored(_occurrences(marked, send(Frequent(keys, nothing, nothing))).repartition("key").sortWithinPartitions("key")
+                    .mapInArrow(_losses, LOSSES), "losses")
+    counts = losses.where("doc IS NULL").groupBy("key").agg(F.sum("n").alias("n"), F.sum("target_n").alias("target_n")).toArrow()
+    order = np.argsort(counts["key"].to_numpy().view(np.uint64))
+    counted = Frequent(*(counts[c].to_numpy()[order] for c in ("key", "n", "target_n")))
+    rest = stored(_frequent_losses(marked, send(counted)), "document_losses")
+    size = rest.agg(F.sum("n_words"), F.sum(F.when(F.col("is_target"), F.col("n_words")))).first()
+    shift = float(np.log(((size[1] or 0) + CONTEXT) / ((size[0] or 0) + CONTEXT)))
+    scores = (rest.select("doc", "difference", "n_words").union(losses.where("doc IS NOT NULL").select("doc", "difference", F.lit(None).cast("long")))
+              .groupBy("doc").agg(F.sum("difference").alias("total"), F.sum("n_words").alias("all_words"), F.max("n_words").alias("n_words")))
+    mean = F.when(F.col("n_words") > 0, F.col("total") / F.col("all_words") + shift)
+    return docs.select("doc_id", doc).join(scores, "doc").select("doc_id", "n_words", mean.alias("loss_difference"))
