@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pdulens.llm.tables import small_side, stored
 from pdulens.llm.words import HashIndex, Words, text_buffers, text_groups
 
 SEED_WORDS = 3
 #: Places that seeds propose, held in memory at a time.
 HELD = 1_000_000
-#: Words by which a copy may be shifted against its seed on either side.
-SLACK = 16
 GAP = MISMATCH = 0.5
+#: Words of text compared at a time.
+CELLS = 1 << 18
 
 
 def align(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -55,9 +56,17 @@ class ItemSeeds:
         keys, first = np.unique(seeds[order], return_index=True)
         self.item, self.at = item[order], (np.arange(len(seeds)) - bounds[:-1][item])[order]
         self.keys, self.first = HashIndex(keys), np.append(first, len(order))
+        # Items too short for a seed are sought as they are.
+        size, self.short = np.diff(self.bounds), []
+        for n in range(1, SEED_WORDS):
+            found, bounds = words.shingles(n)
+            items = np.flatnonzero(size == n)
+            if len(items):
+                self.short.append((n, found[bounds[:-1][items]], items))
 
     def _places(self, words: Words, least: float) -> np.ndarray:
-        """Distinct (text, item, start / SLACK) where a seed lies and the text has enough of the item's words."""
+        """Distinct (text, item, start / item's size) where a seed lies and the text has enough of the item's words."""
+        size = np.diff(self.bounds)
         h, bounds = words.shingles(SEED_WORDS)
         key = self.keys.find(h)
         hit = np.flatnonzero(key >= 0)
@@ -71,7 +80,7 @@ class ItemSeeds:
             seed = np.repeat(self.first[key[a:b]] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
             text = np.repeat(np.searchsorted(bounds, hit[a:b], "right") - 1, n)
             start = np.repeat(hit[a:b], n) - bounds[text] - self.at[seed]
-            found = np.stack([text, self.item[seed], start // SLACK], 1)
+            found = np.stack([text, self.item[seed], start // size[self.item[seed]]], 1)
             places.append(self._with_words(words, np.unique(found, axis=0), least))
             a = b
         return np.unique(np.concatenate(places), axis=0)
@@ -93,25 +102,39 @@ class ItemSeeds:
         return place[keep]
 
     def search(self, words: Words, least: float) -> Iterator[tuple[int, int, float]]:
-        """(text, item, score) of each item of which a text holds a copy with at least this score."""
+        """(text, item, score) of each item of which a text holds a copy with at least this score.
+
+        A word added to a copy costs GAP, so one that still scores `least` is longer than
+        its item by a known share at most.  The text around a seed is compared that far.
+        """
+        more = (1 - least) / GAP
         place = self._places(words, least)
         size = np.diff(self.bounds)[place[:, 1]]
         place, size = place[np.argsort(size, kind="stable")], np.sort(size)
         found: dict[tuple[int, int], float] = {}
-        for k in range(0, len(place), 512):
-            t, i, s = place[k:k + 512].T
-            longest = int(size[k:k + 512].max())
+        at = 0
+        while at < len(place):
+            rows = slice(at, at + max(1, min(512, int(CELLS // ((2 + 2 * more) * size[min(len(size), at + 512) - 1])))))
+            (t, i, s), n = place[rows].T, size[rows]
+            longest = int(n.max())
             column = np.arange(longest)
-            at = self.bounds[i][:, None] + column
-            inside = column < size[k:k + 512, None]
-            items = np.where(inside, self.words[np.where(inside, at, 0)], np.uint64(0))
-            at = (words.bounds[t] + s * SLACK - SLACK)[:, None] + np.arange(longest + 3 * SLACK)
-            inside = (at >= words.bounds[t][:, None]) & (at < words.bounds[t + 1][:, None])
-            texts = np.where(inside, words.hashes[np.where(inside, at, 0)], np.uint64(1))
-            scores = align(items, texts) / size[k:k + 512]
+            inside = column < n[:, None]
+            items = np.where(inside, self.words[np.where(inside, self.bounds[i][:, None] + column, 0)], np.uint64(0))
+            around = np.ceil(more * n).astype(np.int64)
+            column = np.arange(int((2 * n + 2 * around).max()))
+            word = (words.bounds[t] + s * n - around)[:, None] + column
+            inside = (word >= words.bounds[t][:, None]) & (word < words.bounds[t + 1][:, None]) & (column < (2 * n + 2 * around)[:, None])
+            texts = np.where(inside, words.hashes[np.where(inside, word, 0)], np.uint64(1))
+            scores = align(items, texts) / n
             for a, b, score in zip(t.tolist(), i.tolist(), scores.tolist(), strict=True):
                 if score >= least:
                     found[a, b] = max(score, found.get((a, b), 0))
+            at = rows.stop
+        for n, keys, items in self.short:
+            h, bounds = words.shingles(n)
+            for key, item in zip(keys, items.tolist(), strict=True):
+                for text in np.unique(np.searchsorted(bounds, np.flatnonzero(h == key), "right") - 1).tolist():
+                    found[text, item] = 1.0
         yield from ((a, b, score) for (a, b), score in sorted(found.items()))
 
 
@@ -122,9 +145,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
     share of a whole copy: 1 for a literal one, less by each edit; `least` is the least
     reported.  Items are sought in blocks of about block_items, so a benchmark of any
     size is searched with bounded memory; each block reads the documents once.  A copy has
-    three neighbouring words of the item unchanged at least.  Null and empty texts hold
-    nothing, items of under three words are not sought, and repeated rows are searched
-    each for itself.
+    three neighbouring words of the item unchanged at least; an item of one or two words is
+    found where it stands as it is.  Null and empty texts and items hold nothing, and
+    repeated rows are searched each for itself.
     """
     spark = docs.sparkSession
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
@@ -157,5 +180,5 @@ def _search_block(docs: DataFrame, seeds: ItemSeeds, least: float, item_kind: st
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that hold no copy of a benchmark item; those with a null id stay only if none of them does."""
-    found = find_contamination(docs, benchmark, least).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_hit"]), "left_anti")
+    found = stored(find_contamination(docs, benchmark, least).select(F.col("doc_id").alias("_hit")).distinct(), "contaminated")
+    return docs.join(small_side(found), docs["doc_id"].eqNullSafe(found["_hit"]), "left_anti")

@@ -84,7 +84,7 @@ def frequent_keys(docs: DataFrame, least_rate: float, sample: float) -> np.ndarr
     counts = stored(docs.select("text").sample(sample, seed=11).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
                     "sampled_counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    return np.sort(counts.where(F.col("n") >= max(20, least_rate * total)).select("key").toArrow()["key"].to_numpy().view(np.uint64)).view(np.int64)
+    return np.sort(counts.where(F.col("n") >= max(10, least_rate * total)).select("key").toArrow()["key"].to_numpy().view(np.uint64)).view(np.int64)
 
 
 #: With a document: a key's occurrence there.  Without: what a task counted of a frequent key.
@@ -184,7 +184,7 @@ def _frequent_losses(docs: DataFrame, shared: Broadcast) -> DataFrame:
     return docs.select("doc", "is_target", "text").mapInArrow(score, "doc long, difference double, n_words long, is_target boolean")
 
 
-def score_documents(docs: DataFrame, target_ids: DataFrame, least_rate: float = 1e-5, sample: float = 0.02) -> DataFrame:
+def score_documents(docs: DataFrame, target_ids: DataFrame, least_rate: float = 1e-6, sample: float = 0.1) -> DataFrame:
     """(doc_id, n_words, loss_difference) of every document (doc_id, text), the target being those among target_ids.
 
     A text without words, or null, has n_words 0 and a null difference.  Repeated rows are

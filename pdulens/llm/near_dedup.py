@@ -28,6 +28,7 @@ BANDS, ROWS = 32, 4
 BITS = 2
 #: Estimates from here on keep a pair together: five standard errors below 0.75.
 CANDIDATE = 0.52
+FAR = 1 << 62
 _FACTORS = np.random.default_rng(20).integers(0, 1 << 62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -92,35 +93,85 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "print", "bands", "bits"])
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) that hold together what looks similar within each run of rows with the same band.
+def _similar(ids: np.ndarray, bits: np.ndarray) -> tuple[list, list]:
+    """Links that hold together what looks similar, breadth first over what is not reached yet."""
+    a, b, left = [], [], np.arange(len(ids))
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            near = estimate(bits[at], bits[left]) >= CANDIDATE
+            a += [ids[at]] * int(near.sum())
+            b += ids[left[near]].tolist()
+            reached += left[near].tolist()
+            left = left[~near]
+    return a, b
+
 
-    Rows come sorted by band; a run is compared in blocks, each with the first rows of
-    the run, so memory stays bounded.
+def _candidates(most: int):
+    """Candidate links (a, b) among rows with the same band, which come one after another.
+
+    A band's rows are compared together, wherever batches end.  Of a band with more than
+    `most` rows only its key comes back, in `large`.
     """
-    hubs: tuple = (None, np.zeros(0, np.int64), np.zeros((0, 0), np.uint64))
-    for batch in batches:
-        band, doc = batch["band"].to_numpy(), batch["rep"].to_numpy()
-        bits = np.frombuffer(b"".join(batch["bits"].to_pylist()), np.uint64).reshape(len(doc), -1)
-        cuts = np.concatenate([[0], np.flatnonzero(band[1:] != band[:-1]) + 1, [len(band)]])
-        a, b = [], []
-        for s, e in zip(cuts[:-1], cuts[1:], strict=True):
-            ids, sig = doc[s:e], bits[s:e]
-            if hubs[0] == band[s]:
-                ids, sig = np.append(hubs[1], ids), np.concatenate([hubs[2], sig])
-            if e == len(band):
-                hubs = (band[s], ids[:256], sig[:256])
-            left = np.arange(len(ids))
-            while len(left) > 1:  # breadth first over what is not reached yet
-                reached, left = [left[0]], left[1:]
-                while reached and len(left):
-                    at = reached.pop()
-                    near = estimate(sig[at], sig[left]) >= CANDIDATE
-                    a += [ids[at]] * int(near.sum())
-                    b += ids[left[near]].tolist()
-                    reached += left[near].tolist()
-                    left = left[~near]
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b, large = [], [], []
+        band, parts, size = None, [], 0
+
+        def end() -> None:
+            if size > most:
+                large.append(band)
+            elif size > 1:
+                for out, found in zip((a, b), _similar(*(np.concatenate(c) for c in zip(*parts, strict=True))), strict=True):
+                    out += found
+
+        for batch in batches:
+            bands, ids = batch["band"].to_numpy(), batch["rep"].to_numpy()
+            bits = np.frombuffer(b"".join(batch["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
+            cuts = [0, *(np.flatnonzero(bands[1:] != bands[:-1]) + 1).tolist(), len(ids)]
+            for s, e in zip(cuts[:-1], cuts[1:], strict=True):
+                if s == e:
+                    continue
+                if bands[s] != band:
+                    end()
+                    band, parts, size = bands[s], [], 0
+                size += e - s
+                if size <= most:
+                    parts.append((ids[s:e], bits[s:e]))
+            yield _link_batch(a, b, large)
+            a, b, large = [], [], []
+        end()
+        yield _link_batch(a, b, large)
+    return find
+
+
+def _link_batch(a: list, b: list, large: list) -> pa.RecordBatch:
+    rows = len(a) + len(large)
+    columns = [pa.array([*x, *[None] * len(large)], pa.int64()) for x in (a, b)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array([*[None] * (rows - len(large)), *large], pa.int64())], ["a", "b", "large"])
+
+
+def candidate_links(banded: DataFrame, block_rows: int) -> DataFrame:
+    """Links (a, b) that keep together all rows (band, rep, bits) that share a band and look similar.
+
+    A band with more than block_rows rows is cut into blocks, and every two of them are
+    compared in a task of their own.
+    """
+    def compared(rows: DataFrame, most: int) -> DataFrame:
+        return rows.repartition("band").sortWithinPartitions("band").mapInArrow(_candidates(most), "a long, b long, large long")
+
+    found = stored(compared(banded, block_rows), "candidates")
+    links = found.where("a IS NOT NULL").select("a", "b")
+    large = found.where("large IS NOT NULL").select(F.col("large").alias("band"))
+    if large.isEmpty():
+        return links.distinct()
+    rows = stored(banded.join(small_side(large), "band"), "large_bands")
+    blocks = rows.groupBy("band").agg(F.ceil(2 * F.count("*") / block_rows).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    other = F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != own))
+    pairs = (rows.join(small_side(blocks), "band").select("*", own.alias("own"), other.alias("other"))
+             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("band"), "rep", "bits"))
+    return links.union(compared(pairs, FAR).where("a IS NOT NULL").select("a", "b")).distinct()
 
 
 def link_sets(ids: np.ndarray, h: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[list, list]:
@@ -168,7 +219,8 @@ def _links(percent: int):
     return link
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, block_shingles: int = 4_000_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 75, block_shingles: int = 4_000_000,
+                    block_rows: int = 50_000) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document (doc_id, an integer, and text).
 
     Two documents are linked if their sets of five-word shingles, in lower case, have an
@@ -177,8 +229,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, block_shingles: int = 4_
     links; its component is itself.  Repeated rows give repeated results.  A row with a
     null doc_id takes no part in links, and has a null component.
 
-    A cluster of more than block_shingles shingles is split into blocks, and every two of
-    them are compared in a task of their own.
+    A cluster of more than block_shingles shingles, or a band of more than block_rows
+    documents, is split into blocks, and every two of them are compared in a task of their own.
     """
     signed = stored(docs.select("doc_id", "text").mapInArrow(
         _sign, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, print binary, bands array<bigint>, bits binary"),
@@ -189,9 +241,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, block_shingles: int = 4_
     kept = (signed.where("n_shingles > 0").join(classes.select(F.col("rep").alias("doc_id"), "rep").distinct(), "doc_id")
             .select("rep", F.posexplode("bands").alias("number", "band"), "bits"))
     banded = kept.select(F.xxhash64("band", "number").alias("band"), "rep", "bits")
-    clusters = connected_components(
-        banded.repartitionByRange("band", F.xxhash64("band", "rep")).sortWithinPartitions("band", F.xxhash64("band", "rep"))
-        .mapInArrow(_candidates, "a long, b long").distinct())
+    clusters = connected_components(candidate_links(banded, block_rows))
     links = _confirmed_links(docs, clusters, percent, block_shingles)
     components = connected_components(links).withColumnRenamed("id", "rep")
     labelled = classes.join(components, "rep", "left").select(
