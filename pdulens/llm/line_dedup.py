@@ -44,9 +44,9 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
 
     A line is boilerplate if more than `ratio` of the site's distinct pages, and at
     least `min_pages`, contain it; lines are compared without surrounding blanks.
-    All of them go, however much of a text they fill; only a text without any line of
-    its own is itself what other pages repeat, and stays whole.  Other lines, their
-    order and blank lines stay as they are.  A null text stays null, null
+    All of them go, however much of a text they fill; a text of nothing else becomes
+    empty.  Pages that are exact copies count as one, so a text does not become
+    boilerplate by being stored often.  Other lines, their order and blank lines stay as they are.  A null text stays null, null
     sites form one site, and an input column named n_dropped is replaced.
     """
     found = small_side(stored(boilerplate_lines(docs, site, text, ratio, min_pages), "boilerplate_lines")
@@ -56,7 +56,7 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
     joined = (docs.join(found, docs[site].eqNullSafe(found["_bp_site"]), "left")
               .withColumn("_bp_kept", F.when(F.col("_bp_lines").isNotNull(), kept))
               .withColumn("_bp_text", F.array_join("_bp_kept", "\n")))
-    cut = F.coalesce(F.exists("_bp_kept", lambda x: F.btrim(x, F.lit(BLANKS)) != ""), F.lit(False))
-    return (joined.withColumn("n_dropped", F.when(cut, F.size(all_lines) - F.size("_bp_kept")).otherwise(0))
-            .withColumn(text, F.when(cut, F.col("_bp_text")).otherwise(F.col(text)))
+    dropped = F.coalesce(F.size(all_lines) - F.size("_bp_kept"), F.lit(0))
+    return (joined.withColumn("n_dropped", F.when(F.col("_bp_kept").isNotNull(), dropped).otherwise(0))
+            .withColumn(text, F.when(F.col("n_dropped") > 0, F.col("_bp_text")).otherwise(F.col(text)))
             .drop("_bp_site", "_bp_lines", "_bp_kept", "_bp_text"))
