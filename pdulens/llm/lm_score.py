@@ -30,8 +30,6 @@ from pdulens.llm.words import HashIndex, Words, mix, text_groups
 ADDED, CONTEXT = 0.5, 20.0
 PAIR = np.uint64(0xD6E8FEB86659FD93)
 END = np.uint64(0x9FB21C651E98DF25)
-#: Rows that a task gathers before it passes them on.
-HELD = 2_000_000
 
 
 def difference(n: np.ndarray, target_n: np.ndarray, is_pair: np.ndarray) -> np.ndarray:
@@ -43,12 +41,13 @@ def difference(n: np.ndarray, target_n: np.ndarray, is_pair: np.ndarray) -> np.n
 def word_and_pair_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all words, then of each word with the next one or the text's end, and the text of each key.
 
-    The lowest bit tells pairs from words.
+    The lowest bit tells pairs from words.  Keys have 56 bits, which shuffles well and hardly ever collides.
     """
     h = words.hashes
     after = np.append(h[1:], END) if len(h) else h
     after[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = END
     keys = np.concatenate([h & ~np.uint64(1), mix(h * PAIR + after) | np.uint64(1)]).view(np.int64)
+    keys &= (1 << 56) - 1
     text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
     return keys, np.concatenate([text, text])
 
@@ -89,7 +88,7 @@ def frequent_keys(docs: DataFrame, least_rate: float, sample: float) -> np.ndarr
 
 #: With a document: a key's occurrence there.  Without: what a task counted of a frequent key.
 OCCURRENCES = "key long, doc long, is_target boolean, n long, target_n long"
-#: With a document: a sum of differences.  Without: the counts of a frequent key.
+#: With a document: what a key adds to its difference.  Without: the counts of a frequent key.
 LOSSES = "doc long, key long, difference double, n long, target_n long"
 
 
@@ -119,45 +118,38 @@ def _occurrences(docs: DataFrame, shared: Broadcast) -> DataFrame:
 
 
 def _losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums, for each document, the differences of its rare keys; rows come sorted by key."""
+    """What each rare key gives the documents it stands in; rows come sorted by key.
+
+    A key of one document only gives it nothing, and most rare keys are such.
+    """
     names = [c.split()[0] for c in LOSSES.split(", ")]
     waiting = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)]
-    sums, held = [], 0
 
-    def settle(key: np.ndarray, doc: np.ndarray, own: np.ndarray) -> None:
+    def settled(key: np.ndarray, doc: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
         if len(key):
             key, doc, times, target = totals(key, doc, values=[np.ones(len(key), np.int64), own.astype(np.int64)])
             first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
             size = np.diff(np.append(first, len(key)))
             n, t = (np.repeat(np.add.reduceat(v, first), size) for v in (times, target))
-            sums.append((doc, times * difference(n - times, t - target, (key & 1) == 1)))
-
-    def summed() -> pa.RecordBatch:
-        doc, value = totals(np.concatenate([d for d, _ in sums]), values=[np.concatenate([v for _, v in sums])])
-        sums.clear()
-        nothing = pa.nulls(len(doc), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(doc), nothing, pa.array(value), nothing, nothing], names)
+            value = times * difference(n - times, t - target, (key & 1) == 1)
+        else:
+            value = np.zeros(0)
+        told = value != 0
+        nothing = pa.nulls(int(told.sum()), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(doc[told]), nothing, pa.array(value[told]), nothing, nothing], names)
 
     for batch in batches:
         counted = batch.filter(pc.is_null(batch["doc"]))
         if len(counted):
-            key, n, target_n = totals(counted["key"].to_numpy(), values=[counted[c].to_numpy() for c in ("n", "target_n")])
-            nothing = pa.nulls(len(key), pa.int64())
-            yield pa.RecordBatch.from_arrays([nothing, pa.array(key), pa.nulls(len(key), pa.float64()), pa.array(n), pa.array(target_n)], names)
+            yield pa.RecordBatch.from_arrays([counted["doc"], counted["key"], pa.nulls(len(counted), pa.float64()), counted["n"], counted["target_n"]], names)
         rare = batch.filter(pc.is_valid(batch["doc"]))
         new = [rare[c].to_numpy(zero_copy_only=False) for c in ("key", "doc", "is_target")]
         columns = [np.concatenate([a, b]) for a, b in zip(waiting, new, strict=True)]
         if len(columns[0]):
             last = int(np.searchsorted(columns[0], columns[0][-1]))  # the last key may go on
             waiting = [c[last:] for c in columns]
-            settle(*(c[:last] for c in columns))
-            held += last
-        if held > HELD:
-            yield summed()
-            held = 0
-    settle(*waiting)
-    if sums:
-        yield summed()
+            yield settled(*(c[:last] for c in columns))
+    yield settled(*waiting)
 
 
 def _frequent_losses(docs: DataFrame, shared: Broadcast) -> DataFrame:
@@ -200,8 +192,9 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, least_rate: float =
     keys = frequent_keys(docs, least_rate, sample)
     nothing = np.zeros(len(keys), np.int64)
     losses = stored(_occurrences(marked, send(Frequent(keys, nothing, nothing))).repartition("key").sortWithinPartitions("key")
-                    .mapInArrow(_losses, LOSSES), "losses")
-    counts = losses.where("doc IS NULL").groupBy("key").agg(F.sum("n").alias("n"), F.sum("target_n").alias("target_n")).toArrow()
+                    .mapInArrow(_losses, LOSSES).groupBy("doc", "key")
+                    .agg(*[F.sum(c).alias(c) for c in ("difference", "n", "target_n")]), "losses")
+    counts = losses.where("doc IS NULL").select("key", "n", "target_n").toArrow()
     order = np.argsort(counts["key"].to_numpy().view(np.uint64))
     counted = Frequent(*(counts[c].to_numpy()[order] for c in ("key", "n", "target_n")))
     rest = stored(_frequent_losses(marked, send(counted)), "document_losses")
