@@ -1,9 +1,9 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Terms are whole words without punctuation.  Only terms that tell toxic from other
-examples enter the vectors.  A block-max inverted index finds
-the nearest examples exactly, skipping blocks that cannot hold one.  The neighbours
-vote with their cosines, and votes are calibrated on the examples themselves.
+Terms are whole words without punctuation.  All of them enter the vectors; those that
+tell toxic from other examples weigh more.  A block-max inverted index finds the nearest
+examples exactly, skipping blocks that cannot hold one.  The neighbours vote with their
+cosines, and votes are calibrated on the examples themselves.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pdulens.llm.words import HashIndex, Words, text_groups
 
 BLOCK = 64
 #: Chi-squared value (one degree of freedom) from which a term counts as telling.
+#: Its square root then multiplies the term's TF-IDF weight.
 TELLING = 30.0
 #: Each byte, with a space for ASCII punctuation.
 _PLAIN = np.array([32 if c < 128 and not chr(c).isalnum() else c for c in range(256)], np.uint8)
@@ -31,8 +32,17 @@ def term_hashes(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return np.split(words.hashes, words.bounds[1:-1])
 
 
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers first[i] to first[i] + size[i] - 1 of every i, one range after another."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
+
+
 class ExampleIndex:
-    """Labelled examples as TF-IDF vectors in an inverted index with block maxima."""
+    """Labelled examples as TF-IDF vectors in an inverted index with block maxima.
+
+    A cell is a term's postings within a block of examples; only cells with postings are held.
+    Terms of a twentieth of all examples or more have a whole row of weights in place of postings.
+    """
 
     def __init__(self, ids: list, labels: np.ndarray, example: np.ndarray, terms: np.ndarray, counts: np.ndarray,
                  k: int = 16):
@@ -42,45 +52,59 @@ class ExampleIndex:
         toxic = np.bincount(term, weights=labels[example], minlength=len(keys))
         rate = labels.mean() if n else 0.0
         spread = np.maximum(df * rate * (1 - rate) * (1 - df / max(n, 1)), 1e-9)
-        telling = (df >= 3) & ((toxic - df * rate) ** 2 / spread >= TELLING)
-        self.terms, self.idf = HashIndex(keys[telling]), np.log((n + 1) / df[telling])
-        number = np.cumsum(telling) - 1
-        held = telling[term]
-        example, term, counts = example[held], number[term[held]], counts[held]
+        chi = (toxic - df * rate) ** 2 / spread
+        telling = (df >= 3) & (chi >= TELLING)
+        self.terms, self.idf = HashIndex(keys), np.log((n + 1) / df) * np.where(telling, np.sqrt(chi), 1)
         weight = (1 + np.log(counts)) * self.idf[term]
         norm = np.sqrt(np.bincount(example, weights=weight ** 2, minlength=n))
         weight /= norm[example]
         # Examples with the same leading term stand together, so block maxima are sharp.
-        lead = np.full(n, len(self.idf))
-        by_weight = np.argsort(weight, kind="stable")
+        lead = np.full(n, len(keys))
+        by_weight = np.argsort(np.where(telling[term], 1, 0) + weight, kind="stable")
         lead[example[by_weight]] = term[by_weight]
-        order = np.argsort(lead, kind="stable")[:int((norm > 0).sum())]
+        order = np.argsort(lead, kind="stable")
+        order = order[norm[order] > 0]
         place = np.full(n, -1)
         place[order] = np.arange(len(order))
         self.ids, self.labels = [ids[i] for i in order], labels[order]
         self.blocks = max(1, -(-len(order) // BLOCK))
-        cell = term * self.blocks + place[example] // BLOCK
-        by_cell = np.lexsort((place[example], cell))
-        self.posting, self.weight = place[example][by_cell], weight[by_cell]
-        self.cells = np.searchsorted(cell[by_cell], np.arange(len(self.idf) * self.blocks + 1))
-        self.most = np.zeros(len(self.idf) * self.blocks)
-        np.maximum.at(self.most, cell, weight)
-        self.most = self.most.reshape(-1, self.blocks)
-        self._calibrate(example, term, weight, order, labels[norm == 0])
+        common = df * 20 >= n
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((int(common.sum()), self.blocks * BLOCK), np.float32)
+        often = common[term]
+        self.rows[self.row[term[often]], place[example[often]]] = weight[often]
+        rare = ~often
+        at, cell = place[example[rare]], term[rare] * self.blocks + place[example[rare]] // BLOCK
+        by_cell = np.lexsort((at, cell))
+        self.posting, self.weight = at[by_cell], weight[rare][by_cell]
+        cell, first = np.unique(cell[by_cell], return_index=True)
+        self.block = cell % self.blocks
+        self.most = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
+        self.first = np.append(first, len(self.posting))
+        self.cells = np.searchsorted(cell, np.arange(len(keys) + 1) * self.blocks)
+        self._calibrate(example, term, weight, order, np.append(labels[norm == 0], rate))
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The k nearest examples of a unit vector and their cosines, the nearest first."""
-        bound = weight @ self.most[term]
+        row = self.row[term]
+        base = weight[row >= 0].astype(np.float32) @ self.rows[row[row >= 0]]
+        size = self.cells[term + 1] - self.cells[term]
+        cell, weight = _ranges(self.cells[term], size), np.repeat(weight, size)
+        block = self.block[cell]
+        bound = base.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, weight * self.most[cell], self.blocks)
+        bound *= 1 + 1e-6  # weights in rows are rounded
         blocks = np.argsort(-bound, kind="stable")
         blocks = blocks[bound[blocks] > 0]
         best, cosine, take = np.zeros(0, np.int64), np.zeros(0), 4
         while len(blocks):
-            cell = term[:, None] * self.blocks + blocks[:take]
-            size = self.cells[cell + 1] - self.cells[cell]
-            n = size.ravel()
-            at = np.repeat(self.cells[cell].ravel() - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
-            found = np.bincount(self.posting[at], np.repeat(weight, size.sum(axis=1)) * self.weight[at], len(self.ids))
-            at = np.flatnonzero(found)
+            now = np.zeros(self.blocks, bool)
+            now[blocks[:take]] = True
+            chosen = np.flatnonzero(now[block])
+            first = self.first[cell[chosen]]
+            n = self.first[cell[chosen] + 1] - first
+            at = _ranges(first, n)
+            found = base + np.bincount(self.posting[at], np.repeat(weight[chosen], n) * self.weight[at], len(base))
+            at = np.flatnonzero(np.repeat(now, BLOCK) & (found > 0))
             at = at[at != skip]
             best, cosine = np.append(best, at), np.append(cosine, found[at])
             if len(best) > self.k:
@@ -110,7 +134,7 @@ class ExampleIndex:
             while len(pools) > 1 and pools[-2][1] / pools[-2][0] >= pools[-1][1] / pools[-1][0]:
                 pools[-2:] = [[a + b for a, b in zip(*pools[-2:], strict=True)]]
         self.steps = np.concatenate([[t / n] * k for n, t, k in pools])
-        self.silent = float((silent.sum() + 0.05) / (len(silent) + 1))
+        self.silent = float(silent.mean())
 
     def score(self, h: np.ndarray) -> tuple[float, list]:
         """The score of a text with these term hashes, and its three nearest examples' ids."""
@@ -158,9 +182,9 @@ def fit_toxicity_index(docs: DataFrame, labels: DataFrame, max_examples: int = 8
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
     """The documents with `toxicity`: score, from 0 to 1, and evidence, the ids of the nearest examples.
 
-    A text without any telling term, as an empty or null one, has no evidence and gets
-    the share of toxic examples among those without such terms.  An input column named
-    toxicity is replaced.
+    A text that shares no word with any example, as an empty or null one, has no evidence
+    and gets about the share of toxic examples among those without words, or among all
+    where there are none.  An input column named toxicity is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
