@@ -49,22 +49,26 @@ class ExampleIndex:
         """example, terms, counts: one entry for each distinct term of each example."""
         self.k, n = k, len(labels)
         keys, term, df = np.unique(terms, return_inverse=True, return_counts=True)
+        term = term.astype(np.int32)
         toxic = np.bincount(term, weights=labels[example], minlength=len(keys))
         rate = labels.mean() if n else 0.0
         spread = np.maximum(df * rate * (1 - rate) * (1 - df / max(n, 1)), 1e-9)
         chi = (toxic - df * rate) ** 2 / spread
         telling = (df >= 3) & (chi >= TELLING)
         self.terms, self.idf = HashIndex(keys), np.log((n + 1) / df) * np.where(telling, np.sqrt(chi), 1)
-        weight = (1 + np.log(counts)) * self.idf[term]
+        weight = np.log(counts, dtype=np.float32)
+        weight += 1
+        weight *= self.idf[term]
         norm = np.sqrt(np.bincount(example, weights=weight ** 2, minlength=n))
         weight /= norm[example]
         # Examples with the same leading term stand together, so block maxima are sharp.
         lead = np.full(n, len(keys))
-        by_weight = np.argsort(np.where(telling[term], 1, 0) + weight, kind="stable")
+        by_weight = np.argsort(weight + telling[term], kind="stable")
         lead[example[by_weight]] = term[by_weight]
+        del by_weight
         order = np.argsort(lead, kind="stable")
         order = order[norm[order] > 0]
-        place = np.full(n, -1)
+        place = np.full(n, -1, np.int32)
         place[order] = np.arange(len(order))
         self.ids, self.labels = [ids[i] for i in order], labels[order]
         self.blocks = max(1, -(-len(order) // BLOCK))
@@ -74,13 +78,15 @@ class ExampleIndex:
         often = common[term]
         self.rows[self.row[term[often]], place[example[often]]] = weight[often]
         rare = ~often
-        at, cell = place[example[rare]], term[rare] * self.blocks + place[example[rare]] // BLOCK
-        by_cell = np.lexsort((at, cell))
+        at = place[example[rare]]
+        cell = term[rare].astype(np.int64) * self.blocks + at // BLOCK
+        by_cell = np.argsort(cell, kind="stable")
         self.posting, self.weight = at[by_cell], weight[rare][by_cell]
         cell, first = np.unique(cell[by_cell], return_index=True)
-        self.block = cell % self.blocks
+        del at, by_cell, rare, often
+        self.block = (cell % self.blocks).astype(np.int32)
         self.most = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
-        self.first = np.append(first, len(self.posting))
+        self.first = np.append(first, len(self.posting)).astype(np.int32)
         self.cells = np.searchsorted(cell, np.arange(len(keys) + 1) * self.blocks)
         self._calibrate(example, term, weight, order, np.append(labels[norm == 0], rate))
 
@@ -164,7 +170,7 @@ def fit_toxicity_index(docs: DataFrame, labels: DataFrame, max_examples: int = 8
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][first:end], batch["label"][first:end],
                      pa.array([t.tobytes() for t, _ in found], pa.binary()),
-                     pa.array([n.astype(np.int64).tobytes() for _, n in found], pa.binary())],
+                     pa.array([n.astype(np.int32).tobytes() for _, n in found], pa.binary())],
                     ["doc_id", "label", "terms", "counts"])
 
     learned = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -172,11 +178,12 @@ def fit_toxicity_index(docs: DataFrame, labels: DataFrame, max_examples: int = 8
     rows = (learned.select("doc_id", "label", "text")
             .mapInArrow(extract, f"doc_id {kind}, label int, terms binary, counts binary").collect())
     rows.sort(key=lambda r: (r.doc_id, bytes(r.terms)))
-    terms = [np.frombuffer(bytes(r.terms), np.uint64) for r in rows]
-    counts = [np.frombuffer(bytes(r.counts), np.int64) for r in rows]
-    return ExampleIndex([r.doc_id for r in rows], np.array([r.label for r in rows], float),
-                        np.repeat(np.arange(len(rows)), [len(t) for t in terms]),
-                        np.concatenate([np.zeros(0, np.uint64), *terms]), np.concatenate([np.zeros(0, np.int64), *counts]))
+    ids, of = [r.doc_id for r in rows], np.array([r.label for r in rows], float)
+    size = [len(r.terms) // 8 for r in rows]
+    terms = np.frombuffer(b"".join(r.terms for r in rows), np.uint64)
+    counts = np.frombuffer(b"".join(r.counts for r in rows), np.int32)
+    del rows  # the index needs the room
+    return ExampleIndex(ids, of, np.repeat(np.arange(len(ids), dtype=np.int32), size), terms, counts)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
