@@ -161,7 +161,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
         base = TaskContext.get().partitionId() << 40
         ids, tokens, held = [], [], 0
         parts = ((b["doc_id"][first:last], data, offsets) for b in batches
-                 for first, last, data, offsets in text_groups(b["text"]))
+                 for first, last, data, offsets in text_groups(b["text"], 2 << 20))
         for part, data, offsets in parts:
             ids += part.to_pylist()
             new = [np.append(t, end) for t in encoder.encode(data, offsets)]

@@ -125,7 +125,8 @@ class HashIndex:
         self.shift = np.uint64(64 - max(1, min(22, len(keys).bit_length() + 1)))
         top = (keys >> self.shift).astype(np.int64)
         counts = np.bincount(top, minlength=1 << (64 - int(self.shift)))
-        self.first = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        self.first = np.zeros(len(counts) + 1, np.int32)
+        np.cumsum(counts, dtype=np.int32, out=self.first[1:])
 
     def find(self, h: np.ndarray) -> np.ndarray:
         """The place of each hash among the keys, or -1."""
