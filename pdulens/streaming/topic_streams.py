@@ -3,15 +3,15 @@
 Offline, a topic is a folder of (topic, partition, offset, timestamp, key,
 value) files; with a broker the same jobs take ``readStream.format("kafka")``
 records.  Records delivered twice are dropped by (topic, partition, offset).
-No watermark applies, so a record counts however late it arrives; the state
-holds one key per record.
+The copies are identical, so they are dropped last, from the few columns and
+records that a job uses.  No watermark applies, so a record counts however late
+it arrives; the state holds one key per record used.
 """
 
 from __future__ import annotations
 
 import sys
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +22,7 @@ from pdulens.functions.timefuncs import from_epoch_ms
 from pdulens.operators.alerts import (BURST_COUNT, SLOW_MS, burst_fires, chunk_entries, chunk_summaries,
                                       select_fires, simulate_chunks, threshold_alerts, with_chunks,
                                       with_context)
-from pdulens.operators.topics import OFFSET_KEY
+from pdulens.operators.topics import OFFSET_KEY, latency_events, packet_events, transaction_records
 from pdulens.streaming.common import read_parquet_or_empty, run_stream
 
 
@@ -147,13 +147,9 @@ SPAN_LOG_SCHEMA = T.StructType([
 
 
 def sequence_events(records: DataFrame) -> DataFrame:
-    """(sequence_number text, timestamp_ms, ts) of the three PDU topics, once per offset."""
-    r = deduplicated(records.filter(F.col("topic").isin(*S.PDU_TOPICS)))
-    ev = r.select("timestamp", parse_json_value(S.PACKET_EVENT_JSON).alias("_j")).select(
-        "timestamp", F.col("_j.sequence_number").alias("sequence_number"),
-        F.col("_j.timestamp_ms").alias("ms"))
-    ev = ev.filter(F.col("sequence_number").isNotNull() & F.col("ms").isNotNull())
-    return ev.withColumn("ts", from_epoch_ms(F.col("ms")))
+    """(sequence_number text, ms) of the three PDU topics; records delivered twice stay, as they change no group."""
+    ev = packet_events(records).select("sequence_number", F.col("timestamp_ms").alias("ms"))
+    return ev.filter(F.col("sequence_number").isNotNull() & F.col("ms").isNotNull())
 
 
 def split_groups(times, gap_ms: float):
@@ -167,67 +163,32 @@ def split_groups(times, gap_ms: float):
     return groups
 
 
-def _bucket_groups(seqs: np.ndarray, times: np.ndarray, gap_ms: float):
-    """Gap groups of many sequence numbers at once: (seq, first, last) arrays, and each
-    row's group last time (rows sorted by sequence number, then time)."""
-    order = np.lexsort((times, seqs))
-    seqs, times = seqs[order], times[order]
-    new = np.ones(len(seqs), dtype=bool)
-    if len(seqs) > 1:
-        new[1:] = (seqs[1:] != seqs[:-1]) | (times[1:] - times[:-1] > gap_ms)
-    gid = np.cumsum(new) - 1
-    starts = np.flatnonzero(new)
-    ends = np.r_[starts[1:], len(seqs)] - 1
-    return seqs, times, gid, seqs[starts], times[starts], times[ends]
+def sequence_groups(events: DataFrame, gap_ms: float = 60_000.0) -> DataFrame:
+    """Per sequence-number text, groups of events separated by more than `gap_ms`, in batches and streams alike.
 
-
-def _group_state_fn(gap_ms: float):
-    """State per hash bucket of sequence numbers: their (sequence, time) events.
-
-    Each call handles every sequence number of one bucket that got events in the
-    micro-batch, vectorised, and emits all current groups of those sequence
-    numbers.  No event leaves the state, so a late one still joins its group.
+    A streaming aggregation keeps the distinct times of each sequence number, so a micro-batch
+    touches only the sequence numbers that it brings events for, and gives all groups of
+    these.  No time leaves the state, so a late event still joins its group.
     """
-    import pandas as pd
-
-    def fn(key, pdfs, state):
-        batch = pd.concat([p[["sequence_number", "ms"]] for p in pdfs], ignore_index=True)
-        old_s, old_t = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        seqs = np.array(old_s + batch["sequence_number"].tolist(), dtype=object)
-        times = np.array(old_t + batch["ms"].astype(float).tolist(), dtype=np.float64)
-        seqs, times, gid, g_seq, g_first, g_last = _bucket_groups(seqs, times, gap_ms)
-        touched = np.isin(g_seq, batch["sequence_number"].unique())
-        state.update((seqs.tolist(), times.tolist()))
-        yield pd.DataFrame({"sequence_number": g_seq[touched], "first_ms": g_first[touched],
-                            "last_ms": g_last[touched]})
-
-    return fn
-
-
-def sequence_groups(events: DataFrame, gap_ms: float = 60_000.0, buckets: int = 256) -> DataFrame:
-    """Per sequence-number text, groups of events separated by more than `gap_ms` (stateful).
-
-    State is kept per hash bucket of the sequence number; take more `buckets` for
-    more traffic.
-    """
-    out_schema = "sequence_number string, first_ms double, last_ms double"
-    state_schema = "seqs array<string>, times array<double>"
-    keyed = events.withColumn("_bucket", F.pmod(F.xxhash64("sequence_number"), F.lit(buckets)))
-    return keyed.groupBy("_bucket").applyInPandasWithState(
-        _group_state_fn(gap_ms), out_schema, state_schema, "update", "NoTimeout")
+    times = events.groupBy("sequence_number").agg(F.sort_array(F.collect_set("ms")).alias("times"))
+    first = F.filter("times", lambda t, i: (i == 0) | (t - F.get("times", i - 1) > gap_ms))
+    last = F.filter("times", lambda t, i: (i == F.size("times") - 1) | (F.get("times", i + 1) - t > gap_ms))
+    return times.select("sequence_number", F.inline(F.arrays_zip(first, last)).alias("first_ms", "last_ms"))
 
 
 def run_sequence_latency(records: DataFrame, log_path: str, checkpoint: str, console: bool = False,
                          console_rows: int = 20, trigger: dict | None = None):
     """Logs every updated group per batch id; `current_groups` reads the latest groups."""
+    spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), "sequence_number",
                             "first_ms", "last_ms")
-        rows.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        path = f"{log_path}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
         if console:
             # A short sample of the batch on the console (standard error), as an operator's tail.
-            sample = batch.select("sequence_number", (F.col("last_ms") - F.col("first_ms")).alias("latency"))
+            sample = spark.read.schema(SPAN_LOG_SCHEMA).parquet(path).select("sequence_number", (F.col("last_ms") - F.col("first_ms")).alias("latency"))
             lines = [f"{r.sequence_number}\t{r.latency:.3f}" for r in sample.limit(console_rows).collect()]
             print(f"batch {batch_id}: sequence_number\tlatency_ms\n" + "\n".join(lines), file=sys.stderr)
 
@@ -236,18 +197,11 @@ def run_sequence_latency(records: DataFrame, log_path: str, checkpoint: str, con
 
 
 def current_groups(spark: SparkSession, log_path: str) -> DataFrame:
-    """Latest groups: a logged group is superseded by a later one of the same key covering it."""
-    log = spark.read.parquet(log_path).select("batch_id", "sequence_number", "first_ms", "last_ms")
-    later = log.select(F.col("batch_id").alias("b2"), F.col("sequence_number").alias("s2"),
-                       F.col("first_ms").alias("f2"), F.col("last_ms").alias("l2"))
-    covered = log.join(
-        later,
-        (F.col("sequence_number") == F.col("s2")) & (F.col("b2") > F.col("batch_id"))
-        & (F.col("f2") <= F.col("first_ms")) & (F.col("l2") >= F.col("last_ms")),
-        "left_semi")
-    current = log.join(covered, ["batch_id", "sequence_number", "first_ms", "last_ms"], "left_anti")
-    return current.select("sequence_number", "first_ms",
-                          (F.col("last_ms") - F.col("first_ms")).alias("latency")).distinct()
+    """Latest groups: the last batch that logged a sequence number has all its groups."""
+    log = read_parquet_or_empty(spark, log_path, SPAN_LOG_SCHEMA)
+    newest = log.groupBy("sequence_number").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, ["sequence_number", "batch_id"]).select(
+        "sequence_number", "first_ms", (F.col("last_ms") - F.col("first_ms")).alias("latency"))
 
 
 # --- burst alerts over the transaction topic -----------------------------------------------------
