@@ -34,10 +34,7 @@ def deduplicated(records: DataFrame) -> DataFrame:
 # --- threshold alerts ----------------------------------------------------------------
 
 def threshold_alert_records(records: DataFrame, threshold: float = SLOW_MS) -> DataFrame:
-    r = deduplicated(records.filter(F.col("topic") == S.LATENCY_TOPIC))
-    ev = r.select("partition", "offset", parse_json_value(S.LATENCY_EVENT_JSON).alias("_j")).select(
-        "partition", "offset", "_j.*")
-    return threshold_alerts(ev, "latency", threshold).select(
+    return deduplicated(threshold_alerts(latency_events(records), "latency", threshold)).select(
         "partition", "offset", "sequence_number", "latency", "alert_message")
 
 
