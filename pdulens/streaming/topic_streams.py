@@ -52,12 +52,10 @@ ARCHIVE_TOPICS = ("smpp-submit", "smpp-deliver", S.LATENCY_TOPIC)
 
 
 def archive_documents(records: DataFrame) -> DataFrame:
-    r = deduplicated(records.filter(F.col("topic").isin(*ARCHIVE_TOPICS)))
-    text = value_text("value")
-    r = r.filter(is_json_object(text))
-    return r.select("topic", "partition", "offset", F.to_date("timestamp").alias("day"),
-                    parse_json_value(ARCHIVE_FIELDS).alias("_j")).select(
-        "topic", "partition", "offset", "day", "_j.*")
+    r = records.filter(F.col("topic").isin(*ARCHIVE_TOPICS)).filter(is_json_object(value_text("value")))
+    return deduplicated(r.select("topic", "partition", "offset", F.to_date("timestamp").alias("day"),
+                                 parse_json_value(ARCHIVE_FIELDS).alias("_j")).select(
+        "topic", "partition", "offset", "day", "_j.*"))
 
 
 def run_document_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
