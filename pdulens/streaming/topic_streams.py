@@ -77,10 +77,9 @@ STATS_SCHEMA = T.StructType([
 
 def transaction_latency_histogram(records: DataFrame) -> DataFrame:
     """Count per distinct recomputed latency (resp_time_ms - submit_time_ms)."""
-    r = deduplicated(records.filter(F.col("topic") == S.TRANSACTION_TOPIC))
-    j = parse_json_value(S.TRANSACTION_JSON)
-    lat = (F.col("_j.resp_time_ms") - F.col("_j.submit_time_ms")).alias("latency")
-    return r.select(j.alias("_j")).select(lat).filter(F.col("latency").isNotNull()).groupBy("latency").count()
+    latency = (F.col("resp_time_ms") - F.col("submit_time_ms")).alias("latency")
+    r = transaction_records(records).select(*OFFSET_KEY, latency).filter(F.col("latency").isNotNull())
+    return deduplicated(r).groupBy("latency").count()
 
 
 def stats_from_histogram(hist: DataFrame) -> DataFrame:
@@ -116,11 +115,15 @@ def run_transaction_stats(records: DataFrame, stats_path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         if existing().filter(F.col("batch_id") == batch_id).limit(1).count():
             return
-        row = stats_from_histogram(batch).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
+        # Read several times below; kept by the count first, or the micro-batch would run anew each time.
+        histogram = batch.persist()
+        histogram.count()
+        row = stats_from_histogram(histogram).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
         if sink_format == "parquet":
             row.write.mode("append").parquet(stats_path)
         else:
             row.write.format(sink_format).options(**sink_options).mode("append").save()
+        histogram.unpersist()
 
     w = transaction_latency_histogram(records).writeStream.outputMode("complete").foreachBatch(write)
     return run_stream(w, checkpoint, trigger)
