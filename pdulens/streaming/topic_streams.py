@@ -223,13 +223,9 @@ ALERT_SCHEMA = T.StructType([
 
 
 def slow_transaction_records(records: DataFrame, threshold: float = SLOW_MS) -> DataFrame:
-    r = deduplicated(records.filter(F.col("topic") == S.TRANSACTION_TOPIC))
-    j = parse_json_value(S.TRANSACTION_JSON)
-    t = r.select("partition", "offset", j.alias("_j"))
-    return t.filter((F.col("_j.latency_ms") > threshold) & F.col("_j.resp_time_ms").isNotNull()).select(
-        "partition", "offset", F.col("_j.sequence_number").alias("sequence_number"),
-        F.col("_j.latency_ms").alias("latency_ms"),
-        from_epoch_ms(F.col("_j.resp_time_ms")).alias("alert_time"))
+    slow = transaction_records(records).filter((F.col("latency_ms") > threshold) & F.col("resp_time_ms").isNotNull())
+    return deduplicated(slow).select(
+        "partition", "offset", "sequence_number", "latency_ms", from_epoch_ms("resp_time_ms").alias("alert_time"))
 
 
 def burst_alert_rows(slow: DataFrame) -> DataFrame:
