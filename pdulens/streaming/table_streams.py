@@ -37,12 +37,13 @@ def run_max_latency_rule(tx_stream: DataFrame, out: str, events: str, checkpoint
     spark = tx_stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hot = batch.filter(F.col("max_latency") > threshold).select("minute", "max_latency")
+        # Stored first and read again: every use of the batch itself would run it anew.
+        batch.filter(F.col("max_latency") > threshold).select("minute", "max_latency").write.mode("overwrite").parquet(out)
+        hot = spark.read.schema("minute timestamp, max_latency double").parquet(out)
         seen = read_parquet_or_empty(spark, events, "minute timestamp, max_latency double, batch_id long")
         first = hot.join(seen.select("minute"), "minute", "left_anti").withColumn(
             "batch_id", F.lit(batch_id).cast("long"))
         first.write.mode("append").parquet(events)
-        hot.write.mode("overwrite").parquet(out)
 
     w = minute_latency(tx_stream).writeStream.outputMode("complete").foreachBatch(write)
     return run_stream(w, checkpoint, trigger)
