@@ -145,9 +145,9 @@ SPAN_LOG_SCHEMA = T.StructType([
 
 
 def sequence_events(records: DataFrame) -> DataFrame:
-    """(sequence_number text, ms) of the three PDU topics; records delivered twice stay, as they change no group."""
+    """(sequence_number text, ms, ts) of the three PDU topics; records delivered twice stay, as they change no group."""
     ev = packet_events(records).select("sequence_number", F.col("timestamp_ms").alias("ms"))
-    return ev.filter(F.col("sequence_number").isNotNull() & F.col("ms").isNotNull())
+    return ev.filter(F.col("sequence_number").isNotNull() & F.col("ms").isNotNull()).withColumn("ts", from_epoch_ms("ms"))
 
 
 def split_groups(times, gap_ms: float):
