@@ -115,15 +115,13 @@ def run_transaction_stats(records: DataFrame, stats_path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         if existing().filter(F.col("batch_id") == batch_id).limit(1).count():
             return
-        # Read several times below; kept by the count first, or the micro-batch would run anew each time.
-        histogram = batch.persist()
-        histogram.count()
+        # Read several times below; if it were not kept, the micro-batch would run anew each time.
+        histogram = batch.localCheckpoint()
         row = stats_from_histogram(histogram).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
         if sink_format == "parquet":
             row.write.mode("append").parquet(stats_path)
         else:
             row.write.format(sink_format).options(**sink_options).mode("append").save()
-        histogram.unpersist()
 
     w = transaction_latency_histogram(records).writeStream.outputMode("complete").foreachBatch(write)
     return run_stream(w, checkpoint, trigger)
