@@ -219,6 +219,17 @@ def test_words_in_class_names_of_an_article(spark):
     assert extracted(spark, [(1, None, html)]) == [(1, "Price x rose\nOthers\nTrees")]
 
 
+@pytest.mark.parametrize("shard_tokens", [1_000_000, 100])
+def test_notices_that_a_site_repeats_within_articles(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(main_text, "SHARD_TOKENS", shard_tokens)  # all articles in one task, and dealt over several
+    notice = "<p>This invented story was first sent to readers of our letter</p>"
+    pages = [(i, f"http://h.example/{i}", f"<article><p>{prose(i, 30)}</p>{notice}<p>{prose(i + 50, 30)}</p></article>") for i in range(8)]
+    # Versions of one article are not notices of their site.
+    pages += [(20 + i, f"http://two.example/{i}", f"<article><p>{prose(99, 60)}</p><p>{prose(i, 9)}</p></article>") for i in range(4)]
+    assert extracted(spark, pages) == [*((i, f"{prose(i, 30)}\n{prose(i + 50, 30)}") for i in range(8)),
+                                       *((20 + i, f"{prose(99, 60)}\n{prose(i, 9)}") for i in range(4))]
+
+
 def test_broken_pages_take_time_by_their_length():
     for html in ("<main>" * 60_000, "<p>" * 60_000, "</b>" * 60_000, "<b>" * 30_000 + "</i>" * 30_000, "<li><p>" * 30_000):
         main_text.page_blocks(html)
