@@ -122,3 +122,11 @@ def test_only_a_lone_object_is_a_record(spark):
     texts = ['{"sequence_number":5}', ' {"a":[1,2]} ', '{"sequence_number":5},"end"', '{"a":1},"end","end"', '{"a":1} {"b":2}', '{"a":1},', '[{"a":1}]', '"end"', "{}", "null"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object(F.col("t")).alias("ok")).collect()
     assert [r.t for r in rows if r.ok] == [texts[0], texts[1], "{}"]
+
+
+def test_a_value_is_parsed_once_however_its_fields_are_filtered(spark):
+    from pdulens.streaming.request_store import pdu_events, requests_with_responses
+    df = _records(spark, [("smpp-submit", '{"sequence_number": 5, "message_type": "Submit_SM", "submit_time_ms": 7}', None)])
+    for result in (requests_with_responses(pdu_events(df)), topics.latency_events(df).filter("latency > 500 AND sequence_number > 3"),
+                   topics.late_records(df)):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
