@@ -52,6 +52,11 @@ def word_and_pair_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.concatenate([text, text])
 
 
+def leading(keys: np.ndarray) -> np.ndarray:
+    """The 56 bits of keys moved to the front, by which an index spreads them."""
+    return keys.view(np.uint64) << np.uint64(8)
+
+
 def totals(*columns: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
     """The distinct rows of some columns and the sums of values over each."""
     order = np.lexsort(columns[::-1])
@@ -95,7 +100,7 @@ LOSSES = "doc long, key long, difference double, n long, target_n long"
 def _occurrences(docs: DataFrame, shared: Broadcast) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent: Frequent = shared.value
-        index = HashIndex(frequent.keys.view(np.uint64)) if len(frequent.keys) else None
+        index = HashIndex(leading(frequent.keys)) if len(frequent.keys) else None
         n, target_n = np.zeros(len(frequent.keys), np.int64), np.zeros(len(frequent.keys), np.int64)
         names = [c.split()[0] for c in OCCURRENCES.split(", ")]
         for batch in batches:
@@ -103,7 +108,7 @@ def _occurrences(docs: DataFrame, shared: Broadcast) -> DataFrame:
             for first, end, data, offsets in text_groups(batch["text"]):
                 keys, text = word_and_pair_keys(Words(data, offsets))
                 own = target[first:end][text].astype(bool)
-                place = index.find(keys.view(np.uint64)) if index else np.full(len(keys), -1)
+                place = index.find(leading(keys)) if index else np.full(len(keys), -1)
                 known, rare = place >= 0, place < 0
                 n += np.bincount(place[known], minlength=len(n))
                 target_n += np.bincount(place[known & own], minlength=len(n))
@@ -156,7 +161,7 @@ def _frequent_losses(docs: DataFrame, shared: Broadcast) -> DataFrame:
     """(doc, difference, n_words, is_target): what frequent keys give each document, and its words."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent: Frequent = shared.value
-        index = HashIndex(frequent.keys.view(np.uint64)) if len(frequent.keys) else None
+        index = HashIndex(leading(frequent.keys)) if len(frequent.keys) else None
         for batch in batches:
             target = batch["is_target"].to_numpy(zero_copy_only=False).astype(np.int64)
             size, value = np.zeros(len(target), np.int64), np.zeros(len(target))
@@ -165,7 +170,7 @@ def _frequent_losses(docs: DataFrame, shared: Broadcast) -> DataFrame:
                 size[first:end] = np.diff(words.bounds)
                 if index:
                     keys, text = word_and_pair_keys(words)
-                    place = index.find(keys.view(np.uint64)).astype(np.int64)
+                    place = index.find(leading(keys)).astype(np.int64)
                     cell, times = np.unique((text * len(frequent.keys) + place)[place >= 0], return_counts=True)
                     text, place = np.divmod(cell, len(frequent.keys))
                     own = difference(frequent.n[place] - times, frequent.target_n[place] - times * target[first:end][text], (frequent.keys[place] & 1) == 1)

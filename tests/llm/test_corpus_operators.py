@@ -244,6 +244,17 @@ def test_suffixes_are_in_order():
     assert shared[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:], strict=False)]
 
 
+def test_an_index_spreads_the_keys_of_words_and_pairs():
+    import numpy as np
+    import pyarrow as pa
+
+    from pdulens.llm.words import HashIndex, Words, text_buffers
+    keys, _ = lm_score.word_and_pair_keys(Words(*text_buffers(pa.array([prose(1, 5000)]))))
+    keys = lm_score.leading(np.unique(keys))
+    index = HashIndex(keys)
+    assert np.diff(index.first).max() < 12 and index.find(keys).tolist() == list(range(len(keys)))
+
+
 def test_target_like_text_scores_lower(spark):
     texts = [" ".join(random.Random(i).choices(["red", "green", "blue"] if i % 2 else ["one", "two", "three"], k=50)) for i in range(40)]
     docs = documents(spark, texts)
