@@ -271,5 +271,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     read = pages.select("page_id", "url", "html", F.xxhash64(host).alias("host"))
     runs = stored(boilerplate_runs(read), "boilerplate_runs")
     few = (runs.agg(F.sum(F.size("outside") + F.size("inside"))).first()[0] or 0) <= BROADCAST_RUNS
-    # Pages are parsed again here, which takes less than storing all their blocks.
+    # Pages are parsed again here, which saves storing all their blocks.
     return read.join(F.broadcast(runs) if few else runs, "host", "left").select("page_id", "url", text("html", "outside", "inside").alias("text"))
