@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from pdulens.llm.tables import small_side, stored
+from pdulens.llm.tables import small_batches, small_side, stored
 from pdulens.llm.words import HashIndex, Words, text_buffers, text_groups
 
 SEED_WORDS = 3
@@ -149,11 +151,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
     found where it stands as it is.  Null and empty texts and items hold nothing, and
     repeated rows are searched each for itself.
     """
-    spark = docs.sparkSession
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     blocks = -(-items.count() // block_items)
-    kind, item_kind = dict(docs.dtypes)["doc_id"], dict(items.dtypes)["item_id"]
-    found = spark.createDataFrame([], f"doc_id {kind}, item_id {item_kind}, score double")
+    item_kind = items.schema["item_id"].dataType
+    found = docs.limit(0).select("doc_id", F.lit(None).cast(item_kind).alias("item_id"), F.lit(None).cast("double").alias("score"))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         rows.sort(key=lambda r: (str(r.item_id), r.text))
@@ -162,7 +163,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
     return found
 
 
-def _search_block(docs: DataFrame, seeds: ItemSeeds, least: float, item_kind: str) -> DataFrame:
+def _search_block(docs: DataFrame, seeds: ItemSeeds, least: float, item_kind: DataType) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
     @F.arrow_udf("array<struct<item: int, score: double>>")
@@ -173,8 +174,10 @@ def _search_block(docs: DataFrame, seeds: ItemSeeds, least: float, item_kind: st
                 found[first + text].append({"item": item, "score": score})
         return pa.array(found, pa.list_(pa.struct([("item", pa.int32()), ("score", pa.float64())])))
 
-    names = docs.sparkSession.createDataFrame(list(enumerate(seeds.ids)), f"item int, item_id {item_kind}")
-    hits = docs.select("doc_id", F.explode(copies("text")).alias("hit")).select("doc_id", "hit.item", "hit.score")
+    # As an Arrow table, since a list would go through further Python processes, which then stay.
+    names = docs.sparkSession.createDataFrame(pa.table({"item": pa.array(range(len(seeds.ids)), pa.int32()),
+                                                        "item_id": pa.array(seeds.ids, to_arrow_type(item_kind))}))
+    hits = small_batches(docs).select("doc_id", F.explode(copies("text")).alias("hit")).select("doc_id", "hit.item", "hit.score")
     return hits.join(F.broadcast(names), "item").select("doc_id", "item_id", "score")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pdulens.llm.components import connected_components
-from pdulens.llm.tables import small_side, stored
+from pdulens.llm.tables import small_batches, small_side, stored
 from pdulens.llm.words import Words, text_groups
 
 SHINGLE_WORDS = 5
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, block_shingles: int = 4_
     A cluster of more than block_shingles shingles, or a band of more than block_rows
     documents, is split into blocks, and every two of them are compared in a task of their own.
     """
-    signed = stored(docs.select("doc_id", "text").mapInArrow(
+    signed = stored(small_batches(docs).select("doc_id", "text").mapInArrow(
         _sign, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, print binary, bands array<bigint>, bits binary"),
         "signatures")
     classes = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("print", "n_shingles")

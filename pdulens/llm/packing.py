@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
+from pdulens.llm.tables import small_batches
 from pdulens.llm.words import HashIndex, Words, text_groups
 
 PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-;=?@\[-`{}~]*)")
@@ -84,7 +86,11 @@ class WordTokenizer:
 
 @functools.lru_cache(1)
 def _encoder(path: str) -> WordTokenizer:
-    """The tokenizer of this Python process, which keeps the words it knows from task to task."""
+    """The tokenizer of this Python process, which keeps the words it knows from task to task.
+
+    It starts no threads of its own, each with memory to itself: Spark runs a task on every core.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 
@@ -174,4 +180,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
         if ids:
             yield packed(ids, tokens, base)[0]
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES.format(kind=kind))
+    return small_batches(docs).select("doc_id", "text").mapInArrow(pack, PIECES.format(kind=kind))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pdulens.llm.tables import labelled_sample
+from pdulens.llm.tables import labelled_sample, small_batches
 from pdulens.llm.words import Words, sums, text_groups
 
 BITS = 20
@@ -78,7 +78,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_train_docs: int =
         model = train_ftrl([(y, np.frombuffer(f, np.int32)) for _, y, f in rows])
         yield pa.RecordBatch.from_arrays([pa.array([model.tobytes()], pa.binary())], ["model"])
 
-    learned = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    learned = small_batches(docs).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     kind = dict(learned.dtypes)["doc_id"]
     model = (learned.select("doc_id", "label", "text")
              .mapInArrow(extract, f"doc_id {kind}, label int, features binary")
@@ -109,4 +109,4 @@ def score_quality(docs: DataFrame, model: np.ndarray, text: str = "text") -> Dat
             out[first:end] = sum(sums(w[f], b) for f, b in parts) / np.sqrt(np.maximum(size, 1)) + w[-1]
         return pa.array(1 / (1 + np.exp(-np.clip(out, -35, 35))))
 
-    return docs.withColumn("score", score(F.col(text)))
+    return small_batches(docs).withColumn("score", score(F.col(text)))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pdulens.session import work_dir
 
 BROADCAST_ROWS = 2_000_000
+#: Bytes of rows that a Python function is given at a time.
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -20,6 +22,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """df, after telling its session to hand rows to Python functions in batches of about BATCH_BYTES.
+
+    By default a batch ends at 10,000 rows or 64 MB only, and a task holds it several times:
+    while Spark writes it, while Python reads it, and until the next one has come.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """df marked for a broadcast join if it has at most max_rows rows (of a few numbers each);
     a larger one is left to a shuffled join."""

@@ -7,12 +7,13 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pdulens.llm import (components, decontamination, line_dedup, lm_score, main_text, near_dedup, packing, quality_model,
                          quality_rules, secret_scan, toxicity)
-from pdulens.llm.tables import id_fold, read_documents
+from pdulens.llm.tables import id_fold, read_documents, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, _n string"
@@ -124,6 +125,31 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(61), 0), 70: 70, 71: 70}
 
 
+def test_long_texts_come_in_small_batches(spark):
+    docs = spark.range(0, 24, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"])
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    items = docs.selectExpr("doc_id AS item_id", "'a b c' AS text")
+    for use in (lambda: packing.pack_documents(docs, path), lambda: decontamination.find_contamination(docs, items),
+                lambda: quality_model.fit_quality_model(docs, docs.selectExpr("doc_id", "0 AS quality")),
+                lambda: near_dedup.near_duplicates(docs)):
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        use()
+        assert docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 6 << 20
+
+
+def test_benchmark_search_needs_one_kind_of_python_process(spark):
+    docs = documents(spark, [prose(1, 50)]).coalesce(1)
+    stored_docs = stored(docs, "docs")
+    found = decontamination.find_contamination(stored_docs, stored_docs.selectExpr("doc_id AS item_id", "text"))
+    assert "ExistingRDD" not in found._jdf.queryExecution().toString()
+    assert [tuple(r) for r in found.collect()] == [(r.doc_id, r.doc_id, 1.0) for r in docs.collect()]
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
