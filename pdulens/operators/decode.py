retransmitted_packets: shuffle digests once instead of payloads five times

Symptom: The search for repeated payloads moved every payload through five shuffles, many times the size of the table it reads.
Evidence: On 563,194 packets it wrote 187 MB and read 227 MB of shuffle data and took 632 CPU seconds per GB; each of the five exchanges carried addresses and payload.
Fix: Packets meet by 128 bits of the SHA-256 of connection and payload in slots of a minute, which also get the last second before them. Copied rows are told apart in the same window, so there is one exchange and no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 269 -> 144 s, shuffle 1.99 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 117 MB; at 6 GB of input CPU 1014 -> 296 s, shuffle 12.27 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 304 -> 129 s, shuffle 1.99 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 117 MB.

@@ -19,6 +19,8 @@ from pdulens import schemas as S
 from pdulens.functions.binary import uint_be
 
 PACKET_COLUMNS = [f.name for f in S.PACKETS.fields]
+#: Retransmissions are sought in time slots this many times as long as their longest gap.
+SLOT_GAPS = 60
 
 
 def tcp_payload_filter(packets: DataFrame) -> DataFrame:
@@ -149,35 +151,29 @@ def packet_lookup(packets: DataFrame, capture_file: str | None, packet_number: i
 def retransmitted_packets(packets: DataFrame, max_gap_us: int = 1_000_000) -> DataFrame:
     """TCP packets repeating an earlier packet's payload on the same connection within a second.
 
-    Rows are partitioned by (connection, payload bytes, time slot of `max_gap_us`),
-    so only packets that could be copies of each other meet and even a payload
-    repeated all day on one connection spreads over many tasks.  Within a slot
-    `lag` finds the nearest earlier copy; the first row of a slot looks at the last
-    row of the previous slot, the only other slot close enough, through a
-    per-slot summary.  Identical repeated rows (same capture_file and
-    packet_number) count once.
+    Packets meet by 128 bits of the SHA-256 of their connection and payload, so payloads stay
+    where they are read, and by time slot, so even a payload repeated all day on one
+    connection spreads over many tasks.  A slot also gets the packets of the last
+    `max_gap_us` before it, so `lag` finds the nearest earlier copy there.  Identical
+    repeated rows (same capture_file and packet_number) count once.
     """
     from pyspark.sql import Window
-    conn = ["source_ip", "source_port", "dest_ip", "dest_port", "payload"]
-    tcp = (packets.filter((F.col("ip_protocol") == 6) & (F.length("payload") > 0))
-           .select("capture_file", "packet_number", "event_time", *conn)
-           .dropDuplicates(["capture_file", "packet_number"])
-           .withColumn("_slot", F.floor(F.unix_micros("event_time") / max_gap_us)))
-    w = Window.partitionBy(*conn, "_slot").orderBy("event_time", "capture_file", "packet_number")
-    tcp = tcp.withColumn("_prev", F.lag("event_time").over(w))
-    last = (tcp.groupBy(*conn, "_slot").agg(F.max("event_time").alias("_slot_last"))
-            .withColumn("_slot", F.col("_slot") + 1))
-    last = last.withColumnsRenamed({c: f"_of_{c}" for c in [*conn, "_slot"]})
-    same = F.lit(True)  # absent ports are equal, as they are within a slot
-    for c in [*conn, "_slot"]:
-        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
-    j = tcp.join(last, same, "left")
-    original = F.coalesce(F.col("_prev"), F.col("_slot_last"))
+    slot_us = SLOT_GAPS * max_gap_us
+    time = F.unix_micros("event_time")
+    # JSON tells absent values from all others, and where the payload begins.
+    connection = F.to_json(F.struct("source_ip", "source_port", "dest_ip", "dest_port")).cast("binary")
+    content = F.unhex(F.left(F.sha2(F.concat(connection, "payload"), 256), F.lit(32)))
+    slots = F.sequence(F.floor(time / slot_us), F.floor((time + max_gap_us) / slot_us))
+    sent = (packets.filter((F.col("ip_protocol") == 6) & (F.length("payload") > 0))
+            .select("capture_file", "packet_number", "event_time", content.alias("_content"), F.explode(slots).alias("_slot")))
+    w = Window.partitionBy("_content", "_slot").orderBy("event_time", "capture_file", "packet_number")
+    same_row = (F.col("_before.capture_file").eqNullSafe(F.col("capture_file"))
+                & F.col("_before.packet_number").eqNullSafe(F.col("packet_number")))
     return (
-        j.withColumn("original_time", original)
-        .filter(F.col("original_time").isNotNull()
-                & (F.unix_micros("event_time") - F.unix_micros("original_time") <= max_gap_us))
-        .select("capture_file", "packet_number", "event_time", "original_time")
+        sent.withColumn("_before", F.lag(F.struct("event_time", "capture_file", "packet_number")).over(w))
+        .filter((F.col("_slot") == F.floor(time / slot_us)) & ~same_row
+                & (time - F.unix_micros("_before.event_time") <= max_gap_us))
+        .select("capture_file", "packet_number", "event_time", F.col("_before.event_time").alias("original_time"))
     )
 
 
