reassembled_pdus: shuffle PDU headers, not payloads, and each row only once per step

Symptom: Rebuilding PDUs took fifteen shuffles, most of them with whole payloads; the retransmission search and the removal of copies ran twice, once for the summary of time slots and once for the rows.
Evidence: On 563,194 packets it wrote 506 MB and read 667 MB of shuffle data and took 2356 CPU seconds per GB.
Fix: retransmitted_packets can mark packets instead of listing them, so no join takes them out again. Where one PDU fills a payload, only its header goes on. The summary of slots and the join with it share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 789 -> 413 s, shuffle 5.40 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.15 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 269 -> 151 MB; at 6 GB of input CPU 2804 -> 1355 s, shuffle 32.18 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 0.92 GB, longest task 19 -> 38 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 712 -> 440 s, shuffle 5.40 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.15 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 269 -> 151 MB.

@@ -12,6 +12,8 @@ predicates reach the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,7 +150,7 @@ def packet_lookup(packets: DataFrame, capture_file: str | None, packet_number: i
     return hit.dropDuplicates(["capture_file", "packet_number"])
 
 
-def retransmitted_packets(packets: DataFrame, max_gap_us: int = 1_000_000) -> DataFrame:
+def retransmitted_packets(packets: DataFrame, max_gap_us: int = 1_000_000, mark: Sequence[str] = ()) -> DataFrame:
     """TCP packets repeating an earlier packet's payload on the same connection within a second.
 
     Packets meet by 128 bits of the SHA-256 of their connection and payload, so payloads stay
@@ -156,6 +158,9 @@ def retransmitted_packets(packets: DataFrame, max_gap_us: int = 1_000_000) -> Da
     connection spreads over many tasks.  A slot also gets the packets of the last
     `max_gap_us` before it, so `lag` finds the nearest earlier copy there.  Identical
     repeated rows (same capture_file and packet_number) count once.
+
+    With `mark`, all TCP packets with a payload come back, with these columns of theirs too;
+    original_time is null for those that repeat nothing.
     """
     from pyspark.sql import Window
     slot_us = SLOT_GAPS * max_gap_us
@@ -165,16 +170,16 @@ def retransmitted_packets(packets: DataFrame, max_gap_us: int = 1_000_000) -> Da
     content = F.unhex(F.left(F.sha2(F.concat(connection, "payload"), 256), F.lit(32)))
     slots = F.sequence(F.floor(time / slot_us), F.floor((time + max_gap_us) / slot_us))
     sent = (packets.filter((F.col("ip_protocol") == 6) & (F.length("payload") > 0))
-            .select("capture_file", "packet_number", "event_time", content.alias("_content"), F.explode(slots).alias("_slot")))
+            .select("capture_file", "packet_number", "event_time", *mark, content.alias("_content"), F.explode_outer(slots).alias("_slot")))
     w = Window.partitionBy("_content", "_slot").orderBy("event_time", "capture_file", "packet_number")
-    same_row = (F.col("_before.capture_file").eqNullSafe(F.col("capture_file"))
-                & F.col("_before.packet_number").eqNullSafe(F.col("packet_number")))
-    return (
-        sent.withColumn("_before", F.lag(F.struct("event_time", "capture_file", "packet_number")).over(w))
-        .filter((F.col("_slot") == F.floor(time / slot_us)) & ~same_row
-                & (time - F.unix_micros("_before.event_time") <= max_gap_us))
-        .select("capture_file", "packet_number", "event_time", F.col("_before.event_time").alias("original_time"))
-    )
+    copied_row = (F.col("_before.capture_file").eqNullSafe(F.col("capture_file"))
+                  & F.col("_before.packet_number").eqNullSafe(F.col("packet_number")))
+    before = F.col("_before.event_time")
+    once = (sent.withColumn("_before", F.lag(F.struct("event_time", "capture_file", "packet_number")).over(w))
+            .filter(F.col("_slot").eqNullSafe(F.floor(time / slot_us)) & ~copied_row)
+            .select("capture_file", "packet_number", "event_time",
+                    F.when(time - F.unix_micros(before) <= max_gap_us, before).alias("original_time"), *mark))
+    return once if mark else once.filter(F.col("original_time").isNotNull())
 
 
 # --- SQL statements of the same results (DuckDB dialect), for cross-checking ---------------

@@ -32,3 +32,13 @@ def test_directions_do_not_mix_and_missing_ports_are_equal(spark):
     long = pdu(4, 1, b"x" * 50)
     got = found(spark, [long[:20], long[20:], long[:30], long[30:]], source_port=[None, None, 7, 8])
     assert got == [(1, 1, 1, True), (3, 1, 1, False)]
+
+
+def test_copied_rows_count_once_and_rows_move_as_headers_in_few_shuffles(spark):
+    long = pdu(4, 1, b"x" * 50)
+    packets = packet_rows(spark, [p.hex() for p in (long, long[:30], long[30:], long, pdu(5, 2) + pdu(4, 3, b"yz"))])
+    result = reassembly.reassembled_pdus(packets.union(packets), 2_000)
+    assert sorted((r.packet_number, r.start_byte, r.complete) for r in result.collect()) == [(1, 1, True), (2, 1, True), (5, 1, True), (5, 17, True)]
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "ReusedExchange" not in x]
+    assert len(shuffles) <= 5 and "ReusedExchange" in plan
